@@ -1,15 +1,21 @@
 """Row-level expressions over the label `is_fraud` and the probability `score`."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelwarden.functions.values import double_sql
+
 # How far scores are kept from 0 and 1 before taking logarithms: in metrics, and in detector signals.
 METRIC_CLIP = 2.0**-52
 SIGNAL_CLIP = 1e-6
+# A model's own verdict is fraud only strictly above one half.
+ABOVE_HALF = math.nextafter(0.5, 1.0)
 
 
 def is_labelled() -> Column:
-    return F.col("is_fraud").isin(0, 1)
+    return F.expr("is_fraud in (0, 1)")
 
 
 def is_probability(column: str) -> Column:
@@ -28,10 +34,10 @@ def error_signal(threshold: float) -> Column:
     return (predicted(threshold) != F.col("is_fraud")).cast("int")
 
 
-def clipped_score(clip: float) -> Column:
-    return F.least(F.greatest(F.col("score"), F.lit(clip)), F.lit(1 - clip))
+def clipped_score_sql(clip: float) -> str:
+    return f"least(greatest(score, {double_sql(clip)}), {double_sql(1 - clip)})"
 
 
-def loss_signal() -> Column:
-    score = clipped_score(SIGNAL_CLIP)
-    return -F.log(F.when(F.col("is_fraud") == 1, score).otherwise(1 - score))
+def loss_signal(clip: float = SIGNAL_CLIP) -> Column:
+    score = clipped_score_sql(clip)
+    return F.expr(f"-ln(if(is_fraud = 1, {score}, 1 - {score}))")

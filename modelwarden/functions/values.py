@@ -1,4 +1,8 @@
-"""Missing values, categories and other small expressions."""
+"""Missing values, categories and other small expressions.
+
+Expressions that repeat over the columns of a wide table are put together as SQL text, which reaches
+the JVM in one call instead of several per column.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,14 +12,30 @@ from pyspark.sql import functions as F
 # The category that stands for a missing string.
 UNKNOWN = "UNKNOWN"
 
-HOUR = 3_600
-DAY = 24 * HOUR
+DAY = 86_400
 WEEK = 7 * DAY
 
 
-def number(column: str) -> Column:
+def double_sql(value: float) -> str:
+    return f"({float(value)!r}D)"
+
+
+def text_sql(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def number_sql(column: str) -> str:
     """The column as a double, with NaN as null."""
-    return F.expr(f"nanvl(cast(`{column}` as double), null)")
+    return f"nanvl(cast(`{column}` as double), null)"
+
+
+def number(column: str) -> Column:
+    return F.expr(f"{number_sql(column)} as `{column}`")
+
+
+def numbers(columns: Iterable[str]) -> Column:
+    """The columns as one array of doubles, with NaN as null."""
+    return F.expr(f"cast(array({', '.join(map(number_sql, columns))}) as array<double>)")
 
 
 def category(column: str) -> Column:
@@ -32,9 +52,13 @@ def each_of(values: Iterable[int]) -> Column:
     return F.explode(F.expr(f"array({', '.join(map(str, values))})"))
 
 
+def texts(values: Iterable[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(map(text_sql, values))}) as array<string>)")
+
+
 def name_at(names: Sequence[str], position: str) -> Column:
     """Turn a 0-based position back into the name that it stands for."""
-    return F.lit(list(names)).cast("array<string>")[F.col(position).cast("int")]
+    return texts(names)[F.col(position).cast("int")]
 
 
 def name_list(names: Column | str) -> Column:

@@ -5,6 +5,7 @@ gives the same alarms as feeding it whole. An empty state is a new detector. NaN
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -164,3 +165,19 @@ class PageHinkley(Detector):
                 state = np.array([seen[-1], total[-1], *tracks[:, -1], *lowest[:, -1]])
                 done += len(seen)
         return alarms, state
+
+
+def feed_batch(
+    detectors: Sequence[Detector], states: Sequence, signals: Sequence[np.ndarray], features: Sequence[str]
+) -> tuple[dict, list[list[float]]]:
+    """Feed one batch of errors, losses and then `features` to their detectors, and tell what they saw."""
+    fed = list(map(Detector.feed, detectors, states or [[]] * len(detectors), signals))
+    errors, losses, *of_features = ([alarm.position for alarm in alarms] for alarms, _ in fed)
+    alerts = {
+        "error_alarms": len(errors),
+        "loss_alarms": len(losses),
+        "error_drift": len(signals[0]) - 1 in errors,
+        "loss_drift": len(signals[0]) - 1 in losses,
+        "alarmed_features": [name for name, alarms in zip(features, of_features) for _ in alarms],
+    }
+    return alerts, [state.tolist() for _, state in fed]

@@ -7,53 +7,64 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.decisions import clamped_drop
 from modelwarden.functions.signals import is_usable
-from modelwarden.functions.values import floor_div
 from modelwarden.operators.metrics import group_quality, window_quality
-from modelwarden.operators.ordering import Numbered, number_rows
+from modelwarden.operators.ordering import Numbered, number_within
 from modelwarden.settings import Settings
 from modelwarden.sources.schemas import TIME_ORDER
 
 BATCH_KEYS = ["stream_id", "batch_id"]
+# A stream's baseline is repeated once per this many rows, so that its batches need not meet in one task.
+SECTION_ROWS = 50_000_000
 
 
 def order_traffic(scores: DataFrame, carry: Sequence[str] = ()) -> Numbered:
     """Number the usable rows of each stream in time order, keeping score, label and `carry`."""
     usable = scores.where(is_usable()).select("stream_id", *TIME_ORDER, "score", "is_fraud", *carry)
-    return number_rows(usable, TIME_ORDER, ["stream_id"])
+    return number_within(usable, "stream_id", TIME_ORDER)
 
 
-def in_full_batch(batch_size: Column | int) -> Column:
-    return F.col("row_no") < F.col("group_rows") - F.col("group_rows") % batch_size
+def in_full_batch(batch_size: int | str) -> Column:
+    return F.expr(f"row_no < group_rows - group_rows % {batch_size}")
 
 
-def full_batches(rows: DataFrame, batch_size: int) -> DataFrame:
-    """Add `batch_id` to numbered rows and leave out each stream's incomplete tail."""
-    return rows.where(in_full_batch(batch_size)).withColumn("batch_id", floor_div("row_no", batch_size))
+def full_batches(rows: DataFrame, batch_size: int | str) -> DataFrame:
+    """Add `batch_id` to numbered rows and leave out each stream's incomplete tail.
 
+    The batch size is a number or the name of a column.
+    """
+    return rows.where(in_full_batch(batch_size)).selectExpr("*", f"row_no div {batch_size} as batch_id")
 
-def batch_quality(batched: DataFrame, settings: Settings, also: Sequence[Column] = ()) -> DataFrame:
-    """Metrics per batch, with its 1-based `batch_idx` and the stream's `rows_seen` at its end."""
+
+def with_batch_position(batches: DataFrame, batch_size: int | str) -> DataFrame:
+    """Add the 1-based `batch_idx` and the stream's `rows_seen` at the end of the batch."""
+    return batches.selectExpr("*", "batch_id + 1 as batch_idx", f"(batch_id + 1) * {batch_size} as rows_seen")
+
+
+def batch_quality(rows: DataFrame, settings: Settings, also: Sequence[Column] = ()) -> DataFrame:
+    """Metrics and position of each full batch of numbered rows."""
+    batched = full_batches(rows, settings.batch_size)
     quality = window_quality(batched, BATCH_KEYS, settings.classification_threshold, also)
-    batch_idx = F.col("batch_id") + 1
-    return quality.withColumnRenamed("log_loss", "avg_log_loss").withColumns(
-        {"batch_idx": batch_idx, "rows_seen": batch_idx * settings.batch_size}
-    )
+    return with_batch_position(quality.withColumnRenamed("log_loss", "avg_log_loss"), settings.batch_size)
 
 
-def own_baselines(traffic: Numbered, min_rows: int = 0) -> DataFrame:
-    """`baseline_pr_auc` over all rows of each stream that has at least `min_rows`."""
-    rows = traffic.rows.where(F.col("group_rows") >= min_rows)
-    quality = group_quality(rows, ["stream_id"], longest=traffic.longest)
-    return quality.select("stream_id", F.col("pr_auc").alias("baseline_pr_auc"))
+def own_baselines(traffic: Numbered) -> DataFrame:
+    """Each stream's `stream_rows` and, over all of them, its `baseline_pr_auc`."""
+    quality = group_quality(traffic.rows, ["stream_id"], longest=traffic.longest)
+    return quality.selectExpr("stream_id", "row_count as stream_rows", "pr_auc as baseline_pr_auc")
 
 
 def with_drop(batches: DataFrame) -> DataFrame:
     return batches.withColumn("relative_pr_auc_drop", clamped_drop(F.col("pr_auc"), F.col("baseline_pr_auc")))
 
 
-def judged_batches(traffic: Numbered, settings: Settings, baseline: float | None = None) -> DataFrame:
-    """Batch metrics with their drop from `baseline`, or else from the PR-AUC of their whole stream."""
-    quality = batch_quality(full_batches(traffic.rows, settings.batch_size), settings)
-    if baseline is None:
-        return with_drop(quality.join(own_baselines(traffic, settings.batch_size), "stream_id"))
-    return with_drop(quality.withColumn("baseline_pr_auc", F.lit(float(baseline))))
+def with_own_baseline(batches: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Attach the columns of `own_baselines` to batches that have their position."""
+    sections = baselines.selectExpr("*", f"explode(sequence(0, stream_rows div {SECTION_ROWS})) as _section")
+    placed = batches.selectExpr("*", f"rows_seen div {SECTION_ROWS} as _section")
+    return placed.join(sections, ["stream_id", "_section"]).drop("_section")
+
+
+def rated_batches(traffic: Numbered, settings: Settings, baselines: DataFrame | None = None) -> DataFrame:
+    """Batch metrics with their drop from the PR-AUC of their whole stream."""
+    baselines = own_baselines(traffic) if baselines is None else baselines
+    return with_drop(with_own_baseline(batch_quality(traffic.rows, settings), baselines))

@@ -9,7 +9,6 @@ each leg and picked up by the next. So no task holds a whole stream, and a lost
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +53,6 @@ class Watch:
     detector: Detector
 
 
-class Detection(NamedTuple):
-    alarms: DataFrame
-    states: DataFrame
-
-
 def error_watch(settings: Settings) -> Watch:
     return Watch("error", "error", error_signal(settings.classification_threshold), Adwin(settings.adwin_delta))
 
@@ -97,12 +91,6 @@ def find_alarms(rows: DataFrame, watches: Sequence[Watch], longest: int) -> Data
     return _alarms(rows.sparkSession.read.parquet(folder).drop("leg"), watches)
 
 
-def resume_detectors(rows: DataFrame, watches: Sequence[Watch], states: DataFrame | None) -> Detection:
-    """Feed one bounded stretch of consecutive rows per stream. Streams without a state start afresh."""
-    found = stage(_detect(_pack(rows, watches), watches, states))
-    return Detection(_alarms(found, watches), _states(found))
-
-
 def _pack(rows: DataFrame, watches: Sequence[Watch]) -> DataFrame:
     """One row per stream, watch and block of consecutive rows, with the signal as an array."""
     signals = {f"{watch.kind}_{watch.signal}": watch.values.cast("double") for watch in watches}
@@ -184,15 +172,21 @@ def with_alerts(batches: DataFrame, alarms: DataFrame, batch_size: int) -> DataF
         F.collect_list(F.when(feature, F.col("signal"))).alias("alarmed_features"),
     )
     quiet = {"error_alarms": 0, "loss_alarms": 0, "error_drift": False, "loss_drift": False}
-    features = F.coalesce("alarmed_features", F.array())
-    derived = {
-        "detector_alert": F.col("error_alarms") + F.col("loss_alarms") > 0,
-        "alarmed_features": features,
-        "feature_alarms": F.size(features).cast("bigint"),
-        "feature_drift_count": F.size(F.array_distinct(features)).cast("bigint"),
-        "feature_drifts": name_list(F.array_distinct(features)),
-    }
-    return batches.join(alerts, BATCH_KEYS, "left").fillna(quiet).withColumns(derived)
+    alerted = batches.join(alerts, BATCH_KEYS, "left").fillna(quiet)
+    return with_alert_summary(alerted.withColumn("alarmed_features", F.coalesce("alarmed_features", F.array())))
+
+
+def with_alert_summary(batches: DataFrame) -> DataFrame:
+    """Derive the latched `detector_alert` and the figures on features from a batch's alarms."""
+    features = F.array_distinct("alarmed_features")
+    return batches.withColumns(
+        {
+            "detector_alert": F.expr("error_alarms + loss_alarms > 0"),
+            "feature_alarms": F.size("alarmed_features").cast("bigint"),
+            "feature_drift_count": F.size(features).cast("bigint"),
+            "feature_drifts": name_list(features),
+        }
+    )
 
 
 def with_detector_trigger(batches: DataFrame, settings: Settings) -> DataFrame:
@@ -201,6 +195,6 @@ def with_detector_trigger(batches: DataFrame, settings: Settings) -> DataFrame:
 
 
 def detector_monitor(batches: DataFrame, traffic: Numbered, features: Sequence[str], settings: Settings) -> DataFrame:
-    """Apply the detector rule to the judged batches of `traffic`, watching errors, loss and `features`."""
+    """Apply the detector rule to the rated batches of `traffic`, watching errors, loss and `features`."""
     alarms = batch_alarms(traffic, all_watches(features, settings), settings.batch_size)
     return with_detector_trigger(with_alerts(batches, alarms, settings.batch_size), settings)

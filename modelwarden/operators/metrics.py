@@ -9,24 +9,35 @@ trapezoid area that MLlib's evaluator reports. Both operators return `row_count`
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwarden.functions.signals import METRIC_CLIP, clipped_score
+from modelwarden.functions.signals import ABOVE_HALF, METRIC_CLIP, clipped_score_sql
+from modelwarden.functions.values import double_sql
 from modelwarden.operators.ordering import running_totals
 
-# A model's own verdict is fraud only strictly above one half.
-ABOVE_HALF = math.nextafter(0.5, 1.0)
+# With this many score bands, PR-AUC is off by at most 0.003 and ROC-AUC by at most 0.0003.
+SCORE_BANDS = 4_000
 
 
 def group_quality(
-    scored: DataFrame, keys: Sequence[str], threshold: float = ABOVE_HALF, longest: int | None = None
+    scored: DataFrame,
+    keys: Sequence[str],
+    threshold: float = ABOVE_HALF,
+    longest: int | None = None,
+    copies: str = "1",
 ) -> DataFrame:
-    """Metrics for groups of any size. Equal scores collapse before the shuffle, the rest is ranged."""
-    ties = scored.groupBy(*keys, "score").agg(F.count("*").alias("rows"), F.sum("is_fraud").alias("frauds"))
+    """Metrics for groups of any size. Equal scores collapse before the shuffle, the rest is ranged.
+
+    `longest` is a known bound on a group's rows; `copies` names a column that tells how often a row counts.
+    """
+    ties = scored.groupBy(*keys, "score").agg(
+        F.expr(f"sum({copies}) as rows"), F.expr(f"sum({copies} * is_fraud) as frauds")
+    )
     amounts = {"rows": F.col("rows"), "frauds": F.col("frauds")}
     ranked = running_totals(ties, keys, [F.desc("score")], amounts, longest)
-    return _summarize(ranked.withColumn("rows_above", F.col("rows_so_far") - F.col("rows")), keys, threshold)
+    return _summarize(ranked.selectExpr("*", "rows_so_far - rows as rows_above"), keys, threshold)
 
 
 def window_quality(
@@ -48,6 +59,20 @@ def window_quality(
     return _summarize(ranked, keys, threshold, also)
 
 
+def banded_ranking_quality(scored: DataFrame, key: str) -> DataFrame:
+    """Estimate PR-AUC and ROC-AUC of one huge group in two scans, without sorting it.
+
+    Scores count as equal within bands that each hold an equal share of the frauds, and a score on a
+    border gets a band of its own. The error then depends on that share only, however the scores crowd.
+    """
+    shares = [band / SCORE_BANDS for band in range(SCORE_BANDS + 1)]
+    borders = scored.where("is_fraud = 1").approxQuantile("score", shares, 0.25 / SCORE_BANDS)
+    splits = sorted({-math.inf, 0.0, math.inf, *borders, *(math.nextafter(border, 2.0) for border in borders)})
+    banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(scored)
+    quality = group_quality(banded.withColumn("score", F.col("band")), [key], longest=len(splits))
+    return quality.select(key, "row_count", "fraud_count", "pr_auc", "roc_auc")
+
+
 def with_confusion(counts: DataFrame) -> DataFrame:
     """Derive `tn`, `fn`, `f1` and `error_rate` from `row_count`, `fraud_count`, `tp` and `fp`."""
     return counts.selectExpr(
@@ -60,18 +85,17 @@ def with_confusion(counts: DataFrame) -> DataFrame:
 
 
 def _summarize(ranked: DataFrame, keys: Sequence[str], threshold: float, also: Sequence[Column] = ()) -> DataFrame:
-    frauds, genuine = F.col("frauds"), F.col("rows") - F.col("frauds")
-    flagged, score = F.col("score") >= threshold, clipped_score(METRIC_CLIP)
-    sums = ranked.groupBy(*keys).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(frauds).alias("fraud_count"),
-        F.sum(F.when(flagged, frauds).otherwise(0)).alias("tp"),
-        F.sum(F.when(flagged, genuine).otherwise(0)).alias("fp"),
-        F.expr("sum(frauds * (frauds_so_far / rows_so_far)) as precision_sum"),
-        F.expr("sum(frauds * ((rows_above + rows_so_far) / 2)) as rank_sum"),
-        F.sum(-frauds * F.log(score) - genuine * F.log(1 - score)).alias("loss_sum"),
-        *also,
-    )
+    flagged, score = f"score >= {double_sql(threshold)}", clipped_score_sql(METRIC_CLIP)
+    totals = [
+        "sum(rows) as row_count",
+        "sum(frauds) as fraud_count",
+        f"sum(if({flagged}, frauds, 0)) as tp",
+        f"sum(if({flagged}, rows - frauds, 0)) as fp",
+        "sum(frauds * (frauds_so_far / rows_so_far)) as precision_sum",
+        "sum(frauds * ((rows_above + rows_so_far) / 2)) as rank_sum",
+        f"sum(-frauds * ln({score}) - (rows - frauds) * ln(1 - {score})) as loss_sum",
+    ]
+    sums = ranked.groupBy(*keys).agg(*map(F.expr, totals), *also)
     # A fraud's mid-rank counts the rows above it. Without the other frauds, the misordered pairs remain.
     misordered = "rank_sum - fraud_count / 2 * fraud_count"
     metrics = with_confusion(sums).selectExpr(

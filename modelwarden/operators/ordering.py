@@ -1,18 +1,20 @@
 """Row numbers and running totals within groups of any size.
 
-A window over a whole stream sorts that stream in one task. Here rows are range-partitioned by group
-and order together, so a large group spans as many ranges as it needs, and all that crosses a range
-border is one subtotal per group and range. Range borders come from a sample, so the partitioned rows
-are staged once and every later step sees the same ranges. Group keys must not be null.
+A window over a whole stream sorts that stream in one task. Here long groups are range-partitioned by
+their order, so each spans as many tasks as it needs, and all that crosses a range border is a subtotal.
+Range borders come from a sample, so the partitioned rows are staged once and every later step sees the
+same ranges. Group keys must not be null.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwarden.sources.workspace import stage, stage_and_measure
+from modelwarden.sources.workspace import small_table, stage
 
 # Groups known to be no longer than this are windowed directly.
 SMALL_GROUP_ROWS = 50_000
@@ -20,41 +22,86 @@ SMALL_GROUP_ROWS = 50_000
 _POSITION_BITS = 33
 
 
+@dataclass(frozen=True)
+class Sorted:
+    """A staged table in one total order. `starts` holds the first row number of each range, and the total."""
+
+    placed: DataFrame
+    starts: Sequence[int]
+
+    @property
+    def total(self) -> int:
+        return self.starts[-1]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.between(0, self.total)
+
+    def between(self, start: int, stop: int) -> DataFrame:
+        """The rows from `start` up to `stop`, with `row_no` counted from `start`. Others are not read."""
+        range_no, position = f"int(shiftright(_place, {_POSITION_BITS}))", f"(_place & {2**_POSITION_BITS - 1})"
+        range_start = f"array({', '.join(f'{first - start}L' for first in self.starts)})[{range_no}]"
+        chosen = self.placed.where(f"_place >= {self._place(start)} and _place < {self._place(stop)}")
+        return chosen.selectExpr("*", f"{range_start} + {position} as row_no").drop("_place")
+
+    def _place(self, row_no: int) -> int:
+        range_no = bisect_right(self.starts, row_no) - 1
+        return (range_no << _POSITION_BITS) + row_no - self.starts[range_no]
+
+
 @dataclass(frozen=True)
 class Numbered:
     """Rows with `row_no`, counted from 0 within their group, and `group_rows`, the group's size."""
 
     rows: DataFrame
-    groups: DataFrame
-    total: int
     longest: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Numbered:
-    """Number rows by `order` within each value of `keys`. Rows that tie get consecutive numbers."""
+def _by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The input partition serves as the last sort key, which lets a flood of copies span ranges too.
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+
+def sort_rows(rows: DataFrame, order: Sequence[str]) -> Sorted:
+    """Put all rows in one order. Rows that tie get consecutive numbers."""
     placed = stage(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
-    ).withColumn("range_no", F.shiftright("_place", _POSITION_BITS))
-
-    runs = placed.groupBy(*keys, "range_no").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    runs = runs.select(
-        "*",
-        F.coalesce(F.sum("_rows").over(earlier_ranges(keys)), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(Window.partitionBy(*keys)).alias("group_rows"),
-    )
-    runs, sizes = stage_and_measure(runs, total=F.sum("_rows"), longest=F.max("group_rows"))
-
-    row_no = F.col("_before") + (F.col("_place") - F.col("_first"))
-    return Numbered(
-        rows=placed.join(runs, [*keys, "range_no"]).select(*rows.columns, row_no.alias("row_no"), "group_rows"),
-        groups=runs.where(F.col("_before") == 0).select(*keys, "group_rows"),
-        total=sizes["total"] or 0,
-        longest=sizes["longest"] or 0,
+        _by_range(rows, order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     )
+    sizes = dict(placed.groupBy(F.shiftright("_place", _POSITION_BITS)).count().collect())
+    return Sorted(placed, [0, *accumulate(sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1))])
+
+
+def number_within(rows: DataFrame, key: str, order: Sequence[str]) -> Numbered:
+    """Number rows by `order` within each value of `key`, shuffling every row once.
+
+    The longest groups are sorted across tasks. Any other group is either small or, as so many are
+    longer, holds at most a quarter of an average task's rows, and a plain window numbers it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * partitions).collect()
+    sizes = {value: size for value, size in sorted(largest) if size > SMALL_GROUP_ROWS}
+    longest = largest[0]["count"] if largest else 0
+
+    group = Window.partitionBy(key).orderBy(*order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"row_no": F.row_number().over(group).cast("bigint") - 1, "group_rows": F.count("*").over(whole_group)}
+    if not sizes:
+        return Numbered(rows.withColumns(numbers), longest)
+
+    is_long = F.col(key).isin(*sizes)
+    firsts = accumulate(sizes.values(), initial=0)
+    spans = [{key: value, "_first": first, "group_rows": sizes[value]} for value, first in zip(sizes, firsts)]
+    spans = small_table(rows.sparkSession, spans, f"{key} {dict(rows.dtypes)[key]}, _first bigint, group_rows bigint")
+    spread = sort_rows(rows.where(is_long), [key, *order]).rows.join(F.broadcast(spans), key)
+    spread = spread.withColumn("row_no", F.col("row_no") - F.col("_first")).drop("_first")
+    return Numbered(rows.where(~is_long).withColumns(numbers).unionByName(spread), longest)
+
+
+def rank_short_list(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number from 1 the rows of a table that is as short as a list of columns."""
+    entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
+    ranked = rows.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(F.posexplode("entries.row"))
+    return ranked.selectExpr("col.*", f"pos + 1 as {name}")
 
 
 def earlier_ranges(keys: Sequence[str]) -> WindowSpec:
@@ -70,11 +117,10 @@ def range_so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
 
 def split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `range_no`, which cuts each group into stretches of bounded length that follow `order`."""
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
-    return stage(ranged.select(*rows.columns, F.spark_partition_id().alias("range_no")))
+    return stage(_by_range(rows, [*keys, *order]).withColumn("range_no", F.spark_partition_id()))
 
 
-def accumulate(
+def add_up_ranges(
     ranged: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
@@ -86,18 +132,18 @@ def accumulate(
     The columns of `per_group`, a table with one row per key, reach the rows by way of their ranges,
     which avoids a join on a hot key.
     """
+    before, group, so_far = earlier_ranges(keys), Window.partitionBy(*keys), range_so_far(keys, order)
     subtotals = ranged.groupBy(*keys, "range_no").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     carried = subtotals.select(
         *keys,
         "range_no",
-        *(F.sum(name).over(earlier_ranges(keys)).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in amounts),
+        *(F.sum(name).over(before).alias(f"{name}_before") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
     if per_group is not None:
         carried = carried.join(per_group, list(keys))
-    so_far = range_so_far(keys, order)
     totals = {
-        f"{name}_so_far": F.coalesce(f"{name}_before", F.lit(0)) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
+        f"{name}_so_far": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(value).over(so_far))
         for name, value in amounts.items()
     }
     return ranged.join(carried, [*keys, "range_no"]).withColumns(totals).drop(*(f"{name}_before" for name in amounts))
@@ -110,13 +156,14 @@ def running_totals(
     amounts: Mapping[str, Column],
     longest: int | None = None,
 ) -> DataFrame:
-    """`accumulate` for rows that are not ranged yet. `longest` is a known bound on any group's rows."""
+    """`add_up_ranges` for rows that are not ranged yet. `longest` is a known bound on any group's rows."""
     if longest is None or longest > SMALL_GROUP_ROWS:
-        return accumulate(split_into_ranges(rows, keys, order), keys, order, amounts).drop("range_no")
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return add_up_ranges(split_into_ranges(rows, keys, order), keys, order, amounts).drop("range_no")
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "*",
-        *(F.sum(value).over(group).alias(f"{name}_total") for name, value in amounts.items()),
-        *(F.coalesce(F.sum(value).over(so_far), F.lit(0)).alias(f"{name}_so_far") for name, value in amounts.items()),
+        *(F.sum(value).over(whole_group).alias(f"{name}_total") for name, value in amounts.items()),
+        *(F.zeroifnull(F.sum(value).over(so_far)).alias(f"{name}_so_far") for name, value in amounts.items()),
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.functions.values import name_at, number
+from modelwarden.functions.values import numbers, texts
 from modelwarden.operators.ordering import running_totals
 
 
@@ -39,13 +39,16 @@ def exact_quantiles(
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column: `feature_no`, the column's position in `columns`, and `value`."""
-    values = F.array(*map(number, columns)).cast("array<double>")
-    return rows.select(*keep, F.posexplode(values).alias("feature_no", "value"))
+    return rows.select(*keep, F.posexplode(numbers(columns)).alias("feature_no", "value"))
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number of `rows` per `feature_no` and `value`, counted before the shuffle."""
+    return stack_numbers(rows, columns).groupBy("feature_no", "value").agg(F.count("*").alias("rows"))
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact median of each column, from a single scan: feature, both counts and `median_value`."""
-    counts = stack_numbers(rows, columns).groupBy("feature_no", "value").agg(F.count("*").alias("rows"))
-    return exact_quantiles(counts, ["feature_no"], {"median_value": 0.5}).select(
-        name_at(columns, "feature_no").alias("feature"), "present_count", "missing_count", "median_value"
-    )
+    """The exact median of each column, from a single scan: `feature`, both counts and `median_value`."""
+    medians = exact_quantiles(value_counts(rows, columns), ["feature_no"], {"median_value": 0.5})
+    features = rows.sparkSession.sql("select 1").select(F.posexplode(texts(columns)).alias("feature_no", "feature"))
+    return features.join(medians, "feature_no", "left").drop("feature_no").fillna(0, ["present_count", "missing_count"])

@@ -91,6 +91,6 @@ def streak_rule(
 
 
 def rolling_monitor(batches: DataFrame, traffic: Numbered, features: Sequence[str], settings: Settings) -> DataFrame:
-    """Apply the streak rule to the judged batches of `traffic`, watching `features`."""
+    """Apply the streak rule to the rated batches of `traffic`, watching `features`."""
     shifted = with_shifted_features(batches, traffic, features, settings)
     return streak_rule(shifted, traffic.longest // settings.batch_size, settings)

@@ -1,7 +1,10 @@
-"""A Spark session configured for these jobs."""
+"""A Spark session configured for these jobs, and a way to keep it busy with several actions at once."""
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -11,13 +14,27 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column operation dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+MOST_CONCURRENT_ACTIONS = 16
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("modelwarden").config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+        return [action.result() for action in running]

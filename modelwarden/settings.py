@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass, field, fields
 
+# A sample, a batch and a retraining window are each handled by one task, so their sizes have a ceiling.
+TASK_ROWS = 500_000
+
 
 def _setting(default, meaning: str, *, low=0, high=float("inf")):
     return field(default=default, metadata={"meaning": meaning, "low": low, "high": high})
@@ -13,11 +16,16 @@ class Settings:
 
     max_missing: float = _setting(0.95, "features missing in a larger share of rows are dropped", high=1)
     train_ratio: float = _setting(0.7, "share of the rows, earliest first, used for training", high=1)
-    sample_size: int = _setting(25_000, "rows in a stratified training sample", low=1)
-    trees: int = _setting(100, "trees in a forest or boosted model", low=1)
+    stream_limit: int = _setting(0, "rows of the later traffic to monitor in a trial run, or 0 for all")
+    sample_size: int = _setting(25_000, "rows in a stratified training sample", low=1, high=TASK_ROWS)
     seed: int = _setting(42, "seed of sampling, folds and tree fitting")
 
-    batch_size: int = _setting(500, "consecutive rows judged together", low=1)
+    trees: int = _setting(100, "trees in a forest or boosted model", low=1, high=1_000)
+    forest_depth: int = _setting(20, "greatest depth of a forest's trees", low=1, high=30)
+    boosting_depth: int = _setting(3, "depth of boosted trees", low=1, high=10)
+    learning_rate: float = _setting(0.1, "weight of each boosted tree", low=1e-6, high=1)
+
+    batch_size: int = _setting(500, "consecutive rows that are rated together", low=1, high=TASK_ROWS)
     top_features: int = _setting(10, "number of a model's most important features to watch", low=1)
     classification_threshold: float = _setting(0.5, "scores from here up predict fraud", high=1)
     drop_threshold: float = _setting(0.2, "relative loss of PR-AUC that marks a batch as degraded", high=1)
@@ -30,9 +38,10 @@ class Settings:
     adwin_delta: float = _setting(0.002, "false-alarm rate that ADWIN aims at", low=1e-12, high=1)
     page_hinkley_delta: float = _setting(0.01, "change of mean loss that Page-Hinkley tolerates")
     page_hinkley_threshold: float = _setting(30.0, "accumulated change at which Page-Hinkley alarms")
+    lateness: int = _setting(3_600, "seconds by which a live row may lag before it counts as late")
 
-    retrain_rows: int = _setting(5_000, "recent rows that challengers are trained on", low=1)
-    eval_rows: int = _setting(1_000, "following rows that challengers are judged on", low=1)
+    retrain_rows: int = _setting(5_000, "recent rows that challengers are trained on", low=1, high=TASK_ROWS)
+    eval_rows: int = _setting(1_000, "following rows that challengers are compared on", low=1, high=TASK_ROWS)
     promotion_margin: float = _setting(0.02, "PR-AUC by which a challenger has to win", high=1)
 
     def __post_init__(self):

@@ -1,42 +1,34 @@
 """Small file operations on any file system that Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    name: str
-    size: int
+# Written into a folder after everything else, to tell a finished write from an interrupted one.
+COMPLETE_MARKER = "_COMPLETE"
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system that holds `location`, and the location as a path on it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
-    system.mkdirs(path)
-
-
-def list_folder(spark: SparkSession, location: str) -> list[Entry]:
-    """The visible entries of a folder in name order; none if the folder is absent."""
-    system, path = _resolve(spark, location)
+def list_folder(spark: SparkSession, location: str) -> list[str]:
+    """The visible names in a folder, sorted; none if the folder is absent."""
+    system, path = resolve(spark, location)
     if not system.exists(path):
         return []
-    entries = (Entry(status.getPath().getName(), status.getLen()) for status in system.listStatus(path))
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(text.encode())
@@ -44,9 +36,9 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def set_modified(spark: SparkSession, location: str, epoch_millis: int) -> None:
-    """Set a file's modification time, and fail on file systems that ignore the request."""
-    system, path = _resolve(spark, location)
-    system.setTimes(path, epoch_millis, -1)
-    if system.getFileStatus(path).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {location} does not let modification times be set")
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")

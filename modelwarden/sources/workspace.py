@@ -6,8 +6,20 @@ executor, let later readers prune columns, and give the planner true sizes to ch
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from modelwarden.session import concurrently
+from modelwarden.sources import files
+
+_scope_name: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,15 +29,36 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="modelwarden-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="modelwarden-"))
+        return context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/modelwarden/scratch/{_scope_name.get() or spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused location for one intermediate table of this application."""
-    return f"{shared_folder(spark)}/modelwarden/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused location for one intermediate table."""
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, and remove that folder at its end.
+
+    DataFrames made in the block may rest on those tables, so write them out before leaving it.
+    """
+    token = _scope_name.set(uuid.uuid4().hex)
+    system, own_folder = files.resolve(spark, _scratch_root(spark))
+    system.mkdirs(own_folder)
+    try:
+        yield
+    finally:
+        _scope_name.reset(token)
+        system.delete(own_folder, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -37,8 +70,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier result, and return the table as stored."""
-    rows.write.parquet(location, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    rows.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several tables at once, each under its name, and return them as stored."""
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes)))
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -46,8 +86,17 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
-def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `stage`, and evaluate whole-table aggregates during the same pass."""
+def write_and_measure(rows: DataFrame, location: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `write_table`, and evaluate whole-table aggregates during the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return staged, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return write_table(observed, location), observation.get
+
+
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    return write_and_measure(rows, scratch_folder(rows.sparkSession), **aggregates)
+
+
+def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few records as a table whose size the planner knows and that needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
