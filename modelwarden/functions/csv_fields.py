@@ -4,6 +4,8 @@ Spark's own CSV reader forgives broken quotes and reads `1d`, `+1` or `Infinity`
 like these have to be quarantined, so exports are taken apart with regular expressions instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,20 @@ NULL_MARKERS = ("", "NA", "N/A", "NaN", "null")
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A-?[0-9]+\z"
-_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+_INTEGER = "-?[0-9]++"
+_NUMBERS = {"int": _INTEGER, "bigint": _INTEGER, "double": rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"}
+
+
+def record_pattern(kinds: Iterable[str]) -> str:
+    """Matches a line with one field per kind, in which every number is written as one or is null."""
+
+    def field(kind: str) -> str:
+        if kind not in _NUMBERS:
+            return f"(?:{_FIELD})"
+        content = "|".join([_NUMBERS[kind], *NULL_MARKERS])
+        return f'(?:{content}|"(?:{content})")'
+
+    return rf"\A{','.join(map(field, kinds))}\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -34,14 +48,11 @@ def is_null_sql(text: str) -> str:
 
 def typed_sql(text: str, kind: str) -> str:
     """The field as a value of `kind`; null for a null marker and for text that is no such value."""
-    if kind == "string":
-        return f"if({is_null_sql(text)}, null, {text})"
-    if kind == "double":
-        number = f"try_cast({text} as double)"
-        return f"if({text} rlike r'{_DECIMAL}' and abs({number}) < double('inf'), {number}, null)"
-    if kind in ("int", "bigint"):
-        return f"if({text} rlike r'{_INTEGER}', try_cast({text} as {kind}), null)"
-    return f"try_cast({text} as {kind})"
+    value = f"try_cast({text} as {kind})"
+    if kind not in _NUMBERS:
+        return f"if({is_null_sql(text)}, null, {value})"
+    finite = f"abs({value}) < double('inf')" if kind == "double" else "true"
+    return rf"if({text} rlike r'\A{_NUMBERS[kind]}\z', if({finite}, {value}, null), null)"
 
 
 def checked_cast_sql(column: str, kind: str) -> str:

@@ -20,6 +20,10 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double_sql, values))})"
+
+
 def text_sql(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -56,37 +56,38 @@ class Adwin(Detector):
 
     def feed_groups(self, state, counts, sums, squares):
         # A bucket is a column of: arrivals merged into it, values, their sum, their squared deviations.
-        phase, window = (int(state[0]), np.reshape(state[1:], (4, -1))) if len(state) else (0, np.empty((4, 0)))
-        alarms, done = [], 0
-        while done < len(counts):
-            ahead = slice(done, done + self.tests_at_once * self.test_every)
-            arrivals = np.stack([np.ones(len(counts[ahead])), counts[ahead], sums[ahead], squares[ahead]])
-            first_test = self.test_every - (phase + done) % self.test_every
-            stops = np.append(np.arange(first_test, arrivals.shape[1] + 1, self.test_every), arrivals.shape[1])
-            parts = np.hstack([window, arrivals])
-            borders = np.searchsorted(np.cumsum(parts[0]), self._layouts(window[0], stops), side="right")
-            cuts = np.append(self._cuts(parts, borders[:-1]), True)
-            stop = int(cuts.argmax())
-            window = _merge(parts, borders[stop])
-            done += int(stops[stop])
-            if stop < len(stops) - 1:
+        # The state is the number of buckets at the last test, then these and the arrivals since.
+        buckets, held = (int(state[0]), np.reshape(state[1:], (4, -1))) if len(state) else (0, np.empty((4, 0)))
+        window = held[:, :buckets]
+        arrivals = np.hstack([held[:, buckets:], [np.ones(len(sums)), counts, sums, squares]])
+        alarms, done, earlier = [], 0, arrivals.shape[1] - len(sums)
+        while tests := min((arrivals.shape[1] - done) // self.test_every, self.tests_at_once):
+            stops = self.test_every * np.arange(1, tests + 1)
+            parts = np.hstack([window, arrivals[:, done : done + stops[-1]]])
+            borders = self._layouts(window[0].astype(int), stops)
+            cuts = self._cuts(parts, borders)
+            last = cuts.argmax() if cuts.any() else -1
+            window, done = _merge(parts, borders[last]), done + int(stops[last])
+            if cuts[last]:
                 before = window[2].sum() / window[1].sum()
                 window = self._shrink(window)
                 after = window[2].sum() / window[1].sum()
-                alarms.append(Alarm(done - 1, int(window[1].sum()), float(after), bool(after > before)))
-        return alarms, np.append((phase + done) % self.test_every, window)
+                alarms.append(Alarm(done - earlier - 1, int(window[1].sum()), float(after), bool(after > before)))
+        return alarms, np.append(window.shape[1], np.hstack([window, arrivals[:, done:]]))
 
     def _layouts(self, spans: np.ndarray, arrived: np.ndarray) -> np.ndarray:
-        """For each number of further arrivals, where the buckets end, in arrivals from the oldest."""
-        levels = int(spans.sum() + arrived[-1]).bit_length()
-        buckets = np.empty((len(arrived), levels), dtype=np.int64)
-        for level, present in enumerate(np.bincount(np.log2(spans).astype(int), minlength=levels)):
-            waiting = present + arrived
-            arrived = np.maximum(waiting - self.buckets_per_size + 1, 0) // 2
-            buckets[:, level] = waiting - 2 * arrived
-        filled = np.arange(self.buckets_per_size) < buckets[:, :, None]
-        sizes = filled * 2.0 ** np.arange(levels)[:, None]
-        return np.cumsum(sizes.reshape(len(buckets), -1)[:, ::-1], axis=1)
+        """For each number of further arrivals: after how many buckets and arrivals each new bucket ends."""
+        ends, arrived = np.cumsum(spans), arrived[:, None]
+        total, each = int(spans.sum()), self.buckets_per_size
+        sizes = 1 << np.arange(int(total + arrived[-1, 0]).bit_length())[::-1]
+        in_larger = (spans * (spans > sizes[:, None])).sum(axis=1)
+        # Buckets leave a size in pairs, as long as all but one place of it and of every smaller size stay filled.
+        spare = total - in_larger - (each - 1) * (2 * sizes - 1)
+        starts = in_larger + (np.maximum(spare + arrived, 0) & -(2 * sizes))
+        stops = np.hstack([starts[:, 1:], total + arrived])
+        steps = np.outer(sizes, range(1, each + 1)).ravel()
+        places = np.minimum(starts.repeat(each, axis=1) + steps, stops.repeat(each, axis=1))
+        return np.searchsorted(ends, places, side="right") + np.maximum(places - total, 0)
 
     def _cuts(self, parts: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """For each row of borders, whether any of them cuts the window that ends at the last one."""
@@ -94,14 +95,14 @@ class Adwin(Detector):
         prefix = np.zeros((3, parts.shape[1] + 1))
         np.cumsum([parts[1], offsets, parts[3] + offsets**2 / parts[1]], axis=1, out=prefix[:, 1:])
         size, total, square = prefix[:, borders[:, -1:]]
-        old, old_total = prefix[0][borders], prefix[1][borders]
+        mean, confidence = total / size, np.log(2 * size / self.delta)
+        variance = np.maximum(square / size - mean**2, 0.0)
+        old = prefix[0].take(borders)
         new = size - old
-        variance = np.maximum(square / size - (total / size) ** 2, 0.0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            slack = (1 / old + 1 / new) * np.log(2 * size / self.delta)
-            gap = np.abs(old_total / old - (total - old_total) / new)
-            apart = gap > np.sqrt(2 * variance * slack) + 2 * slack / 3
-        return (apart & (old >= self.min_side) & (new >= self.min_side)).any(axis=1)
+        # The gap between the sides' means and its bound, both times old * new / size.
+        gap = np.abs(prefix[1].take(borders) - mean * old)
+        bound = np.sqrt(2 * variance * confidence / size * old * new) + 2 * confidence / 3
+        return ((gap > bound) & (np.minimum(old, new) >= self.min_side)).any(axis=1)
 
     def _shrink(self, window: np.ndarray) -> np.ndarray:
         """Drop the oldest bucket, and then more until no border is a cut."""
@@ -113,7 +114,7 @@ class Adwin(Detector):
 
 def _merge(parts: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Combine consecutive parts into the buckets that end at `borders`."""
-    edges = np.unique(np.append(0, borders))
+    edges = np.array(sorted({0, *borders.tolist()}))
     parts = parts[:, : edges[-1]]
     buckets = np.add.reduceat(parts, edges[:-1], axis=1)
     means = np.repeat(buckets[2] / buckets[1], np.diff(edges))
@@ -167,17 +168,18 @@ class PageHinkley(Detector):
         return alarms, state
 
 
-def feed_batch(
-    detectors: Sequence[Detector], states: Sequence, signals: Sequence[np.ndarray], features: Sequence[str]
-) -> tuple[dict, list[list[float]]]:
-    """Feed one batch of errors, losses and then `features` to their detectors, and tell what they saw."""
+def feed_batches(
+    detectors: Sequence[Detector], states: Sequence, signals: Sequence[np.ndarray], features: Sequence[str], size: int
+) -> tuple[list[dict], list[list[float]]]:
+    """Feed whole batches of errors, losses and then `features` to their detectors, and tell what each batch raised."""
     fed = list(map(Detector.feed, detectors, states or [[]] * len(detectors), signals))
-    errors, losses, *of_features = ([alarm.position for alarm in alarms] for alarms, _ in fed)
-    alerts = {
-        "error_alarms": len(errors),
-        "loss_alarms": len(losses),
-        "error_drift": len(signals[0]) - 1 in errors,
-        "loss_drift": len(signals[0]) - 1 in losses,
-        "alarmed_features": [name for name, alarms in zip(features, of_features) for _ in alarms],
-    }
+    quiet = {"error_alarms": 0, "loss_alarms": 0, "error_drift": False, "loss_drift": False}
+    alerts = [quiet | {"alarmed_features": []} for _ in range(len(signals[0]) // size)]
+    for kind, (alarms, _) in zip(("error", "loss"), fed):
+        for batch, row in (divmod(alarm.position, size) for alarm in alarms):
+            alerts[batch][f"{kind}_alarms"] += 1
+            alerts[batch][f"{kind}_drift"] = row == size - 1
+    for feature, (alarms, _) in zip(features, fed[2:]):
+        for alarm in alarms:
+            alerts[alarm.position // size]["alarmed_features"].append(feature)
     return alerts, [state.tolist() for _, state in fed]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import loss_signal
-from modelwarden.functions.values import double_sql, name_at, number
+from modelwarden.functions.values import double_sql, number, text_sql
 from modelwarden.kernels.detectors import Adwin, PageHinkley
 from modelwarden.operators.ordering import add_up_ranges, earlier_ranges, range_so_far, split_into_ranges
 from modelwarden.sources.schemas import TIME_ORDER
@@ -18,44 +18,37 @@ _STREAM = ["stream_id"]
 def scan_cuts(usable: DataFrame, features: Sequence[str], test: Adwin) -> DataFrame:
     """Apply ADWIN's bound to every split of each stream's whole series of each feature."""
     ranged = split_into_ranges(usable.select(*_STREAM, *TIME_ORDER, *map(number, features)), _STREAM, TIME_ORDER)
-    amounts, variances, splits = {}, [], []
+    # All features share one pass over the rows; they become rows of their own only once they are aggregated.
+    amounts, variances, margins, findings = {}, [], [], []
     for at, name in enumerate(features):
-        amounts |= {f"count{at}": F.expr(f"int(`{name}` is not null)"), f"sum{at}": F.col(name)}
+        amounts |= {f"n{at}": F.expr(f"int(`{name}` is not null)"), f"sum{at}": F.col(name)}
         # A constant series gets no variance, so that rounding in its sums can't pass for a cut.
         variances.append(F.expr(f"if(min(`{name}`) < max(`{name}`), var_pop(`{name}`), null) as variance{at}"))
-        splits.append(f"{at}, `{name}`, count{at}_so_far, count{at}_total, sum{at}_so_far, sum{at}_total, variance{at}")
-    totals = add_up_ranges(ranged, _STREAM, TIME_ORDER, amounts, ranged.groupBy(*_STREAM).agg(*variances))
-
-    columns = "feature_no, value, n0, n, early_sum, whole_sum, variance"
-    long_enough = f"n0 >= {test.min_side} and n - n0 >= {test.min_side}"
-    margins = (
-        totals.selectExpr("stream_id", f"stack({len(features)}, {', '.join(splits)}) as ({columns})")
-        .where(f"value is not null and {long_enough}")
-        .selectExpr(
-            "*",
-            "abs(early_sum / n0 - (whole_sum - early_sum) / (n - n0)) as gap",
-            f"(1 / n0 + 1 / (n - n0)) * ln(2 * n / {double_sql(test.delta)}) as slack",
-        )
-        .selectExpr("*", "gap - (sqrt(2 * variance * slack) + 2 * slack / 3) as margin")
-    )
-    # Splits that don't cut collapse into one row first, because comparing structs needs a sort.
-    cuts = margins.groupBy("stream_id", "feature_no", "n", F.expr("if(margin > 0, n0, null) as n0")).agg(
-        F.max("margin").alias("margin")
-    )
-    best = cuts.groupBy("stream_id", "feature_no", "n").agg(
-        F.count("n0").alias("cut_count"),
-        F.expr("min(if(margin > 0, struct(-rint(margin * 1e12), n0, margin), null)) as best"),
-    )
-    return best.select(
-        "stream_id",
-        name_at(features, "feature_no").alias("feature"),
-        F.col("n").alias("value_count"),
-        "cut_count",
-        F.col("best.n0").alias("best_split"),
-        F.col("best.margin").alias("best_margin"),
+        margins.append(f"if(`{name}` is null, null, {_margin_sql(at, test)}) as margin{at}")
+        # Margins that agree to 12 decimals are ties, which go to the earliest split.
+        cut = f"struct(-rint(margin{at} * 1e12), n{at}_so_far as split, margin{at} as margin)"
+        counts = f"max(n{at}_total) as value_count, count_if(margin{at} > 0) as cut_count"
+        findings.append(f"struct({text_sql(name)} as feature, {counts}, min(if(margin{at} > 0, {cut}, null)) as best)")
+    return (
+        add_up_ranges(ranged, _STREAM, TIME_ORDER, amounts, ranged.groupBy(*_STREAM).agg(*variances))
+        .selectExpr("*", *margins)
+        .groupBy(*_STREAM)
+        .agg(F.expr(f"array({', '.join(findings)}) as findings"))
+        .selectExpr(*_STREAM, "inline(findings)")
+        .where(F.col("value_count") >= 2 * test.min_side)
+        .selectExpr("* except (best)", "best.split as best_split", "best.margin as best_margin")
     )
 
 
+def _margin_sql(at: int, test: Adwin) -> str:
+    """By how much the means before and after a row differ beyond the bound; null if a side is too short."""
+    early, late = f"n{at}_so_far", f"(n{at}_total - n{at}_so_far)"
+    gap = f"abs(sum{at}_so_far / {early} - (sum{at}_total - sum{at}_so_far) / {late})"
+    slack = f"((1 / {early} + 1 / {late}) * ln(2 * n{at}_total / {double_sql(test.delta)}))"
+    margin = f"{gap} - (sqrt(2 * variance{at} * {slack}) + 2 * {slack} / 3)"
+    return f"if(least({early}, {late}) >= {test.min_side}, {margin}, null)"
+
+
 def first_rise(usable: DataFrame, test: PageHinkley) -> DataFrame:
     """Each stream's first alarm of the plain one-sided Page-Hinkley test on its log-loss, if any."""
     ranged = split_into_ranges(usable.select(*_STREAM, *TIME_ORDER, loss_signal().alias("loss")), _STREAM, TIME_ORDER)

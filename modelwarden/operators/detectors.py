@@ -23,6 +23,7 @@ from modelwarden.functions.values import floor_div, name_at, name_list
 from modelwarden.kernels.detectors import Adwin, Detector, PageHinkley
 from modelwarden.operators.batches import BATCH_KEYS, in_full_batch
 from modelwarden.operators.ordering import Numbered
+from modelwarden.session import spread_groups
 from modelwarden.settings import Settings
 from modelwarden.sources.workspace import scratch_folder, stage, write_table
 
@@ -135,7 +136,8 @@ def _detect(blocks: DataFrame, watches: Sequence[Watch], states: DataFrame | Non
     blocks = blocks.withColumn("state", F.lit(None).cast("array<double>"))
     if states is not None:
         blocks = blocks.unionByName(states, allowMissingColumns=True)
-    return blocks.groupBy("stream_id", "watch_no").applyInArrow(feed, from_arrow_schema(_OUTPUT))
+    keys = ["stream_id", "watch_no"]
+    return spread_groups(blocks, *keys).groupBy(*keys).applyInArrow(feed, from_arrow_schema(_OUTPUT))
 
 
 def _alarms(found: DataFrame, watches: Sequence[Watch]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.functions.csv_fields import is_null_sql, split_fields, typed_sql
+from modelwarden.functions.csv_fields import is_null_sql, record_pattern, split_fields, typed_sql
 from modelwarden.functions.values import texts
 from modelwarden.sources.schemas import NEVER_NULL
 from modelwarden.sources.workspace import stage
@@ -13,6 +13,12 @@ from modelwarden.sources.workspace import stage
 LOCATION = ["file_name", "line_no"]
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving a line, so an input too small to occupy all cores is dealt out."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, *LOCATION) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """One row per line after the header, with its location and `status`.
 
@@ -20,21 +26,28 @@ def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     a 'bad_number' or a 'missing_key' keeps its `line_text` instead. Filtering on the status would repeat
     the parsing, so stage the result first.
     """
-    width = len(layout)
-    split = lines.where("line_no > 1").withColumn("_fields", split_fields(F.col("line_text")))
-    typed = split.selectExpr(
+    line = F.col("line_text")
+    split = _spread(lines.where("line_no > 1")).withColumns(
+        {"_fields": split_fields(line), "_well_written": line.rlike(record_pattern(layout.values()))}
+    )
+    # Numbers are converted only in lines where all of them are well written. They may still be too large.
+    values = f"if(_well_written, transform(_fields, field -> if({is_null_sql('field')}, null, field)), null) as _values"
+    typed = split.selectExpr("*", values).selectExpr(
         *LOCATION,
         "line_text",
-        f"size(_fields) <=> {width} as _fits",
-        f"size(filter(_fields, field -> {is_null_sql('field')})) as null_fields",
-        *(f"{typed_sql(f'get(_fields, {at})', kind)} as `{name}`" for at, (name, kind) in enumerate(layout.items())),
+        "_well_written",
+        f"size(_fields) <=> {len(layout)} as _fits",
+        f"{len(layout)} - size(array_compact(_values)) as null_fields",
+        *(f"try_cast(_values[{at}] as {kind}) as `{name}`" for at, (name, kind) in enumerate(layout.items())),
     )
     without_value = " + ".join(f"int(`{name}` is null)" for name in layout)
+    largest = ", ".join(f"abs(`{name}`)" for name, kind in layout.items() if kind == "double")
     without_key = " or ".join(f"`{name}` is null" for name in NEVER_NULL if name in layout)
     status = f"""
         case when line_text = '' then 'blank'
              when not _fits then 'bad_shape'
-             when {without_value} > null_fields then 'bad_number'
+             when not _well_written or {without_value} > null_fields then 'bad_number'
+             when array_max(array({largest})) = double('inf') then 'bad_number'
              when {without_key} then 'missing_key'
              else 'ok' end as status"""
     return typed.selectExpr("*", status).selectExpr(
@@ -83,7 +96,8 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     named = stage(headers(lines))
     shapes = named.selectExpr("file_name", "header_text", "size(column_names) as width")
     fields = (
-        lines.join(shapes, "file_name")
+        _spread(lines)
+        .join(shapes, "file_name")
         .where("line_no > 1 and line_text != header_text")
         .select("file_name", "width", split_fields(F.col("line_text")).alias("fields"))
         .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, null)) as (position, field)")

@@ -14,10 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwarden.sources.workspace import small_table, stage
+from modelwarden.session import shuffle_partitions
+from modelwarden.sources.workspace import small_table, stage_and_measure
 
 # Groups known to be no longer than this are windowed directly.
 SMALL_GROUP_ROWS = 50_000
+# Running totals of longer groups are taken over ranges of this many rows, enough of them to hash evenly.
+RANGE_ROWS = 16_384
 # `monotonically_increasing_id` keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -57,16 +60,18 @@ class Numbered:
     longest: int
 
 
-def _by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _place_rows(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Stage the rows sorted, with `_place`: their partition and their position in it. Also counts them."""
     # The input partition serves as the last sort key, which lets a flood of copies span ranges too.
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed, measured = stage_and_measure(placed, rows=F.count("*"))
+    return placed, measured["rows"]
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> Sorted:
     """Put all rows in one order. Rows that tie get consecutive numbers."""
-    placed = stage(
-        _by_range(rows, order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
-    )
+    placed, _ = _place_rows(rows, order)
     sizes = dict(placed.groupBy(F.shiftright("_place", _POSITION_BITS)).count().collect())
     return Sorted(placed, [0, *accumulate(sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1))])
 
@@ -77,8 +82,7 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str]) -> Numbered:
     The longest groups are sorted across tasks. Any other group is either small or, as so many are
     longer, holds at most a quarter of an average task's rows, and a plain window numbers it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * partitions).collect()
+    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * shuffle_partitions(rows)).collect()
     sizes = {value: size for value, size in sorted(largest) if size > SMALL_GROUP_ROWS}
     longest = largest[0]["count"] if largest else 0
 
@@ -117,7 +121,11 @@ def range_so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
 
 def split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `range_no`, which cuts each group into stretches of bounded length that follow `order`."""
-    return stage(_by_range(rows, [*keys, *order]).withColumn("range_no", F.spark_partition_id()))
+    return _with_range_no(_place_rows(rows, [*keys, *order])[0])
+
+
+def _with_range_no(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr("*", f"_place div {RANGE_ROWS} as range_no").drop("_place")
 
 
 def add_up_ranges(
@@ -158,7 +166,10 @@ def running_totals(
 ) -> DataFrame:
     """`add_up_ranges` for rows that are not ranged yet. `longest` is a known bound on any group's rows."""
     if longest is None or longest > SMALL_GROUP_ROWS:
-        return add_up_ranges(split_into_ranges(rows, keys, order), keys, order, amounts).drop("range_no")
+        placed, row_count = _place_rows(rows, [*keys, *order])
+        if row_count > SMALL_GROUP_ROWS:
+            return add_up_ranges(_with_range_no(placed), keys, order, amounts).drop("range_no")
+        rows = placed.drop("_place")
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,7 +12,7 @@ from modelwarden.operators.ordering import sort_rows
 from modelwarden.operators.quantiles import column_medians
 from modelwarden.session import concurrently
 from modelwarden.sources import files
-from modelwarden.sources.schemas import NOT_FEATURES
+from modelwarden.sources.schemas import CLOCK, NOT_FEATURES
 from modelwarden.sources.tables import require_columns
 from modelwarden.sources.workspace import small_table, write_tables
 
@@ -62,18 +62,22 @@ class Preparation:
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], max_missing: float = 1.0) -> "Preparation":
-        """Learn from all `rows`, with one scan of the numeric features and one of the strings."""
+        """Learn from all `rows`, with one scan of the numeric features and one of the strings.
+
+        The clock is never missing, so it gets no median.
+        """
         require_columns(rows.columns, features, "the joined table")
         strings = sorted(set(features) & set(category_features(rows)))
         numeric_facts, (string_facts, dictionary) = concurrently(
             rows.sparkSession,
-            lambda: _learn_medians(rows, sorted(set(features) - set(strings))),
+            lambda: _learn_medians(rows, sorted(set(features) - {*strings, CLOCK})),
             lambda: _learn_codes(rows, strings),
         )
         columns = {name: ColumnFacts(name, name in strings) for name in sorted(features)}
-        for facts in numeric_facts + string_facts:
-            missing_share = facts.missing_count / max(facts.row_count, 1)
-            columns[facts.feature] = facts._replace(dropped=missing_share > max_missing)
+        columns |= {facts.feature: facts for facts in numeric_facts + string_facts}
+        for name, facts in columns.items():
+            missing_share = facts.missing_count / facts.row_count if facts.row_count else float(name != CLOCK)
+            columns[name] = facts._replace(dropped=missing_share > max_missing)
         kept = [name for name in strings if not columns[name].dropped]
         return cls(columns, dictionary.where(F.col("column_name").isin(kept)))
 

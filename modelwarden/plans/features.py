@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwarden.functions.values import numbers
 from modelwarden.operators.preparation import UNSEEN, Preparation, category_features, feature_columns
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.plans.inputs import labelled_rows
@@ -38,7 +39,7 @@ def prepare_features_job(
         lambda: write_table(preparation.apply(rows).select(*NOT_FEATURES, *preparation.features), f"{folder}/prepared"),
         lambda: preparation.save(f"{folder}/preparation"),
     )
-    return prepared.select("transaction_id", "is_fraud", F.array(*preparation.features).alias("features"))
+    return prepared.select("transaction_id", "is_fraud", numbers(preparation.features).alias("features"))
 
 
 def prepare_holdout_from_training(
@@ -60,6 +61,6 @@ def prepare_holdout_from_training(
     return preparation.apply(holdout).select(
         "transaction_id",
         "is_fraud",
-        F.array(*preparation.features).alias("features"),
+        numbers(preparation.features).alias("features"),
         F.expr(" + ".join(unseen) or "0").alias("unseen_count"),
     )

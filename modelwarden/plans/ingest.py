@@ -71,17 +71,21 @@ def upsert_transactions(spark: SparkSession, data: Inputs, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir, "upsert_transactions")
     parsed = stage(exports.parse_lines(read_table(spark, data, "transaction_lines"), TRANSACTIONS))
-    values = [name for name in TRANSACTIONS if name != "transaction_id"]
-    updates = exports.latest_records(exports.valid_records(parsed))
-    target = read_table(spark, data, "card_transactions").dropDuplicates(["transaction_id"])
-
-    is_update, is_stored = "(new.record_count is not null)", "(old.transaction_id is not null)"
-    both = target.alias("old").join(updates.alias("new"), F.expr("old.transaction_id = new.transaction_id"), "full")
-    merged = both.selectExpr(
-        "coalesce(new.transaction_id, old.transaction_id) as transaction_id",
-        *(f"if({is_update}, new.{name}, old.{name}) as {name}" for name in values),
-        f"case when not {is_update} then 'kept' when {is_stored} then 'updated' else 'inserted' end as outcome",
-        f"{is_update} and {is_stored} and not old.is_fraud <=> new.is_fraud as label_changed",
+    updates = exports.latest_records(exports.valid_records(parsed)).select(*TRANSACTIONS)
+    target = read_table(spark, data, "card_transactions")
+
+    # Few ids are updated or repeated. Once they are known, all other rows pass through without being grouped.
+    ids = target.selectExpr("transaction_id", "is_fraud", "true as stored").unionByName(
+        exports.valid_records(parsed).selectExpr("transaction_id", "false as stored"), allowMissingColumns=True
+    )
+    facts = ["count_if(stored) as copies", "not bool_and(stored) as replaced", "max(is_fraud) as old_label"]
+    touched = stage(ids.groupBy("transaction_id").agg(*map(F.expr, facts)).where("replaced or copies > 1"))
+    repeated = target.join(touched.where("not replaced"), "transaction_id", "left_semi").distinct()
+    kept = target.join(touched, "transaction_id", "left_anti").union(repeated)
+    merged = kept.selectExpr("*", "'kept' as outcome", "false as label_changed").union(
+        updates.join(touched, "transaction_id").selectExpr(
+            *TRANSACTIONS, "if(copies > 0, 'updated', 'inserted')", "copies > 0 and not is_fraud <=> old_label"
+        )
     )
     concurrently(
         spark,

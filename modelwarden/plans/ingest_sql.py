@@ -103,7 +103,8 @@ INPUT_FAULTS = f"""
     union all select 'repeated_identities', {_REPEATS} from device_identities
     union all select 'orphan_identities', {_absent("device_identities", "card_transactions")}
     union all select 'repeated_scores', {_REPEATS} from served_scores
-    union all select 'invalid_scores', count(*) - count(*) filter (score between 0 and 1) from served_scores
+    union all select 'invalid_scores', count(*) - count(*) filter ({number("score")} between 0 and 1)
+        from served_scores
     union all select 'orphan_scores', {_absent("served_scores", "card_transactions")}"""
 
 

@@ -9,7 +9,7 @@ from modelwarden.operators.batches import order_traffic
 from modelwarden.operators.enrichment import with_identity, with_shadow_scores
 from modelwarden.operators.ordering import Numbered
 from modelwarden.sources.baselines import current_baselines, parse_documents
-from modelwarden.sources.schemas import TIME_ORDER
+from modelwarden.sources.schemas import CANDIDATES, MONITORED_FEATURES, TIME_ORDER
 from modelwarden.sources.tables import Inputs, read_table, require_columns
 from modelwarden.sources.workspace import stage
 
@@ -42,6 +42,11 @@ def shadowed_scores(spark: SparkSession, data: Inputs) -> DataFrame:
     return with_shadow_scores(read_table(spark, data, "served_scores"), read_table(spark, data, "shadow_scores"))
 
 
+def shadowed_traffic(spark: SparkSession, data: Inputs) -> Numbered:
+    """The rows that all challengers scored too, joined once and numbered within their streams."""
+    return order_traffic(stage(shadowed_scores(spark, data).drop("logged_at", *MONITORED_FEATURES)), CANDIDATES)
+
+
 def saved_baselines(spark: SparkSession, data: Inputs) -> DataFrame:
     """The `baseline_pr_auc` in force for each stream that has one, staged so that joins know its size."""
     return stage(current_baselines(parse_documents(read_table(spark, data, "baseline_files"))).drop("baseline_id"))

@@ -26,7 +26,7 @@ GUARDED_DROP = "(baseline_pr_auc - pr_auc) / greatest(baseline_pr_auc, 1e-8)"
 
 
 def number(column: str) -> str:
-    return f"nullif({column}::double, 'nan')"
+    return f"case when not isnan({column}::double) then {column}::double end"
 
 
 def loss(clip: str = "1e-6") -> str:
@@ -122,7 +122,8 @@ def scored(rows: str, models: str) -> str:
     """Named subqueries up to `filled` inputs, and `scores` per transaction and model that meets a condition."""
     return f"""
     models as materialized (select * from stored_models where {models}),
-    terms as materialized (select model_version, unnest(terms, recursive := true) from models),
+    terms as materialized (
+        select model_version, generate_subscripts(terms, 1) as part_no, unnest(terms, recursive := true) from models),
     nodes as materialized (select model_version, unnest(nodes, recursive := true) from models),
     filled as materialized (
         select distinct transaction_id, feature, coalesce(value, median(value) over (partition by feature), 0) as value
@@ -136,13 +137,13 @@ def scored(rows: str, models: str) -> str:
         from descent join nodes using (model_version, tree_no, node_no) join filled using (transaction_id, feature)),
     scores as materialized (
         select transaction_id, model_version, model_name,
-            case when model_name = 'random_forest' then avg(part) else 1 / (1 + exp(-intercept - sum(part))) end
-                as score
+            case when model_name = 'random_forest' then avg(part order by part_no)
+                else 1 / (1 + exp(-intercept - sum(part order by part_no))) end as score
         from (
-            select transaction_id, model_version, weight * (value - center) / spread as part
+            select transaction_id, model_version, part_no, weight * (value - center) / spread as part
             from filled join terms using (feature)
             union all
-            select transaction_id, model_version, leaf_value
+            select transaction_id, model_version, tree_no, leaf_value
             from descent join nodes using (model_version, tree_no, node_no) where feature is null)
         join (select model_version, model_name, intercept from models) using (model_version)
         group by transaction_id, model_version, model_name, intercept)"""

@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import is_labelled
-from modelwarden.functions.values import DAY, WEEK, category, floor_div, name_at, number, number_sql, text_sql
+from modelwarden.functions.values import DAY, WEEK, category, floor_div, number, number_sql, text_sql
 from modelwarden.operators.preparation import category_features, numeric_features
-from modelwarden.operators.quantiles import column_medians, exact_quantiles, stack_numbers, value_counts
+from modelwarden.operators.quantiles import column_medians, exact_quantiles, value_counts
 from modelwarden.plans.inputs import joined_rows, labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.tables import Inputs, read_table, require_columns
+from modelwarden.sources.workspace import small_table
 
 AMOUNT_QUARTILES = {"amount_q25": 0.25, "amount_median": 0.5, "amount_q75": 0.75}
-# A quantile sketch misses by at most one part in this many of the rank.
-MEDIAN_ACCURACY, QUARTILE_ACCURACY = 4_000, 400
+# A quartile's rank is off by at most one part in this many.
+QUARTILE_ACCURACY = 400
+# KLL sketches of this size have a standard error of about 0.01% in rank.
+MEDIAN_SKETCH_SIZE = 12_000
+MERGE_LANES = 256
 # Distinct-count sketches have 2**15 registers, for a standard error of 0.6%.
 REGISTER_BITS = 15
 
@@ -74,17 +78,18 @@ def approx_numeric_medians(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate every numeric feature's median to within 0.1% in rank, shuffling only sketches."""
     rows = labelled_rows(spark, data)
     features = numeric_features(rows)
-    every_feature = spark.range(len(features), numPartitions=1).selectExpr("int(id)", "double(null)")
-    medians = (
-        stack_numbers(rows, features)
-        .union(every_feature)
-        .groupBy("feature_no")
-        .agg(
-            F.count("value").alias("present_count"),
-            F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median_value"),
-        )
+    sketches = (F.kll_sketch_agg_double(number(name), MEDIAN_SKETCH_SIZE).alias(name) for name in features)
+    # Sketches are merged in lanes first, so no task has to merge those of every input partition.
+    lanes = rows.groupBy((F.spark_partition_id() % MERGE_LANES).alias("lane")).agg(*sketches)
+    merged = (
+        lanes.unpivot("lane", features, "feature", "sketch")
+        .unionByName(small_table(spark, [{"feature": name} for name in features], "feature string"), True)
+        .groupBy("feature")
+        .agg(F.kll_merge_agg_double("sketch", MEDIAN_SKETCH_SIZE).alias("sketch"))
     )
-    return medians.select(name_at(features, "feature_no").alias("feature"), "present_count", "median_value")
+    count = F.kll_sketch_get_n_double("sketch")
+    median = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    return merged.select("feature", count.alias("present_count"), median.alias("median_value"))
 
 
 def daily_fraud_and_amount(spark: SparkSession, data: Inputs) -> DataFrame:

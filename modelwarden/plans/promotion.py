@@ -15,7 +15,7 @@ from modelwarden.operators.metrics import group_quality, window_quality
 from modelwarden.operators.ordering import Numbered
 from modelwarden.operators.selection import champions, summarize_folds
 from modelwarden.operators.state_scan import scan_states
-from modelwarden.plans.inputs import served_traffic, shadowed_scores
+from modelwarden.plans.inputs import served_traffic, shadowed_scores, shadowed_traffic
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.schemas import CANDIDATES, MONITORED_FEATURES
 from modelwarden.sources.tables import Inputs, read_table
@@ -68,7 +68,7 @@ def promotion_decisions(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide on each stream's latest rows whether its best challenger takes over. Writes `decisions`."""
-    rows = batches.order_traffic(shadowed_scores(spark, data), CANDIDATES).rows
+    rows = shadowed_traffic(spark, data).rows
     latest = _per_model(rows.where(F.col("row_no") >= F.col("group_rows") - settings.eval_rows), "stream_id")
     streams = (
         window_quality(latest, ["stream_id", "model_no"])
@@ -136,7 +136,7 @@ def shadow_promotion_backtest(spark: SparkSession, data: Inputs, settings: Setti
     Every model is measured on every batch and on the rows after it. That tells what would happen at each
     batch whichever model were active, and a scan then finds the model that is.
     """
-    traffic, size = batches.order_traffic(shadowed_scores(spark, data), CANDIDATES), settings.batch_size
+    traffic, size = shadowed_traffic(spark, data), settings.batch_size
     # A row counts for its own batch, and as a row ahead for the batches that ended shortly before it.
     reach = f"explode(sequence(greatest(row_no - {settings.eval_rows}, 0) div {size}, row_no div {size})) as batch_id"
     rows = traffic.rows.selectExpr("*", reach).where(f"batch_id < group_rows div {size}")

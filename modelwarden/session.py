@@ -1,15 +1,16 @@
-"""A Spark session configured for these jobs, and a way to keep it busy with several actions at once."""
+"""A Spark session configured for these jobs, and ways to keep all its cores busy."""
 
 import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +25,8 @@ SESSION_OPTIONS = {
 }
 
 MOST_CONCURRENT_ACTIONS = 16
+# With several tasks per core, costly groups seldom hash to the same one.
+TASKS_PER_CORE = 3
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,6 +35,16 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for work that costs far more than its bytes suggest, so Spark must not coalesce it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(TASKS_PER_CORE * cores, shuffle_partitions(rows)), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -31,24 +31,23 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     seal = F.sha1("json_text")
     text = F.regexp_replace("json_text", r"(?<!\\)NaN", "null")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = documents.withColumn(
-        "_parts", F.from_json(sealed, f"array<struct<{_DOCUMENT}, seal string>>", _STRICT_JSON)
-    )
+    parts = F.from_json(sealed, f"array<struct<{_DOCUMENT}, seal string>>", _STRICT_JSON)
     document = F.when(F.get("_parts", 1)["seal"] == seal, F.get("_parts", 0))
 
-    def metric(name: str) -> Column:
-        is_number = F.schema_of_variant(document[name]).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        return F.when(is_number, document[name].try_cast("double"))
+    def field(name: str, json_types: str, kind: str) -> Column:
+        value = F.col("_document")[name]
+        return F.when(F.schema_of_variant(value).rlike(json_types), value.try_cast(kind))
+
+    fields = {name: field(name, "^(BIGINT|DECIMAL|DOUBLE)", "double") for name in METRICS}
+    fields["_matrix"] = field("confusion_matrix", "^ARRAY<ARRAY<BIGINT>>", "array<array<bigint>>")
+    typed = documents.withColumn("_parts", parts).withColumn("_document", document).withColumns(fields)
 
-    readable = F.coalesce(metric("pr_auc").between(0.0, 1.0), F.lit(False))
-    holds_integers = F.schema_of_variant(document["confusion_matrix"]) == "ARRAY<ARRAY<BIGINT>>"
-    matrix = F.when(holds_integers, document["confusion_matrix"].try_cast("array<array<bigint>>"))
-    cells = F.array_compact(F.flatten(matrix))
-    is_square = (F.transform(matrix, lambda row: F.size(row)) == F.lit([2, 2])) & (F.size(cells) == 4)
-    return parsed.select(
+    readable, cells = F.coalesce(F.col("pr_auc").between(0.0, 1.0), F.lit(False)), F.array_compact(F.flatten("_matrix"))
+    is_square = F.expr("transform(_matrix, row -> size(row)) = array(2, 2)") & (F.size(cells) == 4)
+    return typed.select(
         *(name for name in documents.columns if name != "json_text"),
         readable.alias("readable"),
-        *(F.when(readable, metric(name)).alias(name) for name in METRICS),
+        *(F.when(readable, F.col(name)).alias(name) for name in METRICS),
         *(F.when(readable & is_square, cells[at]).alias(name) for at, name in enumerate(CONFUSION)),
     )
 

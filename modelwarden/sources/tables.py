@@ -33,13 +33,15 @@ class Source:
 
 # A folder that holds the tables under their names, or the place of each table.
 Inputs = str | Mapping[str, str | Source]
+# In such a mapping, the key of a folder that holds the tables not named.
+OTHER_TABLES = "*"
 
 
 def locate(spark: SparkSession, data: Inputs, table: str) -> str | Source:
     if isinstance(data, Mapping):
-        if table not in data:
+        if table not in data and OTHER_TABLES not in data:
             raise MissingInput(f"no location is given for {table}")
-        return data[table]
+        return data[table] if table in data else locate(spark, data[OTHER_TABLES], table)
     for suffix in (".parquet", ".csv", ""):
         location = f"{str(data).rstrip('/')}/{table}{suffix}"
         if files.exists(spark, location):

@@ -86,14 +86,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
-def write_and_measure(rows: DataFrame, location: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+def write_and_measure(rows: DataFrame, location: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `write_table`, and evaluate whole-table aggregates during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     return write_table(observed, location), observation.get
 
 
-def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     return write_and_measure(rows, scratch_folder(rows.sparkSession), **aggregates)
 
 

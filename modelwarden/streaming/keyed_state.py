@@ -34,9 +34,10 @@ def per_stream(
     fields = ["transaction_id", *values]
 
     def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(frames)
-        order = np.lexsort((arrived["transaction_id"], arrived["logged_at"]))
-        rows = np.rec.fromarrays([arrived[name].to_numpy()[order] for name in fields], names=fields)
+        pieces = ([column.to_numpy() for _, column in frame.items()] for frame in frames)
+        _, logged_at, *columns = map(np.concatenate, zip(*pieces))
+        order = np.lexsort((columns[0], logged_at))
+        rows = np.rec.fromarrays([column[order] for column in columns], names=fields)
         results, remembered = advance(np.asarray(rows), state.getOption)
         state.update(remembered)
         if results:
@@ -56,22 +57,23 @@ def per_batch(
     scores: DataFrame,
     values: Mapping[str, Column],
     batch_size: int,
-    close: Callable[[np.ndarray, Notes], tuple[dict, Notes]],
+    close: Callable[[np.ndarray, Notes], tuple[list[dict], Notes]],
     result_schema: str,
 ) -> DataFrame:
-    """Call `close(rows, notes)` whenever a stream has filled another batch, and emit its result.
+    """Call `close(batches, notes)` whenever a stream has filled further batches, and emit its result for each.
 
-    The rows also have `score` and `is_fraud`, and the result gets its `batch_id`.
+    `batches` has one line of rows per batch. The rows also have `score` and `is_fraud`, and each result
+    gets its `batch_id`.
     """
 
     def advance(arrived: np.ndarray, state: tuple | None) -> tuple[list[dict], tuple]:
         closed, waiting, notes = state or (0, b"", [])
         rows = np.concatenate([np.frombuffer(waiting, arrived.dtype), arrived])
         full, results = len(rows) // batch_size, []
-        for batch_id, batch in enumerate(rows[: full * batch_size].reshape(full, batch_size), start=closed):
-            result, notes = close(batch, notes)
-            results.append({"batch_id": batch_id, **result})
-        return results, (closed + full, rows[full * batch_size :].tobytes(), notes)
+        if full:
+            results, notes = close(rows[: full * batch_size].reshape(full, batch_size), notes)
+        numbered = [{"batch_id": batch_id, **result} for batch_id, result in enumerate(results, start=closed)]
+        return numbered, (closed + full, rows[full * batch_size :].tobytes(), notes)
 
     values = {"score": F.col("score"), "is_fraud": F.col("is_fraud"), **values}
     state_schema = "closed_batches bigint, open_batch binary, notes array<array<double>>"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.decisions import ZERO_GUARD
-from modelwarden.kernels.detectors import Detector, feed_batch
+from modelwarden.kernels.detectors import Detector, feed_batches
 from modelwarden.kernels.quality import moments, quality
 from modelwarden.operators import detectors
 from modelwarden.operators.batches import with_batch_position, with_drop
@@ -22,9 +22,12 @@ _WAITING_ROW = np.dtype([("transaction_id", "i8"), ("transaction_dt", "i8"), ("l
 def batch_metrics(scores: DataFrame, settings: Settings) -> DataFrame:
     """The quality of each batch as it fills up."""
 
-    def close(rows: np.ndarray, notes: Notes) -> tuple[dict, Notes]:
+    def measure(rows: np.ndarray) -> dict:
         metrics = quality(rows["score"], rows["is_fraud"], settings.classification_threshold)
-        return metrics | {"last_transaction_id": rows["transaction_id"][-1], "avg_log_loss": metrics["log_loss"]}, notes
+        return metrics | {"last_transaction_id": rows["transaction_id"][-1], "avg_log_loss": metrics["log_loss"]}
+
+    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
+        return list(map(measure, batches)), notes
 
     counts = "last_transaction_id bigint, fraud_count bigint"
     schema = f"{counts}, pr_auc double, roc_auc double, avg_log_loss double, f1 double, error_rate double"
@@ -35,19 +38,26 @@ def streaks(scores: DataFrame, baselines: DataFrame, features: Sequence[str], se
     """The streak rule for each batch as it fills up. A stream without a baseline is never degraded."""
     limits = np.array([[settings.mean_shift], [settings.std_shift]])
 
-    def close(rows: np.ndarray, notes: Notes) -> tuple[dict, Notes]:
+    def advance(rows: np.ndarray, notes: Notes) -> tuple[dict, Notes]:
         pr_auc, baseline = quality(rows["score"], rows["is_fraud"])["pr_auc"], rows["baseline_pr_auc"][-1]
         current = moments(np.stack([rows[name] for name in features]))
         streak = shifted = 0
         if notes:
-            previous = np.array(notes[1:])
+            [carried], previous = notes[0], np.array(notes[1:])
             shifted = int((np.abs(current - previous) / (np.abs(previous) + ZERO_GUARD) > limits).any(axis=0).sum())
             if baseline > 0 and (baseline - pr_auc) / baseline > settings.drop_threshold:
-                streak = int(notes[0][0]) + 1
+                streak = int(carried) + 1
         trigger = streak >= settings.streak_length and shifted >= settings.min_drifting_features
         result = {"pr_auc": pr_auc, "drift_count": shifted, "streak": streak, "retrain_trigger": trigger}
         return result, [[0.0 if trigger else float(streak)], *current.tolist()]
 
+    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
+        results = []
+        for rows in batches:
+            result, notes = advance(rows, notes)
+            results.append(result)
+        return results, notes
+
     values = {name: F.col(name) for name in ("baseline_pr_auc", *features)}
     schema = "pr_auc double, drift_count int, streak bigint, retrain_trigger boolean"
     return per_batch(scores.join(baselines, "stream_id", "left"), values, settings.batch_size, close, schema)
@@ -60,9 +70,10 @@ def triggers(scores: DataFrame, baselines: DataFrame, features: Sequence[str], s
     values = {f"signal_{at}": watch.values.cast("double") for at, watch in enumerate(watches)}
     signals = list(values)
 
-    def close(rows: np.ndarray, notes: Notes) -> tuple[dict, Notes]:
-        alerts, notes = feed_batch(bank, notes, [rows[name] for name in signals], features)
-        return alerts | quality(rows["score"], rows["is_fraud"]), notes
+    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
+        series = [batches[name].ravel() for name in signals]
+        alerts, notes = feed_batches(bank, notes, series, features, settings.batch_size)
+        return [raised | quality(rows["score"], rows["is_fraud"]) for raised, rows in zip(alerts, batches)], notes
 
     schema = "pr_auc double, error_alarms bigint, loss_alarms bigint, alarmed_features array<string>"
     batches = per_batch(scores, values, settings.batch_size, close, schema).join(baselines, "stream_id")

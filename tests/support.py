@@ -60,6 +60,10 @@ def records(rows) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
+def pick(rows: Iterable[Mapping], columns: Iterable[str]) -> list[dict]:
+    return [{name: row[name] for name in columns} for row in rows]
+
+
 def _sort_key(row: dict) -> str:
     def coarse(value):
         if isinstance(value, list):
