@@ -47,16 +47,7 @@ def is_null_sql(text: str) -> str:
 
 
 def typed_sql(text: str, kind: str) -> str:
-    """The field as a value of `kind`; null for a null marker and for text that is no such value."""
+    """The field as a number of `kind`; null for a null marker and for text that is no such number."""
     value = f"try_cast({text} as {kind})"
-    if kind not in _NUMBERS:
-        return f"if({is_null_sql(text)}, null, {value})"
     finite = f"abs({value}) < double('inf')" if kind == "double" else "true"
     return rf"if({text} rlike r'\A{_NUMBERS[kind]}\z', if({finite}, {value}, null), null)"
-
-
-def checked_cast_sql(column: str, kind: str) -> str:
-    """Convert a text column under its own name, failing on the first field that doesn't fit."""
-    text = f"`{column}`"
-    failure = f"raise_error(concat('{column} holds \"', {text}, '\", which is no {kind}'))"
-    return f"if({text} is null or {is_null_sql(text)}, null, coalesce({typed_sql(text, kind)}, {failure})) as {text}"

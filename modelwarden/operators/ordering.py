@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelwarden.session import shuffle_partitions
-from modelwarden.sources.workspace import small_table, stage_and_measure
+from modelwarden.sources.workspace import small_table, stage
 
 # Groups known to be no longer than this are windowed directly.
 SMALL_GROUP_ROWS = 50_000
@@ -60,18 +60,16 @@ class Numbered:
     longest: int
 
 
-def _place_rows(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Stage the rows sorted, with `_place`: their partition and their position in it. Also counts them."""
+def _place_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Stage the rows sorted, with `_place`: their partition and their position in it."""
     # The input partition serves as the last sort key, which lets a flood of copies span ranges too.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
-    placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
-    placed, measured = stage_and_measure(placed, rows=F.count("*"))
-    return placed, measured["rows"]
+    return stage(ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> Sorted:
     """Put all rows in one order. Rows that tie get consecutive numbers."""
-    placed, _ = _place_rows(rows, order)
+    placed = _place_rows(rows, order)
     sizes = dict(placed.groupBy(F.shiftright("_place", _POSITION_BITS)).count().collect())
     return Sorted(placed, [0, *accumulate(sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1))])
 
@@ -121,7 +119,7 @@ def range_so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
 
 def split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `range_no`, which cuts each group into stretches of bounded length that follow `order`."""
-    return _with_range_no(_place_rows(rows, [*keys, *order])[0])
+    return _with_range_no(_place_rows(rows, [*keys, *order]))
 
 
 def _with_range_no(placed: DataFrame) -> DataFrame:
@@ -166,8 +164,8 @@ def running_totals(
 ) -> DataFrame:
     """`add_up_ranges` for rows that are not ranged yet. `longest` is a known bound on any group's rows."""
     if longest is None or longest > SMALL_GROUP_ROWS:
-        placed, row_count = _place_rows(rows, [*keys, *order])
-        if row_count > SMALL_GROUP_ROWS:
+        placed = _place_rows(rows, [*keys, *order])
+        if longest or placed.count() > SMALL_GROUP_ROWS:
             return add_up_ranges(_with_range_no(placed), keys, order, amounts).drop("range_no")
         rows = placed.drop("_place")
     group = Window.partitionBy(*keys).orderBy(*order)

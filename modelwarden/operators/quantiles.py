@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.values import numbers, texts
 from modelwarden.operators.ordering import running_totals
-from modelwarden.sources.workspace import stage_and_measure
+from modelwarden.sources.workspace import stage
 
 
 def exact_quantiles(
@@ -19,8 +19,8 @@ def exact_quantiles(
     `aggregates` over `counts` are computed in the same pass.
     """
     present = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    counts, measured = stage_and_measure(counts, values=F.count("*"))
-    ranked = running_totals(counts, keys, ["value"], {"present": present}, longest=measured["values"])
+    counts = stage(counts)
+    ranked = running_totals(counts, keys, ["value"], {"present": present}, longest=counts.count())
 
     def value_at(rank: Column) -> Column:
         holds_rank = rank.between(F.col("present_so_far") - present, F.col("present_so_far") - 1)

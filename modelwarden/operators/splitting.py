@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelwarden.operators.ordering import Sorted, number_within, sort_rows
 from modelwarden.settings import Settings
 from modelwarden.sources.schemas import TIME_ORDER
-from modelwarden.sources.workspace import stage_and_measure
+from modelwarden.sources.workspace import stage
 
 # How many standard deviations more than its quota a class puts on the shortlist of a sample.
 SHORTLIST_MARGIN = 6
@@ -99,10 +99,9 @@ def draw_stratified(rows: DataFrame, size: int, seed: int) -> DataFrame:
     wanted = {label: quota + SHORTLIST_MARGIN * (math.sqrt(quota) + 3) for label, quota in quotas.items()}
     while True:
         limit = of_class({label: wanted[label] / class_rows[label] for label in quotas})
-        shortlist = rows.withColumn("_lot", _lot(seed)).where(F.col("_lot") <= limit)
-        counts = {f"class_{label}": F.count_if(F.col("is_fraud") == label) for label in quotas}
-        shortlist, listed = stage_and_measure(shortlist, **counts)
-        if all(listed[f"class_{label}"] >= quota for label, quota in quotas.items()):
+        shortlist = stage(rows.withColumn("_lot", _lot(seed)).where(F.col("_lot") <= limit))
+        listed = dict(shortlist.groupBy("is_fraud").count().collect())
+        if all(listed.get(label, 0) >= quota for label, quota in quotas.items()):
             break
         wanted = {label: 2 * count for label, count in wanted.items()}
     ranked = number_within(shortlist.withColumnRenamed("row_no", "_row"), "is_fraud", ["_lot", "_row"]).rows

@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwarden.functions import csv_fields
+from modelwarden.functions.csv_fields import NULL_MARKERS, is_null_sql
+from modelwarden.functions.values import text_sql
 from modelwarden.sources import files
-from modelwarden.sources.schemas import CLOCK, LAYOUTS
+from modelwarden.sources.schemas import CLOCK, LAYOUTS, NOT_FEATURES
 
 CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST"}
 
@@ -22,13 +23,12 @@ class Source:
     """Transactions or identities that have their own feature columns instead of the declared ones.
 
     `renames` maps the file's names for key, label and clock to `transaction_id`, `is_fraud` and
-    `transaction_dt`. The column types of a CSV file are inferred from all its rows unless `schema`
-    gives them. Transactions without a `stream_id` form a single stream.
+    `transaction_dt`. A column of a CSV file is numeric if all its fields are numbers or missing, and a
+    category otherwise. Transactions without a `stream_id` form a single stream.
     """
 
     location: str
     renames: Mapping[str, str] = field(default_factory=dict)
-    schema: str | None = None
 
 
 # A folder that holds the tables under their names, or the place of each table.
@@ -65,24 +65,45 @@ def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     if isinstance(location, Source):
         return _read_own_layout(spark, location, table)
     layout = LAYOUTS[table]
-    rows = spark.read.csv(location, **CSV_OPTIONS) if is_csv(location) else spark.read.parquet(location)
+    rows = _read_as_stored(spark, location)
     require_columns(rows.columns, layout, table)
     if is_csv(location):
-        return rows.selectExpr(*(csv_fields.checked_cast_sql(name, kind) for name, kind in layout.items()))
+        return rows.selectExpr(*(_from_text_sql(name, kind) for name, kind in layout.items()))
     if rows.dtypes == list(layout.items()):
         return rows
     return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in layout.items()))
 
 
 def _read_own_layout(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    if is_csv(source.location):
-        rows = spark.read.csv(source.location, source.schema, inferSchema=not source.schema, **CSV_OPTIONS)
-    else:
-        rows = spark.read.parquet(source.location)
-    rows = rows.withColumnsRenamed(dict(source.renames))
-    layout = LAYOUTS[table]
+    rows, layout = _read_as_stored(spark, source.location).withColumnsRenamed(dict(source.renames)), LAYOUTS[table]
     if "stream_id" in layout and "stream_id" not in rows.columns:
-        rows = rows.withColumn("stream_id", F.lit(0))
-    required = [name for name in ("transaction_id", "stream_id", "is_fraud", CLOCK) if name in layout]
+        rows = rows.withColumn("stream_id", F.lit("0"))
+    required = {name: layout[name] for name in (*NOT_FEATURES, CLOCK) if name in layout}
     require_columns(rows.columns, required, table)
-    return rows.withColumns({name: F.col(name).cast(layout[name]) for name in required})
+    if not is_csv(source.location):
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in required.items()})
+
+    numbers = {name: _number_text_sql(name) for name in rows.columns}
+    is_numeric = rows.selectExpr(*(f"count({text}) = count(try_cast({text} as double))" for text in numbers.values()))
+    kinds = {name: "double" if numeric else "string" for name, numeric in zip(numbers, is_numeric.first())}
+    return rows.selectExpr(*(_from_text_sql(name, kind) for name, kind in (kinds | required).items()))
+
+
+def _read_as_stored(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.csv(location, **CSV_OPTIONS) if is_csv(location) else spark.read.parquet(location)
+
+
+def _number_text_sql(column: str) -> str:
+    """Where a number is expected, a null marker counts however it is capitalized."""
+    return f"if(lower(`{column}`) in {tuple(map(str.lower, NULL_MARKERS))}, null, `{column}`)"
+
+
+def _from_text_sql(column: str, kind: str) -> str:
+    """Convert a text column under its own name, failing on the first field that doesn't fit."""
+    if kind == "string":
+        return f"if({is_null_sql(f'`{column}`')}, null, `{column}`) as `{column}`"
+    text = _number_text_sql(column)
+    # Tools that keep integers with gaps as doubles write them as `1.0`.
+    value = rf"regexp_replace({text}, r'\.0+$', '')" if kind in ("int", "bigint") else text
+    failure = f"""raise_error({text_sql(column)} || ' holds "' || {text} || '", which is no {kind}')"""
+    return f"if({text} is null, null, coalesce(try_cast({value} as {kind}), {failure})) as `{column}`"
