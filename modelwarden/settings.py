@@ -21,7 +21,7 @@ class Settings:
     seed: int = _setting(42, "seed of sampling, folds and tree fitting")
 
     trees: int = _setting(100, "trees in a forest or boosted model", low=1, high=1_000)
-    forest_depth: int = _setting(20, "greatest depth of a forest's trees", low=1, high=30)
+    forest_depth: int = _setting(16, "greatest depth of a forest's trees", low=1, high=30)
     boosting_depth: int = _setting(3, "depth of boosted trees", low=1, high=10)
     learning_rate: float = _setting(0.1, "weight of each boosted tree", low=1e-6, high=1)
 
