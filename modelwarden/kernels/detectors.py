@@ -40,8 +40,8 @@ class Detector:
 class Adwin(Detector):
     """Adaptive windowing (Bifet and Gavalda, 2007). An alarm reports the remaining window and its mean.
 
-    Until a cut is found, the bucket layout depends only on the number of arrivals. The layouts at many
-    upcoming tests are therefore worked out at once and tested together on prefix sums.
+    The sizes of a window's buckets depend only on its length. Until a cut is found, the layouts at many
+    upcoming tests are therefore known in advance, and are tested together on prefix sums.
     """
 
     delta: float
@@ -77,17 +77,15 @@ class Adwin(Detector):
 
     def _layouts(self, spans: np.ndarray, arrived: np.ndarray) -> np.ndarray:
         """For each number of further arrivals: after how many buckets and arrivals each new bucket ends."""
-        ends, arrived = np.cumsum(spans), arrived[:, None]
         total, each = int(spans.sum()), self.buckets_per_size
-        sizes = 1 << np.arange(int(total + arrived[-1, 0]).bit_length())[::-1]
-        in_larger = (spans * (spans > sizes[:, None])).sum(axis=1)
+        lengths = total + arrived[:, None]
+        sizes = 1 << np.arange(int(lengths.max()).bit_length())[::-1]
         # Buckets leave a size in pairs, as long as all but one place of it and of every smaller size stay filled.
-        spare = total - in_larger - (each - 1) * (2 * sizes - 1)
-        starts = in_larger + (np.maximum(spare + arrived, 0) & -(2 * sizes))
-        stops = np.hstack([starts[:, 1:], total + arrived])
+        starts = np.maximum(lengths - (each - 1) * (2 * sizes - 1), 0) & -(2 * sizes)
+        stops = np.hstack([starts[:, 1:], lengths])
         steps = np.outer(sizes, range(1, each + 1)).ravel()
         places = np.minimum(starts.repeat(each, axis=1) + steps, stops.repeat(each, axis=1))
-        return np.searchsorted(ends, places, side="right") + np.maximum(places - total, 0)
+        return np.searchsorted(np.cumsum(spans), places, side="right") + np.maximum(places - total, 0)
 
     def _cuts(self, parts: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """For each row of borders, whether any of them cuts the window that ends at the last one."""

@@ -75,7 +75,8 @@ class Model:
         total_gain = pc.sum(splits["gain"]).as_py() or 1.0
         for split in splits.group_by("feature", use_threads=False).aggregate([("gain", "sum")]).to_pylist():
             importance[split["feature"]] += split["gain_sum"] / total_gain
-        names = sorted(set(importance) - {CLOCK}, key=lambda name: (-round(importance[name], IMPORTANCE_DECIMALS), name))
+        del importance[CLOCK]
+        names = sorted(importance, key=lambda name: (-round(importance[name], IMPORTANCE_DECIMALS), name))
         return {name: importance[name] for name in names[:count]}
 
     def score(self, matrix: np.ndarray, names: Sequence[str]) -> np.ndarray:
@@ -107,7 +108,8 @@ class Trees:
 
         inner, itself = nodes["feature"].is_valid().to_numpy(), np.arange(len(nodes))
         self.roots = np.flatnonzero(column("node_no") == 0)
-        self.children = np.column_stack([np.where(inner, position(side), itself) for side in ("low_child", "high_child")])
+        sides = [np.where(inner, position(side), itself) for side in ("low_child", "high_child")]
+        self.children = np.column_stack(sides)
         self.feature = pc.index_in(nodes["feature"], pa.array(names, pa.string())).fill_null(0).to_numpy().astype(int)
         self.threshold, self.value = column("threshold"), column("leaf_value")
         self.depth, level = 0, self.roots

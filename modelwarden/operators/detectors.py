@@ -27,6 +27,7 @@ from modelwarden.session import spread_groups
 from modelwarden.settings import Settings
 from modelwarden.sources.workspace import scratch_folder, stage, write_table
 
+# A leg of one signal is about 8 million values, or 130 MB with their ids.
 BLOCK_ROWS = 1_024
 LEG_BLOCKS = 8_192
 
@@ -83,7 +84,8 @@ def find_alarms(rows: DataFrame, watches: Sequence[Watch], longest: int) -> Data
     if legs <= 1:
         return _alarms(_detect(blocks, watches), watches)
 
-    blocks = stage(blocks.withColumn("leg", floor_div("first_row", BLOCK_ROWS * LEG_BLOCKS)), partition_by="leg")
+    blocks = blocks.withColumn("leg", floor_div("first_row", BLOCK_ROWS * LEG_BLOCKS))
+    blocks = stage(blocks.hint("rebalance", "leg"), partition_by="leg")
     folder, states = scratch_folder(rows.sparkSession), None
     for leg in range(legs):
         found = _detect(blocks.where(F.col("leg") == leg).drop("leg"), watches, states)

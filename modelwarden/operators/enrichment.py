@@ -6,15 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import is_probability, is_usable
+from modelwarden.operators.skew import hot_keys, salted_join
+from modelwarden.session import estimated_bytes
 from modelwarden.sources.schemas import CANDIDATES
 
+# Spark broadcasts a table of up to this size by itself, and then no key can overload a task.
+UNSHUFFLED_BYTES = 10 * 2**20
+
 
 def with_identity(transactions: DataFrame, identities: DataFrame) -> DataFrame:
-    """Left-join identities, one row per matching pair. Names that both sides use get `_x` and `_y`."""
+    """Left-join identities, one row per matching pair. Names that both sides use get `_x` and `_y`.
+
+    Adaptive execution splits a flood of copies on the left side of the join, but not one on the right.
+    """
     clashes = set(transactions.columns) & set(identities.columns) - {"transaction_id"}
     transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in clashes})
     identities = identities.withColumnsRenamed({name: f"{name}_y" for name in clashes})
-    return transactions.join(identities, "transaction_id", "left")
+    hot = hot_keys(identities, "transaction_id") if estimated_bytes(identities) > UNSHUFFLED_BYTES else []
+    return salted_join(transactions, identities, "transaction_id", hot, "left")
+
+
+def identities_of(transactions: DataFrame, identities: DataFrame) -> DataFrame:
+    """The identities of a few staged transactions, found without shuffling or even reading all the others."""
+    first, last = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    nearby = identities.where(F.col("transaction_id").between(first, last))
+    return nearby.join(transactions, "transaction_id", "left_semi")
 
 
 def with_shadow_scores(served: DataFrame, shadow: DataFrame) -> DataFrame:

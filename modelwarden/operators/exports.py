@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.csv_fields import is_null_sql, record_pattern, split_fields, typed_sql
 from modelwarden.functions.values import texts
+from modelwarden.session import estimated_bytes
 from modelwarden.sources.schemas import NEVER_NULL
 from modelwarden.sources.workspace import stage
 
 LOCATION = ["file_name", "line_no"]
+# A scan is not sure to give every core work unless there are this many bytes for each.
+SPLIT_BYTES = 16 * 2**20
 
 
 def _spread(lines: DataFrame) -> DataFrame:
     """Parsing costs far more than moving a line, so an input too small to occupy all cores is dealt out."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, *LOCATION) if lines.rdd.getNumPartitions() < cores else lines
+    return lines.repartition(cores, *LOCATION) if estimated_bytes(lines) < cores * SPLIT_BYTES else lines
 
 
 def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -94,13 +97,12 @@ def unexpected_headers(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per column that the headers name: what its fields hold, and the narrowest type that fits them all."""
     named = stage(headers(lines))
-    shapes = named.selectExpr("file_name", "header_text", "size(column_names) as width")
+    first_lines = named.selectExpr("file_name", "header_text as line_text")
     fields = (
-        _spread(lines)
-        .join(shapes, "file_name")
-        .where("line_no > 1 and line_text != header_text")
-        .select("file_name", "width", split_fields(F.col("line_text")).alias("fields"))
-        .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, null)) as (position, field)")
+        _spread(lines.join(first_lines, ["file_name", "line_text"], "left_anti"))
+        .select("file_name", split_fields(F.col("line_text")).alias("fields"))
+        .selectExpr("file_name", "size(fields) as width", "fields")
+        .selectExpr("file_name", "width", "posexplode_outer(fields) as (position, field)")
     )
     is_null = is_null_sql("field")
     tallies = {
@@ -109,12 +111,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         "text_count": f"not {is_null} and {typed_sql('field', 'double')} is null",
         "integer_count": f"{typed_sql('field', 'bigint')} is not null",
     }
-    per_file = fields.groupBy("file_name", "position").agg(
+    # Lines meet their header only as tallies, which also drops those that have another number of fields.
+    place = ["file_name", "width", "position"]
+    per_file = fields.groupBy(*place).agg(
         *(F.expr(f"count_if({condition}) as {name}") for name, condition in tallies.items())
     )
-    names = named.selectExpr("file_name", "posexplode(column_names) as (position, column_name)")
+    names = named.selectExpr("*", "size(column_names) as width", "posexplode(column_names) as (position, column_name)")
     per_column = (
-        per_file.join(names, ["file_name", "position"])
+        per_file.join(names, place)
         .groupBy("column_name")
         .agg(*(F.sum(name).alias(name) for name in tallies))
     )

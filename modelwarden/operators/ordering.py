@@ -14,12 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwarden.session import shuffle_partitions
+from modelwarden.operators.skew import is_small, largest_groups
 from modelwarden.sources.workspace import small_table, stage
 
-# Groups known to be no longer than this are windowed directly.
-SMALL_GROUP_ROWS = 50_000
-# Running totals of longer groups are taken over ranges of this many rows, enough of them to hash evenly.
+# Running totals of long groups are taken over ranges of this many rows, enough of them to hash evenly.
 RANGE_ROWS = 16_384
 # `monotonically_increasing_id` keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
@@ -77,12 +75,11 @@ def sort_rows(rows: DataFrame, order: Sequence[str]) -> Sorted:
 def number_within(rows: DataFrame, key: str, order: Sequence[str]) -> Numbered:
     """Number rows by `order` within each value of `key`, shuffling every row once.
 
-    The longest groups are sorted across tasks. Any other group is either small or, as so many are
-    longer, holds at most a quarter of an average task's rows, and a plain window numbers it.
+    The longest groups are sorted across tasks, and a plain window numbers all others.
     """
-    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * shuffle_partitions(rows)).collect()
-    sizes = {value: size for value, size in sorted(largest) if size > SMALL_GROUP_ROWS}
-    longest = largest[0]["count"] if largest else 0
+    largest = largest_groups(rows, key)
+    sizes = {value: size for value, size in sorted(largest.items()) if not is_small(size)}
+    longest = max(largest.values(), default=0)
 
     group = Window.partitionBy(key).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -163,9 +160,9 @@ def running_totals(
     longest: int | None = None,
 ) -> DataFrame:
     """`add_up_ranges` for rows that are not ranged yet. `longest` is a known bound on any group's rows."""
-    if longest is None or longest > SMALL_GROUP_ROWS:
+    if longest is None or not is_small(longest):
         placed = _place_rows(rows, [*keys, *order])
-        if longest or placed.count() > SMALL_GROUP_ROWS:
+        if longest or not is_small(placed.count()):
             return add_up_ranges(_with_range_no(placed), keys, order, amounts).drop("range_no")
         rows = placed.drop("_place")
     group = Window.partitionBy(*keys).orderBy(*order)

@@ -54,7 +54,8 @@ def with_shifted_features(
         .agg(F.collect_list("feature").alias("drift_features"))
     )
     names = F.coalesce("drift_features", F.array())
-    return batches.join(shifted, BATCH_KEYS, "left").withColumns({"drift_features": names, "drift_count": F.size(names)})
+    flagged = batches.join(shifted, BATCH_KEYS, "left")
+    return flagged.withColumns({"drift_features": names, "drift_count": F.size(names)})
 
 
 def streak_rule(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwarden.operators.batches import BATCH_KEYS, batch_quality, order_traffic
+from modelwarden.operators.skew import hot_keys, salted_join
 from modelwarden.plans.inputs import usable_scores
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.keyed_table import KeyedTable
@@ -54,17 +55,13 @@ def _unsettled_rows(usable: DataFrame, stored: DataFrame, settings: Settings) ->
     """Number only the rows after the last batch that ends before its stream's earliest new row."""
     [logged_until] = stored.agg(F.max("logged_until")).first()
     is_new = F.lit(True) if logged_until is None else F.unix_micros("logged_at") >= logged_until
-    streams = usable.groupBy("stream_id").agg(
-        F.count("*").alias("stream_rows"), F.min(F.when(is_new, F.col("transaction_dt"))).alias("first_new_dt")
-    )
-    settled = "last_dt < first_new_dt"
-    resume = stage(
-        streams.where("first_new_dt is not null")
-        .join(stored, "stream_id", "left")
-        .groupBy("stream_id", "stream_rows")
-        .agg(F.expr(f"count_if({settled}) as settled"), F.expr(f"max(if({settled}, last_dt, null)) as resume_dt"))
-    )
-    latest = usable.join(resume, "stream_id").where("resume_dt is null or transaction_dt >= resume_dt")
+    first_new = F.min(F.when(is_new, F.col("transaction_dt"))).alias("first_new_dt")
+    streams = usable.groupBy("stream_id").agg(F.count("*").alias("stream_rows"), first_new)
+    streams, hot = streams.where("first_new_dt is not null"), hot_keys(usable, "stream_id")
+    kept = salted_join(streams, stored, "stream_id", hot).where("last_dt < first_new_dt").groupBy("stream_id")
+    kept = kept.agg(F.count("*").alias("settled"), F.max("last_dt").alias("resume_dt"))
+    resume = stage(streams.join(kept, "stream_id", "left").fillna({"settled": 0}))
+    latest = salted_join(resume, usable, "stream_id", hot).where("resume_dt is null or transaction_dt >= resume_dt")
     numbered = order_traffic(latest, ["logged_at", "stream_rows", "settled"]).rows
     in_stream = {"row_no": F.expr("row_no + stream_rows - group_rows"), "group_rows": F.col("stream_rows")}
     return numbered.withColumns(in_stream).where(f"row_no >= settled * {settings.batch_size}")

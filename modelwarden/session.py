@@ -39,6 +39,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table is the size of its files. It costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` for work that costs far more than its bytes suggest, so Spark must not coalesce it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

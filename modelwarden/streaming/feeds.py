@@ -12,7 +12,7 @@ from modelwarden.sources.schemas import LAYOUTS, ddl
 from modelwarden.sources.tables import Inputs, locate, require_columns
 
 # These two bound a micro-batch, and with it the rows that one stream can bring to one task.
-TRIGGER_BYTES = 256 * 2**20
+TRIGGER_BYTES = 64 * 2**20
 DELIVERY_ROWS = 4_000_000
 # By default Spark skips files that are a week older than the newest one that it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
@@ -32,6 +32,11 @@ def stream_table(spark: SparkSession, data: Inputs, table: str, trigger_bytes: i
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def stream_in_bulk(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
+    """`stream_table` for jobs that keep no state per stream. Their micro-batches may grow with the cluster."""
+    return stream_table(spark, data, table, TRIGGER_BYTES * spark.sparkContext.defaultParallelism)
+
+
 def appending_to(results: DataFrame, folder: str, table: str) -> DataStreamWriter:
     """Append each result exactly once to a Parquet table, keeping the checkpoint beside it."""
     return checkpointed(results, folder).format("parquet").option("path", f"{folder}/{table}")

@@ -118,7 +118,7 @@ def live_daily_quality(
     state store, as `build_session` does, to keep them off the heap.
     """
     folder = output_folder(spark, output_dir, "live_daily_quality")
-    scores = feeds.stream_table(spark, data, "served_scores").drop(*MONITORED_FEATURES)
+    scores = feeds.stream_in_bulk(spark, data, "served_scores").drop(*MONITORED_FEATURES)
     delay = F.unix_seconds("logged_at") - CLOCK_ORIGIN - F.col("transaction_dt")
     days = (
         scores.dropDuplicates(["transaction_id"])

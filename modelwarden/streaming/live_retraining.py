@@ -1,5 +1,6 @@
 """Score live traffic and replace the model, while the job runs, when a challenger clearly wins."""
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelwarden.functions.signals import is_labelled
 from modelwarden.functions.values import numbers
 from modelwarden.kernels.models import Model
-from modelwarden.operators.enrichment import with_identity
+from modelwarden.operators.enrichment import identities_of, with_identity
 from modelwarden.operators.metrics import group_quality
 from modelwarden.operators.ordering import sort_rows
+from modelwarden.operators.policy_steps import Policy
 from modelwarden.operators.preparation import Preparation, feature_columns
 from modelwarden.operators.reports import single_stream
 from modelwarden.operators.scoring import saved_preparation, score_of, with_score
 from modelwarden.operators.splitting import split_by_time
-from modelwarden.operators.succession import Succession
+from modelwarden.operators.succession import follow_policy, starting_cursors
 from modelwarden.plans.lifecycle import BATCH_LOG
 from modelwarden.session import concurrently
 from modelwarden.settings import DEFAULTS, Settings
@@ -33,14 +35,14 @@ class LiveRetraining:
     """A deployment in one folder, which holds everything needed to go on after a stop.
 
     Each micro-batch starts from the cursor that the one before it wrote and writes only folders named
-    after itself or after a model version, so repeating one after a failure gives the same tables.
+    after itself, its first row or a model version, so repeating one after a failure gives the same tables.
     """
 
     spark: SparkSession
     folder: str
     identities: DataFrame
     preparation: Preparation
-    policy: Succession
+    policy: Policy
 
     @classmethod
     def open(cls, folder: str, source: ModelStore, history: DataFrame, identities: DataFrame, settings: Settings):
@@ -59,11 +61,11 @@ class LiveRetraining:
                 lambda: store.save(model, model.version),
             )
             stream = single_stream(spark, 0, quality["pr_auc"] if quality else 0.0)
-            write_table(Succession(model, [], settings).start(stream), start)
+            write_table(starting_cursors(stream, model.version, settings.batch_size), start)
             files.mark_complete(spark, start)
 
         model, preparation = store.load(default="first"), Preparation.load(spark, store.preparation_folder())
-        policy = Succession(model, sorted({*preparation.features, *model.features}), settings)
+        policy = Policy(model, sorted({*preparation.features, *model.features}), settings)
         return cls(spark, folder, identities, preparation, policy)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
@@ -72,14 +74,15 @@ class LiveRetraining:
     def _process(self, transactions: DataFrame, micro_batch: int) -> None:
         store = ModelStore.under(self.spark, self.folder)
         cursor = self.spark.read.parquet(f"{self.folder}/cursors/micro_batch={micro_batch - 1}")
-        version, seen = cursor.select("model_version", "stream_rows").first()
+        version, seen, decided = cursor.select("model_version", "stream_rows", "next_batch").first()
         with scratch_scope(self.spark):
             seen += self._score(transactions, store.load(version), seen, micro_batch)
             # A batch is decided once the rows that its challengers would be compared on are there too.
             settings = self.policy.settings
             decidable = max(seen - settings.eval_rows, 0) // settings.batch_size
             cursor = cursor.withColumns({"stream_rows": F.expr(f"{seen}L"), "batch_limit": F.expr(f"{decidable}L")})
-            history = self.policy.run(self.spark.read.parquet(f"{self.folder}/traffic").drop("micro_batch"), cursor)
+            traffic = self._traffic_from(decided * settings.batch_size - settings.retrain_rows)
+            history = follow_policy(self.policy, traffic, cursor)
             concurrently(
                 self.spark,
                 lambda: store.save_all(history.promoted_models.drop("stream_id", "batch_idx")),
@@ -89,7 +92,8 @@ class LiveRetraining:
 
     def _score(self, transactions: DataFrame, model: Model, seen: int, micro_batch: int) -> int:
         """Append to `scores`, and the labelled rows in time order to `traffic`. Returns how many those are."""
-        joined = with_identity(transactions, self.identities).withColumn("_clock", F.col("transaction_dt"))
+        transactions = stage(transactions.withColumn("_clock", F.col("transaction_dt")))
+        joined = with_identity(transactions, stage(identities_of(transactions, self.identities)))
         scored = stage(
             self.preparation.apply(joined, self.policy.features).select(
                 "transaction_id",
@@ -106,9 +110,15 @@ class LiveRetraining:
             lambda: write_table(scored.drop("features"), f"{self.folder}/scores/micro_batch={micro_batch}"),
         )
         traffic = labelled.rows.selectExpr("0L as stream_id", f"row_no + {seen} as row_no", "is_fraud", "features")
-        write_table(traffic, f"{self.folder}/traffic/micro_batch={micro_batch}")
+        write_table(traffic, f"{self.folder}/traffic/{seen:018d}")
         return labelled.total
 
+    def _traffic_from(self, row_no: int) -> DataFrame:
+        """The traffic's folders are named after their first rows, so older ones need not be opened."""
+        names = files.list_folder(self.spark, f"{self.folder}/traffic")
+        needed = names[max(bisect_right(names, row_no, key=int) - 1, 0) :]
+        return self.spark.read.parquet(*(f"{self.folder}/traffic/{name}" for name in needed))
+
 
 def live_retrain_and_promote(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import predicted
 from modelwarden.operators import exports
-from modelwarden.operators.enrichment import collapse_copies, with_identity
+from modelwarden.operators.enrichment import collapse_copies, identities_of
 from modelwarden.operators.preparation import Preparation
 from modelwarden.operators.scoring import preparations_for, with_score
 from modelwarden.plans.inputs import joined_rows
@@ -39,7 +39,7 @@ def live_transaction_ingest(spark: SparkSession, data: Inputs, output_dir: str |
             write_table(exports.rejected_lines(parsed), f"{folder}/quarantine/micro_batch={micro_batch}")
             table.upsert(exports.latest_records(exports.valid_records(parsed)), micro_batch)
 
-    lines = feeds.stream_table(spark, data, "transaction_lines")
+    lines = feeds.stream_in_bulk(spark, data, "transaction_lines")
     feeds.run_available(feeds.checkpointed(lines, folder).foreachBatch(load))
     shown = ["transaction_id", "stream_id", "is_fraud", "transaction_dt", "transaction_amt", "card_token"]
     return table.read().select(*shown, *origin)
@@ -62,21 +62,26 @@ def live_enrich_and_score(
     fixed = f"{folder}/preparations/{model.version}"
     if not files.is_complete(spark, fixed):
         preparations_for([model], store, joined_rows(spark, data))[0].save(fixed)
+    preparation, identities = Preparation.load(spark, fixed), read_table(spark, data, "device_identities")
 
     def inputs(rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name in model.features]
 
-    arriving = feeds.stream_table(spark, data, "card_transactions")
-    identities = read_table(spark, data, "device_identities")
+    def score(new: DataFrame, micro_batch: int) -> None:
+        with scratch_scope(spark):
+            new = stage(new)
+            details = collapse_copies(identities_of(new, identities), inputs(identities))
+            scores = with_score(new.join(details, "transaction_id", "left"), model, preparation).select(
+                "transaction_id",
+                "stream_id",
+                F.col("copies").isNotNull().alias("has_identity"),
+                F.lit(model.version).cast("bigint").alias("model_version"),
+                "score",
+                predicted(settings.classification_threshold).alias("predicted"),
+            )
+            write_table(scores, f"{folder}/scores/micro_batch={micro_batch}")
+
+    arriving = feeds.stream_in_bulk(spark, data, "card_transactions")
     once = arriving.select("transaction_id", "stream_id", *inputs(arriving)).dropDuplicates(["transaction_id"])
-    enriched = with_identity(once, stage(collapse_copies(identities, inputs(identities))))
-    scores = with_score(enriched, model, Preparation.load(spark, fixed)).select(
-        "transaction_id",
-        "stream_id",
-        F.col("copies").isNotNull().alias("has_identity"),
-        F.lit(model.version).cast("bigint").alias("model_version"),
-        "score",
-        predicted(settings.classification_threshold).alias("predicted"),
-    )
-    feeds.run_available(feeds.appending_to(scores, folder, "scores"))
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    feeds.run_available(feeds.checkpointed(once, folder).foreachBatch(score))
+    return spark.read.parquet(f"{folder}/scores").drop("micro_batch")

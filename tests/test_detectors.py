@@ -43,7 +43,7 @@ def test_page_hinkley_however_the_series_is_split(levels, seed, threshold):
     values = series(levels, seed)
     alarms = fed_in_pieces(PageHinkley(0.01, threshold), values, seed)
     expected = by_hand.page_hinkley(values.tolist(), 0.01, threshold)
-    assert [(at, rising, seen) for at, seen, _, rising in alarms] == [(at, way == "up", n) for at, way, _, n in expected]
+    assert [(at, rising, n) for at, n, _, rising in alarms] == [(at, way == "up", n) for at, way, _, n in expected]
     assert [alarm.statistic for alarm in alarms] == pytest.approx([alarm[2] for alarm in expected])
 
 

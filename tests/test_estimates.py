@@ -47,7 +47,9 @@ def test_quartiles_are_within_a_hundredth_in_rank(spark, varied):
     )
     statement = f"""
         select {within} and (count(*), min(amount), max(amount)) = any_value((amount_count, amount_min, amount_max)) ok
-        from (select *, floor(transaction_dt / 604800) week_no, {number("transaction_amt")} amount from card_transactions)
+        from (
+            select *, floor(transaction_dt / 604800) as week_no, {number("transaction_amt")} as amount
+            from card_transactions)
         left join result using (stream_id, week_no) where amount is not null group by stream_id, week_no"""
     assert all(row["ok"] for row in checked(varied, profiles.approx_amount_quantiles(spark, varied), statement))
 
@@ -77,5 +79,6 @@ def test_the_history_baseline_is_close_to_the_exact_one(spark, awkward):
 
 def test_estimates_of_empty_tables(spark, empty):
     assert sorted(profiles.approx_numeric_medians(spark, empty).collect()) == [(name, 0, None) for name in NUMBERS]
-    for job in (profiles.approx_amount_quantiles, profiles.approx_category_cardinality, scoring.approx_history_baseline):
-        assert job(spark, empty).count() == 0
+    assert profiles.approx_amount_quantiles(spark, empty).count() == 0
+    assert profiles.approx_category_cardinality(spark, empty).count() == 0
+    assert scoring.approx_history_baseline(spark, empty).count() == 0

@@ -10,7 +10,7 @@ import pytest
 from modelwarden.kernels.learners import fit
 from modelwarden.kernels.models import Model, sigmoid
 from modelwarden.kernels.quality import quality
-from modelwarden.operators import succession
+from modelwarden.operators import policy_steps, succession
 from modelwarden.plans import lifecycle
 from modelwarden.settings import Settings
 from modelwarden.sources.model_store import ModelStore
@@ -66,8 +66,11 @@ def stormy(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("stormy"), card_transactions=rows, stored_models=samples.MODELS)
 
 
-def test_stepping_ahead_for_all_streams_equals_one_batch_at_a_time(spark, monkeypatch):
-    monkeypatch.setattr(succession, "STRETCH_ROWS", 1_000)
+@pytest.mark.parametrize("leg_batches", [100, 4])
+def test_stepping_ahead_for_all_streams_and_legs_equals_one_batch_at_a_time(spark, monkeypatch, leg_batches):
+    monkeypatch.setattr(policy_steps, "STRETCH_ROWS", 1_000)
+    monkeypatch.setattr(succession, "LEG_BATCHES", leg_batches)
+    monkeypatch.setattr(succession, "FEWEST_LEGS", 2)
     streams = {1: drifting_stream("aabbbccc", 1), 2: drifting_stream("aaac", 2), 3: drifting_stream("a", 3)}
     streams |= {4: (streams[2][0], np.zeros(2_120, dtype=int)), 5: tuple(part[:40] for part in streams[3])}
     first = replace(fit("logistic_regression", *drifting_stream("aa", 0), NAMES, SMALL), version=1)
@@ -78,8 +81,8 @@ def test_stepping_ahead_for_all_streams_equals_one_batch_at_a_time(spark, monkey
     ]
     traffic = stage(spark.createDataFrame(pd.concat(frames)))
     sizes = traffic.groupBy("stream_id").count().selectExpr("*", "count as stream_rows", "0.8D as baseline_pr_auc")
-    policy = succession.Succession(first, NAMES, SMALL)
-    history = policy.run(traffic, policy.start(sizes))
+    cursors = succession.starting_cursors(sizes, first.version, SMALL.batch_size)
+    history = succession.follow_policy(policy_steps.Policy(first, NAMES, SMALL), traffic, cursors)
 
     expected = [
         batch | {"stream_id": key} for key, rows in streams.items() for batch in one_batch_at_a_time(*rows, first, 0.8)
@@ -88,6 +91,8 @@ def test_stepping_ahead_for_all_streams_equals_one_batch_at_a_time(spark, monkey
     assert_same_rows(history.batches.select(*columns), pick(expected, columns))
     promotions = [batch for batch in expected if batch["promotion"] not in (None, "retained")]
     assert history.promoted_models.count() == len(promotions) >= 3
+    versions = {key: 1 + sum(batch["stream_id"] == key for batch in promotions) for key in streams}
+    assert sorted(history.cursors.select("stream_id", "model_version").collect()) == sorted(versions.items())
 
 
 def test_the_full_run_reports_its_triggers_and_promotions(spark, stormy, tmp_path):

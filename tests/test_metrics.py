@@ -44,7 +44,7 @@ def test_f1_from_confusion_counts(spark):
     assert with_confusion(counts).select("tn", "fn", "f1").first() == (170_272, 4_168, 0.4424098564485136)
 
 
-@pytest.mark.parametrize("crowding", [lambda even: even**40, lambda even: 0.5 + even * 1e-9, lambda even: even.round(1)])
+@pytest.mark.parametrize("crowding", [lambda x: x**40, lambda x: 0.5 + x * 1e-9, lambda x: x.round(1)])
 def test_banded_estimates_hold_however_the_scores_crowd(spark, crowding):
     random = np.random.default_rng(3)
     even = random.random(60_000)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from modelwarden.operators.ordering import number_within, running_totals, sort_rows
 from modelwarden.operators.quantiles import column_medians
 from modelwarden.operators.shift import streak_rule
+from modelwarden.operators.skew import hot_keys, salted_join
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.operators.state_scan import scan_states
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.workspace import small_table
+from tests.support import assert_same_rows
 
 
 def largest_share(rows) -> float:
@@ -23,7 +25,8 @@ def largest_share(rows) -> float:
 @pytest.fixture
 def skewed(spark):
     """Two thirds of the rows are in group 0, and half of those are copies of one row."""
-    return spark.range(12_000, numPartitions=8).selectExpr("if(id % 3 = 0, id % 40, 0) key", "if(id % 3 = 1, 5, id) time")
+    rows = spark.range(12_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, id % 40, 0) as key", "if(id % 3 = 1, 5, id) as time")
 
 
 def test_a_hot_group_and_a_flood_of_copies_are_numbered_across_tasks(skewed, as_if_huge):
@@ -44,6 +47,15 @@ def test_running_totals_of_a_hot_group_are_taken_across_tasks(skewed, as_if_huge
     assert largest_share(totals) < 0.25
 
 
+@pytest.mark.parametrize("partitions", [8, 2])
+def test_a_salted_join_equals_the_plain_one(spark, skewed, as_if_huge, partitions):
+    left, right = spark.sql("values (0L), (0L), (7L), (99L) as rows(key)"), skewed.coalesce(partitions)
+    assert hot_keys(right, "key") == [0]
+    salted = salted_join(left, right, "key", [0], "left")
+    assert_same_rows(salted, left.join(right, "key", "left"))
+    assert largest_share(salted) < 0.6
+
+
 @pytest.mark.parametrize(("start", "stop"), [(0, 3), (37, 411), (990, 2_000), (1_000, 1_005), (7, 7)])
 def test_a_slice_of_sorted_rows_is_numbered_from_its_start(spark, as_if_huge, start, stop):
     ordered = sort_rows(spark.range(1_000).selectExpr("id * 7 % 1000 as value"), ["value"])

@@ -86,10 +86,8 @@ def test_waiting_rows_are_kept_and_late_ones_counted(run_with_a_stop, arrivals,
 
 
 def test_rows_that_still_wait_at_the_end_raise_their_alarms(spark, tmp_path):
-    rows = [
-        {"transaction_id": n, "stream_id": 1, "transaction_dt": -n, "logged_at": STOP, "score": 0.0, "is_fraud": n // 40}
-        for n in range(80)
-    ]
+    alike = {"stream_id": 1, "logged_at": STOP, "score": 0.0}
+    rows = [alike | {"transaction_id": n, "transaction_dt": -n, "is_fraud": n // 40} for n in range(80)]
     result = live_monitoring.live_loss_alarms(spark, write_inputs(tmp_path / "in", served_scores=rows), tmp_path)
     assert result.collect() == [(1, 42, 37, "down")] and len(records(tmp_path / "pending_alarms")) == 1
 
