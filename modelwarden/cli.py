@@ -54,6 +54,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_job(commands, name: str, job: Callable) -> None:
     text, parameters = inspect.getdoc(job), inspect.signature(job).parameters
     command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
@@ -66,11 +70,10 @@ def _add_job(commands, name: str, job: Callable) -> None:
 
     for parameter in (parameters[name] for name in parameters if name not in _COMMON):
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        reading = {"action": "store_true"} if kind is bool else {"type": kind, "default": parameter.default}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", help="default: %(default)s", **reading)
+        command.add_argument(_option(parameter.name), type=kind, default=parameter.default, help="(%(default)s)")
     for setting in fields(Settings) if "settings" in parameters else ():
-        option, meaning = f"--{setting.name.replace('_', '-')}", setting.metadata["meaning"]
-        command.add_argument(option, type=setting.type, default=setting.default, help=f"{meaning} (%(default)s)")
+        meaning = f"{setting.metadata['meaning']} (%(default)s)"
+        command.add_argument(_option(setting.name), type=setting.type, default=setting.default, help=meaning)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import loss_signal
-from modelwarden.functions.values import double_sql, number, text_sql
+from modelwarden.functions.values import double_sql, name_at
 from modelwarden.kernels.detectors import Adwin, PageHinkley
-from modelwarden.operators.ordering import add_up_ranges, earlier_ranges, range_so_far, split_into_ranges
+from modelwarden.operators.ordering import add_up_ranges, earlier_ranges, join_ranges, range_so_far, split_into_ranges
+from modelwarden.operators.quantiles import stack_numbers
 from modelwarden.sources.schemas import TIME_ORDER
 from modelwarden.sources.workspace import stage
 
@@ -17,36 +18,32 @@ _STREAM = ["stream_id"]
 
 def scan_cuts(usable: DataFrame, features: Sequence[str], test: Adwin) -> DataFrame:
     """Apply ADWIN's bound to every split of each stream's whole series of each feature."""
-    ranged = split_into_ranges(usable.select(*_STREAM, *TIME_ORDER, *map(number, features)), _STREAM, TIME_ORDER)
-    # All features share one pass over the rows; they become rows of their own only once they are aggregated.
-    amounts, variances, margins, findings = {}, [], [], []
-    for at, name in enumerate(features):
-        amounts |= {f"n{at}": F.expr(f"int(`{name}` is not null)"), f"sum{at}": F.col(name)}
-        # A constant series gets no variance, so that rounding in its sums can't pass for a cut.
-        variances.append(F.expr(f"if(min(`{name}`) < max(`{name}`), var_pop(`{name}`), null) as variance{at}"))
-        margins.append(f"if(`{name}` is null, null, {_margin_sql(at, test)}) as margin{at}")
-        # Margins that agree to 12 decimals are ties, which go to the earliest split.
-        cut = f"struct(-rint(margin{at} * 1e12), n{at}_so_far as split, margin{at} as margin)"
-        counts = f"max(n{at}_total) as value_count, count_if(margin{at} > 0) as cut_count"
-        findings.append(f"struct({text_sql(name)} as feature, {counts}, min(if(margin{at} > 0, {cut}, null)) as best)")
-    return (
-        add_up_ranges(ranged, _STREAM, TIME_ORDER, amounts, ranged.groupBy(*_STREAM).agg(*variances))
-        .selectExpr("*", *margins)
-        .groupBy(*_STREAM)
-        .agg(F.expr(f"array({', '.join(findings)}) as findings"))
-        .selectExpr(*_STREAM, "inline(findings)")
-        .where(F.col("value_count") >= 2 * test.min_side)
-        .selectExpr("* except (best)", "best.split as best_split", "best.margin as best_margin")
+    ranged = split_into_ranges(usable.select(*_STREAM, *TIME_ORDER, *features), _STREAM, TIME_ORDER)
+    values = stack_numbers(ranged, features, [*_STREAM, "range_no", *TIME_ORDER]).where("value is not null")
+    series = [*_STREAM, "feature_no"]
+    # A constant series gets no variance, so that rounding in its sums can't pass for a cut.
+    variances = values.groupBy(*series).agg(F.expr("if(min(value) < max(value), var_pop(value), null) as variance"))
+    margins = (
+        add_up_ranges(values, series, TIME_ORDER, {"count": F.lit(1), "sum": F.col("value")}, variances)
+        .selectExpr("*", "count_so_far as early", "count_total - count_so_far as late")
+        .where(F.least("early", "late") >= test.min_side)
+        .selectExpr(
+            "*",
+            "abs(sum_so_far / early - (sum_total - sum_so_far) / late) as gap",
+            f"(1 / early + 1 / late) * ln(2 * count_total / {double_sql(test.delta)}) as slack",
+        )
+        .selectExpr("*", "gap - (sqrt(2 * variance * slack) + 2 * slack / 3) as margin")
     )
-
-
-def _margin_sql(at: int, test: Adwin) -> str:
-    """By how much the means before and after a row differ beyond the bound; null if a side is too short."""
-    early, late = f"n{at}_so_far", f"(n{at}_total - n{at}_so_far)"
-    gap = f"abs(sum{at}_so_far / {early} - (sum{at}_total - sum{at}_so_far) / {late})"
-    slack = f"((1 / {early} + 1 / {late}) * ln(2 * n{at}_total / {double_sql(test.delta)}))"
-    margin = f"{gap} - (sqrt(2 * variance{at} * {slack}) + 2 * {slack} / 3)"
-    return f"if(least({early}, {late}) >= {test.min_side}, {margin}, null)"
+    # The slight discount gives margins that differ by rounding alone to the earlier split.
+    clearness = "if(margin > 0, margin * (1 - 1e-10 * early / count_total), null)"
+    findings = margins.groupBy(*series).agg(
+        name_at(features, "feature_no").alias("feature"),
+        F.max("count_total").alias("value_count"),
+        F.expr("count_if(margin > 0) as cut_count"),
+        F.expr(f"max_by(early, {clearness}) as best_split"),
+        F.expr("max(if(margin > 0, margin, null)) as best_margin"),
+    )
+    return findings.drop("feature_no")
 
 
 def first_rise(usable: DataFrame, test: PageHinkley) -> DataFrame:
@@ -67,7 +64,7 @@ def first_rise(usable: DataFrame, test: PageHinkley) -> DataFrame:
     )
     fires = f"rows_so_far >= {test.min_values} and rise > {double_sql(test.threshold)}"
     return (
-        levels.join(lifts, [*_STREAM, "range_no"])
+        join_ranges(levels, lifts, _STREAM)
         .selectExpr("*", "lift + level - least(lift + lowest, earlier_low) as rise")
         .selectExpr("*", f"if({fires}, rows_so_far - 1, null) as alarm")
         .groupBy(*_STREAM)

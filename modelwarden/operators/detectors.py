@@ -23,7 +23,7 @@ from modelwarden.functions.values import floor_div, name_at, name_list
 from modelwarden.kernels.detectors import Adwin, Detector, PageHinkley
 from modelwarden.operators.batches import BATCH_KEYS, in_full_batch
 from modelwarden.operators.ordering import Numbered
-from modelwarden.session import spread_groups
+from modelwarden.operators.skew import spread_groups
 from modelwarden.settings import Settings
 from modelwarden.sources.workspace import scratch_folder, stage, write_table
 

@@ -6,24 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import is_probability, is_usable
-from modelwarden.operators.skew import hot_keys, salted_join
-from modelwarden.session import estimated_bytes
+from modelwarden.operators.skew import balanced_join
 from modelwarden.sources.schemas import CANDIDATES
 
-# Spark broadcasts a table of up to this size by itself, and then no key can overload a task.
-UNSHUFFLED_BYTES = 10 * 2**20
-
 
 def with_identity(transactions: DataFrame, identities: DataFrame) -> DataFrame:
-    """Left-join identities, one row per matching pair. Names that both sides use get `_x` and `_y`.
-
-    Adaptive execution splits a flood of copies on the left side of the join, but not one on the right.
-    """
+    """Left-join identities, one row per matching pair. Names that both sides use get `_x` and `_y`."""
     clashes = set(transactions.columns) & set(identities.columns) - {"transaction_id"}
     transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in clashes})
     identities = identities.withColumnsRenamed({name: f"{name}_y" for name in clashes})
-    hot = hot_keys(identities, "transaction_id") if estimated_bytes(identities) > UNSHUFFLED_BYTES else []
-    return salted_join(transactions, identities, "transaction_id", hot, "left")
+    return balanced_join(transactions, identities, "transaction_id", "left")
 
 
 def identities_of(transactions: DataFrame, identities: DataFrame) -> DataFrame:
@@ -34,14 +26,11 @@ def identities_of(transactions: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def with_shadow_scores(served: DataFrame, shadow: DataFrame) -> DataFrame:
-    """The usable served rows that every challenger scored too, with those scores.
-
-    Copies among the shadow scores collapse on all columns rather than on the key. That leaves a plain
-    shuffle on both sides of the join, which is what adaptive execution needs to split a hot key.
-    """
+    """The usable served rows that every challenger scored too, with those scores. Their copies don't multiply."""
     for name in CANDIDATES:
         shadow = shadow.where(is_probability(name))
-    return served.where(is_usable()).join(shadow.distinct(), "transaction_id")
+    once = collapse_copies(shadow, CANDIDATES).drop("copies")
+    return balanced_join(served.where(is_usable()), once, "transaction_id")
 
 
 def collapse_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,24 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwarden.functions.csv_fields import is_null_sql, record_pattern, split_fields, typed_sql
 from modelwarden.functions.values import texts
-from modelwarden.session import estimated_bytes
+from modelwarden.operators.ordering import number_within
+from modelwarden.operators.skew import spread_if_few
 from modelwarden.sources.schemas import NEVER_NULL
 from modelwarden.sources.workspace import stage
 
 LOCATION = ["file_name", "line_no"]
-# A scan is not sure to give every core work unless there are this many bytes for each.
-SPLIT_BYTES = 16 * 2**20
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Parsing costs far more than moving a line, so an input too small to occupy all cores is dealt out."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, *LOCATION) if estimated_bytes(lines) < cores * SPLIT_BYTES else lines
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of export files as `file_name`, `line_no` and `line_text`. A large file is read by many tasks."""
+    lines = spark.read.text(location).select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = number_within(stage(lines), "file_name", ["block", "place_in_block"]).rows
+    return numbered.selectExpr("file_name", "row_no + 1 as line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -30,7 +35,7 @@ def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     the parsing, so stage the result first.
     """
     line = F.col("line_text")
-    split = _spread(lines.where("line_no > 1")).withColumns(
+    split = spread_if_few(lines.where("line_no > 1"), *LOCATION).withColumns(
         {"_fields": split_fields(line), "_well_written": line.rlike(record_pattern(layout.values()))}
     )
     # Numbers are converted only in lines where all of them are well written. They may still be too large.
@@ -99,7 +104,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     named = stage(headers(lines))
     first_lines = named.selectExpr("file_name", "header_text as line_text")
     fields = (
-        _spread(lines.join(first_lines, ["file_name", "line_text"], "left_anti"))
+        spread_if_few(lines.join(first_lines, ["file_name", "line_text"], "left_anti"), *LOCATION)
         .select("file_name", split_fields(F.col("line_text")).alias("fields"))
         .selectExpr("file_name", "size(fields) as width", "fields")
         .selectExpr("file_name", "width", "posexplode_outer(fields) as (position, field)")

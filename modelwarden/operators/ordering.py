@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelwarden.operators.skew import is_small, largest_groups
+from modelwarden.operators.skew import is_small, largest_groups, task_count
 from modelwarden.sources.workspace import small_table, stage
 
 # Running totals of long groups are taken over ranges of this many rows, enough of them to hash evenly.
@@ -61,7 +61,8 @@ class Numbered:
 def _place_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Stage the rows sorted, with `_place`: their partition and their position in it."""
     # The input partition serves as the last sort key, which lets a flood of copies span ranges too.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(task_count(rows), *order, "_origin").drop("_origin")
     return stage(ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
 
 
@@ -149,7 +150,12 @@ def add_up_ranges(
         f"{name}_so_far": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(value).over(so_far))
         for name, value in amounts.items()
     }
-    return ranged.join(carried, [*keys, "range_no"]).withColumns(totals).drop(*(f"{name}_before" for name in amounts))
+    return join_ranges(ranged, carried, keys).withColumns(totals).drop(*(f"{name}_before" for name in amounts))
+
+
+def join_ranges(ranged: DataFrame, per_range: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without the hint, Spark may broadcast the rows instead, and then a whole group lands in one task."""
+    return ranged.join(per_range.hint("shuffle_hash"), [*keys, "range_no"])
 
 
 def running_totals(

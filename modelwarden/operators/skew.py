@@ -1,37 +1,101 @@
-"""Find the keys that hold too many rows for one task, and join on them without piling those rows up."""
+"""Spread work evenly over tasks where Spark would not.
+
+Adaptive execution balances tasks by their compressed bytes. Copies of one row compress to almost nothing,
+and parsing or fitting costs far more than its bytes suggest, so both need to be spread by other means.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.session import shuffle_partitions
+from modelwarden.session import concurrently
 
 # A group of at most this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 50_000
+# Hot keys are looked for in a sample in which a group of that size has this many rows.
+SAMPLED_GROUP_ROWS = 500
+# Input files are worth a task of their own from this size on.
+TASK_BYTES = 16 * 2**20
+# With several tasks per core, costly groups seldom hash to the same one.
+TASKS_PER_CORE = 3
 
 
-def is_small(rows: int) -> bool:
+def is_small(rows: float) -> bool:
     return rows <= SMALL_GROUP_ROWS
 
 
+def task_count(rows: DataFrame) -> int:
+    """A number of partitions that suits the size of the input, between the cores and the configured number."""
+    return min(max(_cores(rows), _input_bytes(rows) // TASK_BYTES), _shuffle_partitions(rows))
+
+
+def spread_if_few(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out an input that is too small for its scan to occupy all cores."""
+    return rows.repartition(_cores(rows), *keys) if _input_bytes(rows) < _cores(rows) * TASK_BYTES else rows
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for costly work per group, in a way that Spark will not coalesce."""
+    return rows.repartition(max(TASKS_PER_CORE * _cores(rows), task_count(rows)), *keys)
+
+
 def largest_groups(rows: DataFrame, key: str) -> dict:
     """The sizes of the largest groups: so many that any other has at most a quarter of an average task's rows."""
-    return dict(rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * shuffle_partitions(rows)).collect())
+    return dict(rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * _shuffle_partitions(rows)).collect())
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    return [value for value, size in largest_groups(rows, key).items() if not is_small(size)]
+    """The keys worth salting. They decide only where rows go, so a sample is enough to find them."""
+    share = min(SAMPLED_GROUP_ROWS / SMALL_GROUP_ROWS, 1.0)
+    sampled = largest_groups(rows.select(key).sample(share, seed=0), key)
+    return [value for value, size in sampled.items() if not is_small(size / share)]
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that salts the keys that are hot on either side, unless Spark broadcasts the right."""
+    if _input_bytes(right) <= right.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return left.join(right, key, how)
+    hot_left, hot_right = concurrently(left.sparkSession, lambda: hot_keys(left, key), lambda: hot_keys(right, key))
+    return salted_join(left, right, key, how, hot_left, hot_right)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, hot: Collection, how: str = "inner") -> DataFrame:
-    """An inner or left join for keys that are `hot` on the right side, where they must all occur.
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Collection, hot_right: Collection = ()
+) -> DataFrame:
+    """Scatter each side's rows of its hot keys over the tasks, and repeat their partners for each of these.
 
-    The right rows of such a key scatter over all tasks, and its left rows are repeated for each task.
+    The join is an inner or a left one. Every key in `hot_right` has to occur on the right.
     """
-    if not hot:
-        return left.join(right, key, how)
-    salts = F.when(F.col(key).isin(*hot), shuffle_partitions(right)).otherwise(1)
-    scattered = right.withColumns({"_salt": F.spark_partition_id() % salts, "_matched": F.lit(True)})
-    joined = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).join(scattered, [key, "_salt"], how)
-    return joined.where(F.col("_matched") | (salts == 1)).drop("_salt", "_matched")
+    salts = []
+    if hot_left:
+        left, right = _salt(left, right, key, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if not hot_right:
+        return left.join(right, [key, *salts], how).drop(*salts)
+    right, left = _salt(right.withColumn("_found", F.lit(True)), left, key, hot_right, "_right_salt")
+    joined = left.join(right, [key, *salts, "_right_salt"], how)
+    return joined.where(F.col("_found") | ~F.col(key).isin(*hot_right)).drop(*salts, "_right_salt", "_found")
+
+
+def _salt(scattered: DataFrame, repeated: DataFrame, key: str, hot: Collection, salt: str) -> tuple[DataFrame, ...]:
+    # Unlike a random number, the input partition is the same when a lost task is run again.
+    ways = F.when(F.col(key).isin(*hot), 4 * _shuffle_partitions(scattered)).otherwise(1)
+    return (
+        scattered.withColumn(salt, F.spark_partition_id() % ways),
+        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from. Asking the planner for it costs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))

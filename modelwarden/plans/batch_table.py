@@ -58,10 +58,11 @@ def _unsettled_rows(usable: DataFrame, stored: DataFrame, settings: Settings) ->
     first_new = F.min(F.when(is_new, F.col("transaction_dt"))).alias("first_new_dt")
     streams = usable.groupBy("stream_id").agg(F.count("*").alias("stream_rows"), first_new)
     streams, hot = streams.where("first_new_dt is not null"), hot_keys(usable, "stream_id")
-    kept = salted_join(streams, stored, "stream_id", hot).where("last_dt < first_new_dt").groupBy("stream_id")
+    kept = salted_join(stored, streams, "stream_id", "inner", hot).where("last_dt < first_new_dt").groupBy("stream_id")
     kept = kept.agg(F.count("*").alias("settled"), F.max("last_dt").alias("resume_dt"))
     resume = stage(streams.join(kept, "stream_id", "left").fillna({"settled": 0}))
-    latest = salted_join(resume, usable, "stream_id", hot).where("resume_dt is null or transaction_dt >= resume_dt")
+    latest = salted_join(usable, resume, "stream_id", "inner", hot)
+    latest = latest.where("resume_dt is null or transaction_dt >= resume_dt")
     numbered = order_traffic(latest, ["logged_at", "stream_rows", "settled"]).rows
     in_stream = {"row_no": F.expr("row_no + stream_rows - group_rows"), "group_rows": F.col("stream_rows")}
     return numbered.withColumns(in_stream).where(f"row_no >= settled * {settings.batch_size}")

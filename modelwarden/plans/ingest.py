@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelwarden.functions.values import number
 from modelwarden.operators import exports
-from modelwarden.operators.enrichment import with_identity
+from modelwarden.operators.enrichment import collapse_copies, with_identity
+from modelwarden.plans.inputs import export_lines
 from modelwarden.session import concurrently
 from modelwarden.sources.baselines import CONFUSION, METRICS, current_baselines, parse_documents
 from modelwarden.sources.keyed_table import KeyedTable
@@ -22,7 +23,7 @@ def ingest_transaction_csv(spark: SparkSession, data: Inputs, output_dir: str |
     Writes `transactions`, the `quarantine` of all other lines, and the `unexpected_headers` of files
     whose columns are not the declared ones.
     """
-    lines = read_table(spark, data, "transaction_lines")
+    lines = export_lines(spark, data, "transaction_lines")
     parsed = stage(exports.parse_lines(lines, TRANSACTIONS))
     write_tables(
         spark,
@@ -37,7 +38,7 @@ def ingest_transaction_csv(spark: SparkSession, data: Inputs, output_dir: str |
 
 def ingest_identity_csv(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Keep the last valid identity record of each transaction. Writes `identities` and the `quarantine`."""
-    parsed = stage(exports.parse_lines(read_table(spark, data, "identity_lines"), IDENTITIES))
+    parsed = stage(exports.parse_lines(export_lines(spark, data, "identity_lines"), IDENTITIES))
     written = write_tables(
         spark,
         output_folder(spark, output_dir, "ingest_identity_csv"),
@@ -51,7 +52,7 @@ def infer_export_schema(spark: SparkSession, data: Inputs) -> DataFrame:
     """Work out each export column's type from all its fields, showing where stray text spoils a number."""
 
     def inferred(kind: str) -> DataFrame:
-        columns = exports.infer_columns(read_table(spark, data, f"{kind}_lines"))
+        columns = exports.infer_columns(export_lines(spark, data, f"{kind}_lines"))
         return columns.select(F.lit(kind).alias("export_kind"), "*")
 
     transactions, identities = concurrently(spark, lambda: inferred("transaction"), lambda: inferred("identity"))
@@ -70,30 +71,26 @@ def upsert_transactions(spark: SparkSession, data: Inputs, output_dir: str | Non
     new snapshot, so the earlier one stays readable until the new one is complete.
     """
     folder = output_folder(spark, output_dir, "upsert_transactions")
-    parsed = stage(exports.parse_lines(read_table(spark, data, "transaction_lines"), TRANSACTIONS))
-    updates = exports.latest_records(exports.valid_records(parsed)).select(*TRANSACTIONS)
-    target = read_table(spark, data, "card_transactions")
+    parsed = stage(exports.parse_lines(export_lines(spark, data, "transaction_lines"), TRANSACTIONS))
+    target, updates = read_table(spark, data, "card_transactions"), exports.valid_records(parsed)
 
-    # Few ids are updated or repeated. Once they are known, all other rows pass through without being grouped.
-    ids = target.selectExpr("transaction_id", "is_fraud", "true as stored").unionByName(
-        exports.valid_records(parsed).selectExpr("transaction_id", "false as stored"), allowMissingColumns=True
-    )
-    facts = ["count_if(stored) as copies", "not bool_and(stored) as replaced", "max(is_fraud) as old_label"]
-    touched = stage(ids.groupBy("transaction_id").agg(*map(F.expr, facts)).where("replaced or copies > 1"))
-    repeated = target.join(touched.where("not replaced"), "transaction_id", "left_semi").distinct()
-    kept = target.join(touched, "transaction_id", "left_anti").union(repeated)
-    merged = kept.selectExpr("*", "'kept' as outcome", "false as label_changed").union(
-        updates.join(touched, "transaction_id").selectExpr(
-            *TRANSACTIONS, "if(copies > 0, 'updated', 'inserted')", "copies > 0 and not is_fraud <=> old_label"
-        )
-    )
+    # Spark applies this limit before the shuffle too, so a flood of copies never meets in one task.
+    newest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc_nulls_last, exports.LOCATION))
+    ranked = target.unionByName(updates, allowMissingColumns=True).withColumn("age", F.row_number().over(newest_first))
+    table = merged_transactions(spark, folder)
     concurrently(
         spark,
-        lambda: merged_transactions(spark, folder).replace(merged.select(*TRANSACTIONS)),
+        lambda: table.replace(ranked.where("age = 1").select(*TRANSACTIONS)),
         lambda: write_table(exports.rejected_lines(parsed), f"{folder}/quarantine"),
     )
+
+    old_labels = collapse_copies(target, ["is_fraud"]).withColumnRenamed("is_fraud", "old_label")
+    changes = updates.select("transaction_id").distinct().join(old_labels, "transaction_id", "left")
+    changes = changes.selectExpr("transaction_id", "old_label", "if(copies is null, 'inserted', 'updated') as outcome")
+    merged = table.read().join(changes, "transaction_id", "left").fillna({"outcome": "kept"})
     shown = ["stream_id", "is_fraud", "transaction_dt", number("transaction_amt"), "card_token"]
-    return merged.select("transaction_id", "outcome", *shown, "label_changed")
+    label_changed = F.expr("outcome = 'updated' and not is_fraud <=> old_label as label_changed")
+    return merged.select("transaction_id", "outcome", *shown, label_changed)
 
 
 def enrich_with_identity(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from modelwarden.functions.signals import is_labelled, is_usable
 from modelwarden.operators.batches import order_traffic
 from modelwarden.operators.enrichment import with_identity, with_shadow_scores
+from modelwarden.operators.exports import read_lines
 from modelwarden.operators.ordering import Numbered
 from modelwarden.sources.baselines import current_baselines, parse_documents
 from modelwarden.sources.schemas import CANDIDATES, MONITORED_FEATURES, TIME_ORDER
-from modelwarden.sources.tables import Inputs, read_table, require_columns
+from modelwarden.sources.tables import Inputs, is_csv, locate, read_table, require_columns
 from modelwarden.sources.workspace import stage
 
 
+def export_lines(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
+    """A table of export lines, or the lines of the CSV files that stand in its place."""
+    location = locate(spark, data, table)
+    return read_lines(spark, location) if is_csv(location) else read_table(spark, data, table)
+
+
 def joined_rows(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every transaction with its device details."""
     return with_identity(read_table(spark, data, "card_transactions"), read_table(spark, data, "device_identities"))
@@ -21,7 +28,8 @@ def joined_rows(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def labelled_rows(spark: SparkSession, data: Inputs, features: Sequence[str] | None = None) -> DataFrame:
     """The joined rows whose label is 0 or 1: with all columns, or with key, clock, label and `features`."""
-    rows = joined_rows(spark, data).where(is_labelled())
+    labelled = read_table(spark, data, "card_transactions").where(is_labelled())
+    rows = with_identity(labelled, read_table(spark, data, "device_identities"))
     if features is None:
         return rows
     require_columns(rows.columns, features, "the joined table")

@@ -124,7 +124,7 @@ def retrain_training_sets(
     traffic = served_traffic(spark, data, MONITORED_FEATURES)
     windows = with_windows(_degraded_batches(traffic, settings), F.col("rows_seen"), settings)
     columns = [*BATCH_KEYS, "row_no", "side", "transaction_id", "is_fraud"]
-    sets = window_rows(traffic.rows, windows).select(*columns, *MONITORED_FEATURES)
+    sets = window_rows(traffic.rows, windows.hint("shuffle_hash")).select(*columns, *MONITORED_FEATURES)
     clustered = sets.repartition(*BATCH_KEYS).sortWithinPartitions(*BATCH_KEYS, "row_no")
     folder = output_folder(spark, output_dir, "retrain_training_sets")
     return write_table(clustered, f"{folder}/training_sets").select(*columns)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from modelwarden.operators import batches, challengers, detectors, enrichment, ordering, preparation, skew, state_scan
+from modelwarden.operators import batches, challengers, detectors, ordering, preparation, skew, state_scan
 from modelwarden.session import build_session
 from modelwarden.streaming import feeds
 from tests import samples
@@ -46,8 +46,7 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 700)
-    monkeypatch.setattr(enrichment, "UNSHUFFLED_BYTES", 0)
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 500)
     monkeypatch.setattr(ordering, "RANGE_ROWS", 97)
     monkeypatch.setattr(batches, "SECTION_ROWS", 1_200)
     monkeypatch.setattr(state_scan, "BLOCK_STEPS", 4)

@@ -146,6 +146,18 @@ def test_no_traffic_gives_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0
 
 
+def test_the_clearest_cut_of_a_step_a_plateau_and_a_constant(spark, tmp_path):
+    def row(number: int) -> dict:
+        keys = {"transaction_id": number, "stream_id": 1, "transaction_dt": 0, "score": 0.5, "is_fraud": 0}
+        shapes = {"c1": number // 100 if number < 200 else None, "c2": 7.7 * (100 <= number < 200), "c3": 1e17 / 3}
+        return keys | shapes | {"d1": number if number < 9 else None}
+
+    result = alarms.adwin_cut_scan(spark, write_inputs(tmp_path, served_scores=map(row, range(300))))
+    step, plateau, constant = result.sort("feature").drop("stream_id", "feature").collect()
+    assert step == (200, 109, 100, pytest.approx(0.48788, abs=1e-5))
+    assert (plateau["best_split"], constant) == (100, (300, 0, None, None))
+
+
 def test_coarse_alarms_come_soon_after_a_change_and_not_before(spark, tmp_path):
     def row(number: int) -> dict:
         missed = number % (25 if number < 12_000 else 3) == 0

@@ -95,14 +95,16 @@ def test_stepping_ahead_for_all_streams_and_legs_equals_one_batch_at_a_time(spar
     assert sorted(history.cursors.select("stream_id", "model_version").collect()) == sorted(versions.items())
 
 
-def test_the_full_run_reports_its_triggers_and_promotions(spark, stormy, tmp_path):
-    batches = records(lifecycle.monitor_retrain_job(spark, stormy, tmp_path, SMALL, folds=2))
+@pytest.mark.parametrize("job", [lifecycle.monitor_retrain_job, lifecycle.sampled_monitor_retrain])
+def test_the_full_run_reports_its_triggers_and_promotions(spark, stormy, tmp_path, job):
+    batches = records(job(spark, stormy, tmp_path, replace(SMALL, sample_size=2_000), folds=2))
     promotions, [summary] = assert_is_history(batches), records(tmp_path / "summary")
     [champion] = [row for row in records(tmp_path / "model_comparison") if row["is_champion"]]
     assert (summary["first_model"], summary["train_rows"]) == (champion["model_name"], champion["train_rows"])
     assert summary["promotion_count"] == len(promotions) == len(records(tmp_path / "promoted_models")) > 0
     assert f"promoted:{summary['final_model']}" == promotions[-1]["promotion"]
     assert summary["trigger_count"] == len(records(tmp_path / "trigger_events"))
+    assert summary["in_words"].endswith(f"{summary['trigger_count']} triggers, {len(promotions)} promotions")
     assert summary["stream_rows"] // 250 == len(records(tmp_path / "batch_metrics")) == len(batches)
     assert {batch["baseline_pr_auc"] for batch in batches} == {summary["baseline_pr_auc"]}
 

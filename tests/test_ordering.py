@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelwarden.operators.ordering import number_within, running_totals, sort_rows
 from modelwarden.operators.quantiles import column_medians
 from modelwarden.operators.shift import streak_rule
-from modelwarden.operators.skew import hot_keys, salted_join
+from modelwarden.operators.skew import balanced_join
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.operators.state_scan import scan_states
 from modelwarden.settings import DEFAULTS, Settings
@@ -47,13 +47,19 @@ def test_running_totals_of_a_hot_group_are_taken_across_tasks(skewed, as_if_huge
     assert largest_share(totals) < 0.25
 
 
-@pytest.mark.parametrize("partitions", [8, 2])
-def test_a_salted_join_equals_the_plain_one(spark, skewed, as_if_huge, partitions):
-    left, right = spark.sql("values (0L), (0L), (7L), (99L) as rows(key)"), skewed.coalesce(partitions)
-    assert hot_keys(right, "key") == [0]
-    salted = salted_join(left, right, "key", [0], "left")
-    assert_same_rows(salted, left.join(right, "key", "left"))
-    assert largest_share(salted) < 0.6
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_balanced_join_equals_the_plain_one_whichever_side_is_hot(spark, skewed, as_if_huge, how):
+    few = spark.sql("values (0L, 'a'), (0L, 'b'), (7L, 'c'), (99L, 'd') as rows(key, name)")
+    for left, right in ((few, skewed), (skewed, few)):
+        balanced = balanced_join(left, right, "key", how)
+        assert_same_rows(balanced, left.join(right, "key", how))
+        assert largest_share(balanced) < 0.4
+
+
+def test_a_balanced_join_of_a_key_that_is_hot_on_both_sides(spark, as_if_huge):
+    left, right = (spark.range(size).selectExpr("if(id < 600, 0, id) as key") for size in (603, 601))
+    counts = balanced_join(left, right, "key", "left").groupBy("key").count()
+    assert sorted(counts.collect()) == [(0, 360_000), (600, 1), (601, 1), (602, 1)]
 
 
 @pytest.mark.parametrize(("start", "stop"), [(0, 3), (37, 411), (990, 2_000), (1_000, 1_005), (7, 7)])

@@ -8,7 +8,7 @@ from pyarrow import csv
 
 from modelwarden import Settings, Source, cli
 from modelwarden.operators.exports import parse_lines
-from modelwarden.plans import batch_table, features, ingest, monitoring, profiles, profiles_sql
+from modelwarden.plans import batch_table, features, ingest, ingest_sql, monitoring, profiles, profiles_sql
 from modelwarden.sources import keyed_table, model_store
 from modelwarden.sources.baselines import parse_documents, read_document
 from modelwarden.sources.schemas import IDENTITIES, TRANSACTIONS
@@ -24,6 +24,18 @@ def test_csv_tables_give_the_same_result_as_parquet(spark, awkward, awkward_rows
     assert_same_rows(profiles.numeric_medians(spark, tmp_path), duckdb_over(awkward).sql(profiles_sql.FEATURE_MEDIANS))
 
 
+def test_export_files_give_the_same_result_as_their_lines(spark, awkward, awkward_rows, tmp_path):
+    for line in awkward_rows["transaction_lines"]:
+        with open(tmp_path / line["file_name"], "a", encoding="utf-8") as export:
+            export.write(line["line_text"] + "\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        result = ingest.ingest_transaction_csv(spark, {"transaction_lines": f"{tmp_path}/*.csv"})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(result, duckdb_over(awkward).sql(ingest_sql.TYPED_TRANSACTION_LINES))
+
+
 def test_faulty_inputs_are_named(spark, awkward, tmp_path):
     (tmp_path / "shadow_scores.csv").write_text("transaction_id,random_forest\n1,0.5\n")
     with pytest.raises(MissingInput, match="shadow_scores lacks .* gradient_boosting, logistic_regression"):
