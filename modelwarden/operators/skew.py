@@ -15,8 +15,8 @@ from modelwarden.session import concurrently
 SMALL_GROUP_ROWS = 50_000
 # Hot keys are looked for in a sample in which a group of that size has this many rows.
 SAMPLED_GROUP_ROWS = 500
-# Input files are worth a task of their own from this size on.
-TASK_BYTES = 16 * 2**20
+# This much compressed input is worth a task of its own after a shuffle, and this much is sure to get one in a scan.
+TASK_BYTES, SCAN_TASK_BYTES = 2 * 2**20, 16 * 2**20
 # With several tasks per core, costly groups seldom hash to the same one.
 TASKS_PER_CORE = 3
 
@@ -26,13 +26,14 @@ def is_small(rows: float) -> bool:
 
 
 def task_count(rows: DataFrame) -> int:
-    """A number of partitions that suits the size of the input, between the cores and the configured number."""
-    return min(max(_cores(rows), _input_bytes(rows) // TASK_BYTES), _shuffle_partitions(rows))
+    """A number of partitions that suits the size of the input, from one per core up to the configured number."""
+    most = max(_shuffle_partitions(rows), TASKS_PER_CORE * _cores(rows))
+    return min(max(_cores(rows), _input_bytes(rows) // TASK_BYTES), most)
 
 
 def spread_if_few(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input that is too small for its scan to occupy all cores."""
-    return rows.repartition(_cores(rows), *keys) if _input_bytes(rows) < _cores(rows) * TASK_BYTES else rows
+    return rows.repartition(_cores(rows), *keys) if _input_bytes(rows) < _cores(rows) * SCAN_TASK_BYTES else rows
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:

@@ -66,10 +66,11 @@ def stormy(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("stormy"), card_transactions=rows, stored_models=samples.MODELS)
 
 
-@pytest.mark.parametrize("leg_batches", [100, 4])
-def test_stepping_ahead_for_all_streams_and_legs_equals_one_batch_at_a_time(spark, monkeypatch, leg_batches):
-    monkeypatch.setattr(policy_steps, "STRETCH_ROWS", 1_000)
-    monkeypatch.setattr(succession, "LEG_BATCHES", leg_batches)
+@pytest.mark.parametrize("first_leg_steps", [99, 1])
+def test_stepping_ahead_for_all_streams_and_legs_equals_one_batch_at_a_time(spark, monkeypatch, first_leg_steps):
+    monkeypatch.setattr(policy_steps, "BLOCK_ROWS", 750)
+    monkeypatch.setattr(policy_steps, "SHORTEST_STRETCH", 1_000)
+    monkeypatch.setattr(succession, "FIRST_LEG_STEPS", first_leg_steps)
     monkeypatch.setattr(succession, "FEWEST_LEGS", 2)
     streams = {1: drifting_stream("aabbbccc", 1), 2: drifting_stream("aaac", 2), 3: drifting_stream("a", 3)}
     streams |= {4: (streams[2][0], np.zeros(2_120, dtype=int)), 5: tuple(part[:40] for part in streams[3])}
