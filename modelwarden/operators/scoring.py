@@ -62,7 +62,7 @@ def inputs_of(models: Sequence[Model]) -> list[str]:
 
 def saved_preparation(store: ModelStore, version: int) -> Preparation | None:
     for folder in (store.preparation_folder(version), store.preparation_folder()):
-        if files.is_complete(store.spark, folder):
+        if files.is_folder(store.spark, store.location) and files.is_complete(store.spark, folder):
             return Preparation.load(store.spark, folder)
     return None
 

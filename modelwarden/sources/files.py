@@ -17,6 +17,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = resolve(spark, location)
+    return system.isDirectory(path)
+
+
 def list_folder(spark: SparkSession, location: str) -> list[str]:
     """The visible names in a folder, sorted; none if the folder is absent."""
     system, path = resolve(spark, location)
