@@ -9,7 +9,6 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from modelwarden import session
 from modelwarden.plans import (
     alarms,
     batch_table,
@@ -25,8 +24,9 @@ from modelwarden.plans import (
     splits,
     training,
 )
-from modelwarden.settings import Settings
-from modelwarden.sources.tables import OTHER_TABLES, Inputs, Source
+from modelwarden.session import build_session
+from modelwarden.settings import InvalidSetting, Settings
+from modelwarden.sources.tables import OTHER_TABLES, Inputs, MissingInput, Source
 from modelwarden.sources.workspace import output_folder, scratch_scope, write_table
 from modelwarden.streaming import live_monitoring, live_retraining, live_scoring
 
@@ -89,17 +89,24 @@ def _inputs(options: argparse.Namespace) -> Inputs:
     return ({OTHER_TABLES: options.data} if options.data else {}) | dict(options.table) | own
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger("modelwarden").setLevel(logging.INFO)
-
+def _run(options: argparse.Namespace) -> None:
     job, given = JOBS[options.job], vars(options)
     settings = Settings(**{setting.name: given[setting.name] for setting in fields(Settings) if setting.name in given})
-    spark = session.build_session()
+    spark = build_session()
     folder = output_folder(spark, options.output, options.job)
     values = given | {"spark": spark, "data": _inputs(options), "output_dir": folder, "settings": settings}
     with scratch_scope(spark):
         result = job(**{name: values[name] for name in inspect.signature(job).parameters})
         write_table(result, f"{folder}/result").show(truncate=60)
     print(f"The result and the job's tables are in {folder}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("modelwarden").setLevel(logging.INFO)
+    try:
+        _run(options)
+    except (InvalidSetting, MissingInput) as problem:
+        parser.error(str(problem))

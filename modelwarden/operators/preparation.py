@@ -39,6 +39,10 @@ class ColumnFacts(NamedTuple):
     dictionary_bytes: int = 0
     dropped: bool = False
 
+    @property
+    def missing_share(self) -> float:
+        return self.missing_count / self.row_count if self.row_count else 1.0
+
 
 def feature_columns(rows: DataFrame) -> list[str]:
     return sorted(name for name in rows.columns if name not in (*NOT_FEATURES, "row_no"))
@@ -64,7 +68,7 @@ class Preparation:
     def learn(cls, rows: DataFrame, features: Sequence[str], max_missing: float = 1.0) -> "Preparation":
         """Learn from all `rows`, with one scan of the numeric features and one of the strings.
 
-        The clock is never missing, so it gets no median.
+        The clock is never missing, so there is nothing to learn about it.
         """
         require_columns(rows.columns, features, "the joined table")
         strings = sorted(set(features) & set(category_features(rows)))
@@ -73,11 +77,10 @@ class Preparation:
             lambda: _learn_medians(rows, sorted(set(features) - {*strings, CLOCK})),
             lambda: _learn_codes(rows, strings),
         )
-        columns = {name: ColumnFacts(name, name in strings) for name in sorted(features)}
-        columns |= {facts.feature: facts for facts in numeric_facts + string_facts}
-        for name, facts in columns.items():
-            missing_share = facts.missing_count / facts.row_count if facts.row_count else float(name != CLOCK)
-            columns[name] = facts._replace(dropped=missing_share > max_missing)
+        found = {facts.feature: facts for facts in numeric_facts + string_facts}
+        columns = {name: found.get(name, ColumnFacts(name, name in strings)) for name in sorted(features)}
+        for name in set(columns) - {CLOCK}:
+            columns[name] = columns[name]._replace(dropped=columns[name].missing_share > max_missing)
         kept = [name for name in strings if not columns[name].dropped]
         return cls(columns, dictionary.where(F.col("column_name").isin(kept)))
 
@@ -104,13 +107,13 @@ class Preparation:
         return [name for name, facts in self.columns.items() if facts.dropped]
 
     def apply(self, rows: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-        """Turn the kept features, or the given ones, into doubles without gaps. Other columns stay."""
+        """Turn the kept features, or the given ones, into numbers without gaps. Other columns stay."""
         filled = {}
         for name in self.features if features is None else features:
             facts = self.columns[name]
             if facts.is_category:
                 rows = self._encode(rows, facts)
-            else:
+            elif name != CLOCK:
                 filled[name] = F.expr(f"coalesce({number_sql(name)}, {double_sql(facts.median_value or 0)})")
         return rows.withColumns(filled)
 

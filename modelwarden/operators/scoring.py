@@ -40,19 +40,21 @@ def with_score(rows: DataFrame, model: Model, preparation: Preparation) -> DataF
     return preparation.apply(rows, model.features).withColumn("score", score_of(model))
 
 
-def score_with_each(rows: DataFrame, models: Sequence[Model], preparations: Sequence[Preparation]) -> DataFrame:
+def score_with_each(rows: DataFrame, models: Sequence[Model], store: ModelStore, history: DataFrame) -> DataFrame:
     """One row per raw row and model: `transaction_id`, `is_fraud`, `model_version` and `score`.
 
-    Models that share a preparation are applied in the same pass.
+    The models without a saved preparation share one that is learned from `history`, and one pass over the rows.
     """
+    saved = {model.version: saved_preparation(store, model.version) for model in models}
+    passes = [(saved[model.version], [model]) for model in models if saved[model.version]]
+    if others := [model for model in models if not saved[model.version]]:
+        passes.append((Preparation.learn(history, inputs_of(others)), others))
+
     kept = ["transaction_id", "is_fraud"]
     scored = rows.selectExpr(*kept, "0L as model_version", "0D as score").limit(0)
-    for preparation in {id(preparation): preparation for preparation in preparations}.values():
-        group = [model for model, own in zip(models, preparations) if own is preparation]
-        scores = (
-            F.struct(F.expr(f"{model.version}L as model_version"), score_of(model).alias("score")) for model in group
-        )
-        scored = scored.union(preparation.apply(rows, inputs_of(group)).select(*kept, F.inline(F.array(*scores))))
+    for preparation, group in passes:
+        scores = F.create_map(*(part for model in group for part in (F.lit(model.version), score_of(model))))
+        scored = scored.union(preparation.apply(rows, inputs_of(group)).select(*kept, F.explode(scores)))
     return scored
 
 
@@ -67,11 +69,9 @@ def saved_preparation(store: ModelStore, version: int) -> Preparation | None:
     return None
 
 
-def preparations_for(models: Sequence[Model], store: ModelStore, rows: DataFrame) -> list[Preparation]:
-    """The preparation saved with each model. Those that have none share one that is learned from `rows`."""
-    saved = [saved_preparation(store, model.version) for model in models]
-    learned = Preparation.learn(rows, inputs_of([model for model, own in zip(models, saved) if own is None]))
-    return [own or learned for own in saved]
+def preparation_for(model: Model, store: ModelStore, history: DataFrame) -> Preparation:
+    """The preparation saved with the model, or else one for its inputs that is learned from `history`."""
+    return saved_preparation(store, model.version) or Preparation.learn(history, model.features)
 
 
 def save_with_preparation(store: ModelStore, model: Model, preparation: Preparation, version: int) -> None:

@@ -46,6 +46,10 @@ def largest_groups(rows: DataFrame, key: str) -> dict:
     return dict(rows.groupBy(key).count().orderBy(F.desc("count")).limit(4 * _shuffle_partitions(rows)).collect())
 
 
+def longest_group(rows: DataFrame, *keys: str) -> int:
+    return rows.groupBy(*keys).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys worth salting. They decide only where rows go, so a sample is enough to find them."""
     share = min(SAMPLED_GROUP_ROWS / SMALL_GROUP_ROWS, 1.0)

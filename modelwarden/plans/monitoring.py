@@ -18,7 +18,7 @@ from modelwarden.operators.detectors import detector_monitor
 from modelwarden.operators.metrics import group_quality
 from modelwarden.operators.ordering import Numbered
 from modelwarden.operators.reports import importance_table, run_tables, single_stream, with_promotion
-from modelwarden.operators.scoring import preparations_for, with_score
+from modelwarden.operators.scoring import preparation_for, with_score
 from modelwarden.operators.shift import rolling_monitor
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.plans.inputs import labelled_rows
@@ -47,7 +47,7 @@ class _Holdout:
         features = list(model.top_features(settings.top_features))
         log.info("the most important features of model version %s are %s", model.version, ", ".join(features))
         split = split_by_time(labelled_rows(spark, data, model.features), settings)
-        [preparation] = preparations_for([model], store, split.timeline.rows)
+        preparation = preparation_for(model, store, split.timeline.rows)
         scored = with_score(split.holdout, model, preparation).select("row_no", "score", "is_fraud", *features)
         rows = stage(scored.selectExpr("*", "0L as stream_id", f"{split.holdout_rows}L as group_rows"))
         return cls(model, Numbered(rows, split.holdout_rows), features, settings)

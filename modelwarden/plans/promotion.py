@@ -14,6 +14,7 @@ from modelwarden.operators.challengers import fit_challengers, window_rows, with
 from modelwarden.operators.metrics import group_quality, window_quality
 from modelwarden.operators.ordering import Numbered
 from modelwarden.operators.selection import champions, summarize_folds
+from modelwarden.operators.skew import longest_group
 from modelwarden.operators.state_scan import scan_states
 from modelwarden.plans.inputs import served_traffic, shadowed_scores, shadowed_traffic
 from modelwarden.settings import DEFAULTS, Settings
@@ -47,8 +48,8 @@ def _degraded_batches(traffic: Numbered, settings: Settings) -> DataFrame:
 
 def cross_validation_summary(spark: SparkSession, data: Inputs) -> DataFrame:
     """Turn logged held-out scores into each run's model comparison, with all folds weighing the same."""
-    scores = read_table(spark, data, "fold_scores").where(is_usable())
-    return summarize_folds(group_quality(scores, ["run_id", "model_name", "fold_no"]), ["run_id"])
+    scores, fold = read_table(spark, data, "fold_scores").where(is_usable()), ["run_id", "model_name", "fold_no"]
+    return summarize_folds(group_quality(scores, fold, longest=longest_group(scores, *fold)), ["run_id"])
 
 
 def select_champion(spark: SparkSession, data: Inputs) -> DataFrame:

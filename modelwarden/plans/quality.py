@@ -10,6 +10,7 @@ from modelwarden.operators import batches
 from modelwarden.operators.batches import BATCH_KEYS
 from modelwarden.operators.enrichment import collapse_copies
 from modelwarden.operators.metrics import group_quality, window_quality, with_confusion
+from modelwarden.operators.skew import longest_group
 from modelwarden.operators.sweeps import every_setting, for_each_setting
 from modelwarden.plans.inputs import saved_baselines, served_traffic, usable_scores
 from modelwarden.session import concurrently
@@ -60,7 +61,8 @@ def batch_quality_metrics(
 
 def stream_baseline_metrics(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Each stream's quality over all its traffic. Writes `baselines`, a JSON record per stream, and reads it back."""
-    quality = group_quality(usable_scores(spark, data), ["stream_id"])
+    scores = usable_scores(spark, data)
+    quality = group_quality(scores, ["stream_id"], longest=longest_group(scores, "stream_id"))
     baselines = quality.select("stream_id", "row_count", *METRICS, confusion_matrix())
     location = f"{output_folder(spark, output_dir, 'stream_baseline_metrics')}/baselines"
     baselines.write.json(location, mode="overwrite", ignoreNullFields=False)

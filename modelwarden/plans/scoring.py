@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelwarden.functions.signals import METRIC_CLIP, loss_signal, predicted
 from modelwarden.operators.enrichment import collapse_copies
 from modelwarden.operators.metrics import banded_ranking_quality, group_quality
-from modelwarden.operators.scoring import inputs_of, preparations_for, rank_features, score_with_each, with_score
+from modelwarden.operators.scoring import inputs_of, preparation_for, rank_features, score_with_each, with_score
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.plans.inputs import joined_rows, labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
@@ -18,10 +18,8 @@ from modelwarden.sources.workspace import output_folder, stage, write_table
 def _scored(spark: SparkSession, data: Inputs, rows: DataFrame, model_version: int | None) -> DataFrame:
     store = ModelStore.among(spark, data)
     model = store.load(model_version)
-    [preparation] = preparations_for([model], store, rows)
-    # Preparing turns the clock into a double if the model takes it as an input.
-    exact = {"model_version": F.lit(model.version).cast("bigint"), "transaction_dt": F.col("_clock")}
-    return with_score(rows.withColumn("_clock", F.col("transaction_dt")), model, preparation).withColumns(exact)
+    scored = with_score(rows, model, preparation_for(model, store, rows))
+    return scored.withColumn("model_version", F.lit(model.version).cast("bigint"))
 
 
 def score_with_current_model(
@@ -49,9 +47,8 @@ def score_with_tree_models(spark: SparkSession, data: Inputs) -> DataFrame:
     """Score each distinct transaction with every saved forest and boosted model."""
     store, rows = ModelStore.among(spark, data), joined_rows(spark, data)
     models = store.load_all(F.col("model_name").isin("random_forest", "gradient_boosting"))
-    preparations = preparations_for(models, store, rows)
-    scores = score_with_each(collapse_copies(rows, ["is_fraud", *inputs_of(models)]), models, preparations)
-    return scores.drop("is_fraud")
+    distinct = collapse_copies(rows, ["is_fraud", *inputs_of(models)])
+    return score_with_each(distinct, models, store, rows).drop("is_fraud")
 
 
 def compare_stored_versions(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +59,7 @@ def compare_stored_versions(spark: SparkSession, data: Inputs, settings: Setting
     store = ModelStore.among(spark, data)
     models = store.load_all()
     split = split_by_time(labelled_rows(spark, data, inputs_of(models)), settings)
-    scores = stage(score_with_each(split.holdout, models, preparations_for(models, store, split.timeline.rows)))
+    scores = stage(score_with_each(split.holdout, models, store, split.timeline.rows))
 
     coarse = scores.withColumn("score", F.rint(F.col("score") * 1e9) / 1e9)
     ranking = group_quality(coarse, ["model_version"], longest=split.holdout_rows).drop("log_loss")

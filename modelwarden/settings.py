@@ -6,6 +6,10 @@ from dataclasses import dataclass, field, fields
 TASK_ROWS = 500_000
 
 
+class InvalidSetting(ValueError):
+    """A setting lies outside its range."""
+
+
 def _setting(default, meaning: str, *, low=0, high=float("inf")):
     return field(default=default, metadata={"meaning": meaning, "low": low, "high": high})
 
@@ -48,7 +52,7 @@ class Settings:
         for setting in fields(self):
             value, low, high = getattr(self, setting.name), setting.metadata["low"], setting.metadata["high"]
             if not low <= value <= high:
-                raise ValueError(f"{setting.name} must lie between {low} and {high}, got {value}")
+                raise InvalidSetting(f"{setting.name} must lie between {low} and {high}, got {value}")
 
 
 DEFAULTS = Settings()

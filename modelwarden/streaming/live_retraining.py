@@ -92,12 +92,12 @@ class LiveRetraining:
 
     def _score(self, transactions: DataFrame, model: Model, seen: int, micro_batch: int) -> int:
         """Append to `scores`, and the labelled rows in time order to `traffic`. Returns how many those are."""
-        transactions = stage(transactions.withColumn("_clock", F.col("transaction_dt")))
+        transactions = stage(transactions)
         joined = with_identity(transactions, stage(identities_of(transactions, self.identities)))
         scored = stage(
             self.preparation.apply(joined, self.policy.features).select(
                 "transaction_id",
-                F.col("_clock").alias("transaction_dt"),
+                "transaction_dt",
                 "is_fraud",
                 F.expr(f"{model.version}L as model_version"),
                 score_of(model).alias("score"),

@@ -11,7 +11,7 @@ from modelwarden.functions.signals import predicted
 from modelwarden.operators import exports
 from modelwarden.operators.enrichment import collapse_copies, identities_of
 from modelwarden.operators.preparation import Preparation
-from modelwarden.operators.scoring import preparations_for, with_score
+from modelwarden.operators.scoring import preparation_for, with_score
 from modelwarden.plans.inputs import joined_rows
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources import files
@@ -61,7 +61,7 @@ def live_enrich_and_score(
     model = store.load(model_version)
     fixed = f"{folder}/preparations/{model.version}"
     if not files.is_complete(spark, fixed):
-        preparations_for([model], store, joined_rows(spark, data))[0].save(fixed)
+        preparation_for(model, store, joined_rows(spark, data)).save(fixed)
     preparation, identities = Preparation.load(spark, fixed), read_table(spark, data, "device_identities")
 
     def inputs(rows: DataFrame) -> list[str]:

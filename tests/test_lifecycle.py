@@ -11,7 +11,7 @@ from modelwarden.kernels.learners import fit
 from modelwarden.kernels.models import Model, sigmoid
 from modelwarden.kernels.quality import quality
 from modelwarden.operators import policy_steps, succession
-from modelwarden.plans import lifecycle
+from modelwarden.plans import lifecycle, scoring
 from modelwarden.settings import Settings
 from modelwarden.sources.model_store import ModelStore
 from modelwarden.sources.schemas import CANDIDATES
@@ -127,6 +127,8 @@ def test_a_winner_is_saved_beside_the_older_versions(spark, awkward, tmp_path):
     assert {(row["trigger_batch"], row["train_rows"], row["eval_rows"]) for row in rows} == {(10, 600, 300)}
     assert winner["pr_auc"] == max(row["pr_auc"] for row in rows) > winner["champion_pr_auc"] + 0.02
     assert (store.versions(), store.load().name) == ([1, 2, 4, 7, 8], winner["model_name"])
+    versions = records(scoring.compare_stored_versions(spark, {"*": awkward, "stored_models": store.location}))
+    assert len(versions) == 5 and max(versions, key=lambda version: version["pr_auc"])["model_version"] == 8
 
 
 @pytest.mark.parametrize(("trigger_batch", "challengers"), [(3, 3), (99, 0)])

@@ -168,4 +168,11 @@ def test_the_command_line_passes_locations_settings_and_options(spark, awkward,
     cli.main(["stratified_folds", "--table", table, "--output", str(tmp_path), "--folds", "2", "--train-ratio", "0.01"])
     result = records(tmp_path / "result")
     assert {row["fold_no"] for row in result} == {0, 1} and 100 < len(result) < 200
-    assert all(name in cli.build_parser().format_help() for name in cli.JOBS)
+
+
+def test_the_command_line_lists_its_jobs_and_names_a_missing_input(spark, tmp_path, capsys):
+    overview = cli.build_parser().format_help()
+    assert all(name in overview for name in cli.JOBS)
+    with pytest.raises(SystemExit):
+        cli.main(["missing_profile", "--data", str(tmp_path)])
+    assert "holds no card_transactions" in capsys.readouterr().err
