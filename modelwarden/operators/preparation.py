@@ -102,6 +102,10 @@ class Preparation:
         """The kept features, in name order."""
         return [name for name, facts in self.columns.items() if not facts.dropped]
 
+    def features_with(self, required: Sequence[str]) -> list[str]:
+        """The kept features, and those that a model needs however sparse they have become."""
+        return sorted({*self.features, *required})
+
     @property
     def dropped(self) -> list[str]:
         return [name for name, facts in self.columns.items() if facts.dropped]

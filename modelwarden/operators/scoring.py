@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelwarden.functions.values import double_sql, numbers
 from modelwarden.kernels.models import IMPORTANCE_DECIMALS, Model, Trees, as_matrix
 from modelwarden.operators.preparation import Preparation
-from modelwarden.sources import files
+from modelwarden.operators.versions import saved_preparation
 from modelwarden.sources.model_store import ModelStore
 from modelwarden.sources.schemas import CLOCK
 
@@ -62,34 +62,6 @@ def inputs_of(models: Sequence[Model]) -> list[str]:
     return sorted({feature for model in models for feature in model.features})
 
 
-def saved_preparation(store: ModelStore, version: int) -> Preparation | None:
-    for folder in (store.preparation_folder(version), store.preparation_folder()):
-        if files.is_folder(store.spark, store.location) and files.is_complete(store.spark, folder):
-            return Preparation.load(store.spark, folder)
-    return None
-
-
-def preparation_for(model: Model, store: ModelStore, history: DataFrame) -> Preparation:
-    """The preparation saved with the model, or else one for its inputs that is learned from `history`."""
-    return saved_preparation(store, model.version) or Preparation.learn(history, model.features)
-
-
-def save_with_preparation(store: ModelStore, model: Model, preparation: Preparation, version: int) -> None:
-    """The preparation is written first, so a version is never visible without it."""
-    preparation.save(store.preparation_folder(version))
-    store.save(model, version)
-
-
-def copy_versions(source: ModelStore, store: ModelStore) -> None:
-    """Give a store the versions of another one that it lacks, with their preparations."""
-    absent = sorted(set(source.versions()) - set(store.versions()))
-    for version in absent:
-        if preparation := saved_preparation(source, version):
-            preparation.save(store.preparation_folder(version))
-    if absent:
-        store.save_all(source.table().where(F.col("model_version").isin(absent)))
-
-
 def rank_features(models: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """The most important features of each model in a table, other than the clock.
 

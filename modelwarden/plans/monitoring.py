@@ -18,9 +18,10 @@ from modelwarden.operators.detectors import detector_monitor
 from modelwarden.operators.metrics import group_quality
 from modelwarden.operators.ordering import Numbered
 from modelwarden.operators.reports import importance_table, run_tables, single_stream, with_promotion
-from modelwarden.operators.scoring import preparation_for, with_score
+from modelwarden.operators.scoring import with_score
 from modelwarden.operators.shift import rolling_monitor
 from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.baselines import CONFUSION, METRICS, read_document, write_document

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from modelwarden.functions.signals import METRIC_CLIP, loss_signal, predicted
 from modelwarden.operators.enrichment import collapse_copies
 from modelwarden.operators.metrics import banded_ranking_quality, group_quality
-from modelwarden.operators.scoring import inputs_of, preparation_for, rank_features, score_with_each, with_score
+from modelwarden.operators.scoring import inputs_of, rank_features, score_with_each, with_score
 from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import joined_rows, labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.model_store import ModelStore

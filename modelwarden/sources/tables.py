@@ -1,4 +1,4 @@
-"""Reading the input tables, from Parquet or from CSV with a header."""
+"""Reading the input tables, from Parquet or from CSV with a header and one record per line."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -39,9 +39,11 @@ OTHER_TABLES = "*"
 
 def locate(spark: SparkSession, data: Inputs, table: str) -> str | Source:
     if isinstance(data, Mapping):
-        if table not in data and OTHER_TABLES not in data:
+        if table in data:
+            return data[table] if isinstance(data[table], Source) else str(data[table])
+        if OTHER_TABLES not in data:
             raise MissingInput(f"no location is given for {table}")
-        return data[table] if table in data else locate(spark, data[OTHER_TABLES], table)
+        data = data[OTHER_TABLES]
     for suffix in (".parquet", ".csv", ""):
         location = f"{str(data).rstrip('/')}/{table}{suffix}"
         if files.exists(spark, location):

@@ -14,11 +14,12 @@ from modelwarden.operators.enrichment import identities_of, with_identity
 from modelwarden.operators.metrics import group_quality
 from modelwarden.operators.ordering import sort_rows
 from modelwarden.operators.policy_steps import Policy
-from modelwarden.operators.preparation import Preparation, feature_columns
+from modelwarden.operators.preparation import Preparation
 from modelwarden.operators.reports import single_stream
-from modelwarden.operators.scoring import saved_preparation, score_of, with_score
+from modelwarden.operators.scoring import score_of, with_score
 from modelwarden.operators.splitting import split_by_time
 from modelwarden.operators.succession import follow_policy, starting_cursors
+from modelwarden.operators.versions import retraining_preparation
 from modelwarden.plans.lifecycle import BATCH_LOG
 from modelwarden.session import concurrently
 from modelwarden.settings import DEFAULTS, Settings
@@ -51,8 +52,7 @@ class LiveRetraining:
         start = f"{folder}/cursors/micro_batch=-1"
         if not files.is_complete(spark, start):
             model, rows = source.load(), with_identity(history.where(is_labelled()), identities)
-            preparation = saved_preparation(source, model.version)
-            preparation = preparation or Preparation.learn(rows, feature_columns(rows), settings.max_missing)
+            preparation = retraining_preparation(model, source, rows, settings)
             scored = with_score(rows, model, preparation).selectExpr("0L as stream_id", "score", "is_fraud")
             quality, *_ = concurrently(
                 spark,
@@ -65,7 +65,7 @@ class LiveRetraining:
             files.mark_complete(spark, start)
 
         model, preparation = store.load(default="first"), Preparation.load(spark, store.preparation_folder())
-        policy = Policy(model, sorted({*preparation.features, *model.features}), settings)
+        policy = Policy(model, preparation.features_with(model.features), settings)
         return cls(spark, folder, identities, preparation, policy)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:

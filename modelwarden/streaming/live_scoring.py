@@ -11,7 +11,8 @@ from modelwarden.functions.signals import predicted
 from modelwarden.operators import exports
 from modelwarden.operators.enrichment import collapse_copies, identities_of
 from modelwarden.operators.preparation import Preparation
-from modelwarden.operators.scoring import preparation_for, with_score
+from modelwarden.operators.scoring import with_score
+from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import joined_rows
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources import files

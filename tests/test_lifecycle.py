@@ -11,14 +11,15 @@ from modelwarden.kernels.learners import fit
 from modelwarden.kernels.models import Model, sigmoid
 from modelwarden.kernels.quality import quality
 from modelwarden.operators import policy_steps, succession
-from modelwarden.plans import lifecycle, scoring
+from modelwarden.plans import lifecycle, monitoring, scoring
+from modelwarden.plans.scoring_sql import VERSION_COMPARISON
 from modelwarden.settings import Settings
 from modelwarden.sources.model_store import ModelStore
 from modelwarden.sources.schemas import CANDIDATES
 from modelwarden.sources.workspace import stage
 from modelwarden.streaming.live_retraining import live_retrain_and_promote
 from tests import by_hand, samples
-from tests.support import assert_same_rows, pick, records, write_inputs
+from tests.support import assert_same_rows, duckdb_over, pick, records, write_inputs
 
 SMALL = Settings(batch_size=250, retrain_rows=600, eval_rows=300, trees=5, forest_depth=5, top_features=2)
 NAMES = ["a", "b", "c"]
@@ -127,8 +128,12 @@ def test_a_winner_is_saved_beside_the_older_versions(spark, awkward, tmp_path):
     assert {(row["trigger_batch"], row["train_rows"], row["eval_rows"]) for row in rows} == {(10, 600, 300)}
     assert winner["pr_auc"] == max(row["pr_auc"] for row in rows) > winner["champion_pr_auc"] + 0.02
     assert (store.versions(), store.load().name) == ([1, 2, 4, 7, 8], winner["model_name"])
-    versions = records(scoring.compare_stored_versions(spark, {"*": awkward, "stored_models": store.location}))
-    assert len(versions) == 5 and max(versions, key=lambda version: version["pr_auc"])["model_version"] == 8
+
+    inputs = {"*": awkward, "stored_models": store.location}
+    *older, newest = records(scoring.compare_stored_versions(spark, inputs).sort("model_version"))
+    assert_same_rows(older, duckdb_over(awkward).sql(VERSION_COMPARISON))
+    [alone] = records(monitoring.evaluate_baseline_job(spark, inputs, model_version=8))
+    assert newest["log_loss"] == pytest.approx(alone["log_loss"], rel=1e-9)
 
 
 @pytest.mark.parametrize(("trigger_batch", "challengers"), [(3, 3), (99, 0)])
