@@ -1,7 +1,8 @@
 """Per-stream state over scores in the order of their arrival.
 
-A group is one stream's share of one micro-batch, so the source's trigger limit bounds it. Between
-micro-batches a stream keeps less than one batch of rows and a few hundred numbers per detector.
+The tasks that read the input pack their rows by stream, so the task that holds a busy stream's state gets a
+few blocks of numbers to work on instead of every row to sort and convert. The source's trigger limit bounds
+those blocks. Between micro-batches a stream keeps the rows that still wait and a few hundred numbers per detector.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +19,8 @@ from modelwarden.functions.signals import is_usable
 # Lists of numbers that a job carries from batch to batch, such as detector states. Empty at first.
 Notes = list[list[float]]
 
+_NUMPY_TYPES = {"bigint": "i8", "int": "i4", "double": "f8"}
+
 
 def per_stream(
     scores: DataFrame,
@@ -28,28 +31,31 @@ def per_stream(
 ) -> DataFrame:
     """Call `advance(rows, state)` with each stream's new usable rows, and emit the results that it returns.
 
-    The rows are a record array of `transaction_id` and `values`, in arrival order.
+    The rows are a record array of `logged_at`, `transaction_id` and the numeric `values`, in arrival order.
     """
     schema = StructType.fromDDL(f"stream_id bigint, {result_schema}")
-    fields = ["transaction_id", *values]
-
-    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pieces = ([column.to_numpy() for _, column in frame.items()] for frame in frames)
-        _, logged_at, *columns = map(np.concatenate, zip(*pieces))
-        order = np.lexsort((columns[0], logged_at))
-        rows = np.rec.fromarrays([column[order] for column in columns], names=fields)
-        results, remembered = advance(np.asarray(rows), state.getOption)
-        state.update(remembered)
-        if results:
-            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=key[0])
-
     usable = scores.where(is_usable()).select(
         "stream_id",
         F.unix_micros("logged_at").alias("logged_at"),
         "transaction_id",
         *(value.alias(name) for name, value in values.items()),
     )
-    grouped = usable.groupBy("stream_id")
+    row_type = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in usable.drop("stream_id").dtypes])
+
+    def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = np.asarray(np.rec.fromarrays([frame[name] for name in row_type.names], row_type))
+            streams = frame.groupby("stream_id").indices
+            yield pd.DataFrame({"stream_id": list(streams), "block": [rows[at].tobytes() for at in streams.values()]})
+
+    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = np.frombuffer(b"".join(block for frame in frames for block in frame["block"]), row_type)
+        results, remembered = advance(rows[np.lexsort((rows["transaction_id"], rows["logged_at"]))], state.getOption)
+        state.update(remembered)
+        if results:
+            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=key[0])
+
+    grouped = usable.mapInPandas(pack, "stream_id bigint, block binary").groupBy("stream_id")
     return grouped.applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -117,7 +117,8 @@ def loss_alarms(scores: DataFrame, settings: Settings) -> DataFrame:
         fed, too_late, clock, waiting, test = state or (0, 0, times[0], b"", [])
         clocks = np.maximum(np.maximum.accumulate(times), clock)
         in_time = times >= clocks - settings.lateness
-        rows = np.concatenate([np.frombuffer(waiting, _WAITING_ROW), arrived[in_time].astype(_WAITING_ROW)])
+        accepted = arrived[in_time][list(_WAITING_ROW.names)].astype(_WAITING_ROW)
+        rows = np.concatenate([np.frombuffer(waiting, _WAITING_ROW), accepted])
         rows = rows[np.lexsort((rows["transaction_id"], rows["transaction_dt"]))]
         ready = int(np.searchsorted(rows["transaction_dt"], clocks[-1] - settings.lateness))
         results, test = _feed_losses(detector, test, fed, rows[:ready])
