@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from modelwarden.sources.workspace import small_table, write_tables
 
 # The code of a category that the preparation has never seen.
 UNSEEN = -1
-# A column's dictionary is broadcast up to this size, and joined by a shuffle beyond it.
+# By its size, a column's dictionary is written into the query, or broadcast, or else joined by a shuffle.
+INLINE_BYTES = 2 * 2**10
 BROADCAST_BYTES = 16 * 2**20
 # Of a larger dictionary, only the categories that hold one in this many rows are broadcast.
 MOST_FREQUENT = 1_000
@@ -115,12 +117,25 @@ class Preparation:
         filled = {}
         for name in self.features if features is None else features:
             facts = self.columns[name]
-            if facts.is_category:
+            if name in self._short_dictionaries:
+                position = F.array_position(F.lit(self._short_dictionaries[name]), category(name))
+                filled[name] = F.when(position > 0, position - 1.0).otherwise(UNSEEN)
+            elif facts.is_category:
                 rows = self._encode(rows, facts)
             elif name != CLOCK:
                 filled[name] = F.expr(f"coalesce({number_sql(name)}, {double_sql(facts.median_value or 0)})")
         return rows.withColumns(filled)
 
+    @cached_property
+    def _short_dictionaries(self) -> dict[str, list[str]]:
+        """The categories, in the order of their codes, of the columns that have only a few."""
+        short = [name for name, facts in self.columns.items() if 0 < facts.dictionary_bytes <= INLINE_BYTES]
+        entries = self.dictionary.where(F.col("column_name").isin(short)).collect() if short else []
+        categories = {}
+        for entry in sorted(entries, key=lambda entry: entry["code"]):
+            categories.setdefault(entry["column_name"], []).append(entry["category"])
+        return categories
+
     def _encode(self, rows: DataFrame, facts: ColumnFacts) -> DataFrame:
         value, entries = category(facts.feature), self.dictionary.where(F.col("column_name") == facts.feature)
         fits = facts.dictionary_bytes <= BROADCAST_BYTES

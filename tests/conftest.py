@@ -52,6 +52,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(ordering, "RANGE_ROWS", 97)
     monkeypatch.setattr(batches, "SECTION_ROWS", 1_200)
     monkeypatch.setattr(state_scan, "BLOCK_STEPS", 4)
+    monkeypatch.setattr(preparation, "INLINE_BYTES", 300)
     monkeypatch.setattr(preparation, "BROADCAST_BYTES", 1_000)
     monkeypatch.setattr(preparation, "MOST_FREQUENT", 20)
     monkeypatch.setattr(detectors, "BLOCK_ROWS", 110)

@@ -44,8 +44,9 @@ def test_a_slice_of_sorted_rows_is_pushed_to_the_scan(spark, plan_of):
     assert "Exchange" not in plan
 
 
-def test_a_large_dictionary_is_joined_by_a_shuffle(spark, plan_of, as_if_huge):
-    rows = spark.range(500).selectExpr("id as transaction_id", "string(id) as token", "string(id % 2) as kind")
-    preparation = Preparation.learn(rows, ["kind", "token"])
-    assert "SortMergeJoin" in plan_of(preparation.apply(rows, ["token"]))
-    assert "SortMergeJoin" not in plan_of(preparation.apply(rows, ["kind"]))
+def test_a_dictionary_is_inlined_broadcast_or_shuffled_by_its_size(spark, plan_of, as_if_huge):
+    columns = ["id as transaction_id", "string(id % 2) as kind", "string(id % 20) as domain", "string(id) as token"]
+    rows = spark.range(500).selectExpr(*columns)
+    preparation = Preparation.learn(rows, ["kind", "domain", "token"])
+    joins = {name: set(re.findall(r"\w+Join", plan_of(preparation.apply(rows, [name])))) for name in rows.columns[1:]}
+    assert joins == {"kind": set(), "domain": {"BroadcastHashJoin"}, "token": {"BroadcastHashJoin", "SortMergeJoin"}}
