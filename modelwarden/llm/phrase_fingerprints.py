@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelwarden.llm.text import as_bytes, hash_bytes, owners, per_text
+from modelwarden.llm.text import as_bytes, mix, owners, per_text
 
 BINS = 128
 # A bin is stored as 16 bits of its least hash, with zero set aside for bins that no phrase fell into.
@@ -33,34 +33,24 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(_likeness, "double")(first, second)
 
 
-def phrases(text: bytes) -> set[bytes]:
+def phrases(text: bytes) -> set[int]:
     """The dictionary of an LZ78 parse: each phrase is the shortest string at its place that is not yet a phrase.
 
-    The dictionary holds every prefix of its phrases, so the search may start at the length of the phrase before.
+    A phrase is given as the number whose digits in base 257 are a one and then its bytes.
     """
-    known, start, end = {b""}, 0, 1
-    size = len(text)
-    while True:
-        phrase = text[start:end]
-        if phrase in known:
-            while phrase in known:
-                if end >= size:
-                    known.remove(b"")
-                    return known
-                end += 1
-                phrase = text[start:end]
-        else:
-            while (shorter := phrase[:-1]) not in known:
-                phrase = shorter
-        known.add(phrase)
-        length = len(phrase)
-        start += length
-        end = start + length
+    known, phrase = set(), 1
+    for byte in text:
+        phrase = phrase * 257 + byte
+        if phrase not in known:
+            known.add(phrase)
+            phrase = 1
+    return known
 
 
 def _signatures(texts: pa.Array) -> list[bytes]:
-    by_text = [hash_bytes(phrases(text)) for text in as_bytes(texts)]
-    hashes = np.concatenate(by_text)
+    # The hash of an integer is its remainder by a fixed prime, so it is the same in every process.
+    by_text = [np.fromiter(map(hash, phrases(text)), np.int64) for text in as_bytes(texts)]
+    hashes = mix(np.concatenate(by_text))
     bins = owners([len(one) for one in by_text]) * BINS + (hashes % BINS).astype(np.int64)
     least = np.full(len(texts) * BINS, _NO_HASH)
     np.minimum.at(least, bins, hashes // BINS)
