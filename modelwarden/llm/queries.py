@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwarden.llm import line_dedup, url_filter
+from modelwarden.llm import decontamination, line_dedup, near_dedup, packing, url_filter
 from modelwarden.llm.url_filter import ALLOW, BLOCK, Rule
 from modelwarden.sources.tables import Inputs, locate
 
@@ -14,6 +14,7 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+NEAR_COPIES = near_dedup.Similarity(threshold=0.85)
 
 
 def read(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
@@ -32,3 +33,22 @@ def deduplicated_lines(spark: SparkSession, data: Inputs) -> DataFrame:
     documents = read(spark, data, "documents").select("doc_id", "text")
     applied = line_dedup.apply_bitmaps(documents, line_dedup.keep_bitmaps(documents))
     return applied.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read(spark, data, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_leaks(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Per document, whether it holds passages of benchmark items, of how many, and which and where."""
+    leaks = decontamination.find_leaks(read(spark, data, "documents"), read(spark, data, "benchmark"))
+    return leaks.select(
+        "doc_id", "contaminated", F.size("matches").alias("n_items"), F.to_json("matches").alias("matches")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one that stays."""
+    return near_dedup.duplicate_groups(read(spark, data, "documents"), NEAR_COPIES)
