@@ -1,9 +1,9 @@
 """The operators with their production settings, applied to the tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwarden.llm import decontamination, line_dedup, near_dedup, packing, url_filter
+from modelwarden.llm import decontamination, katz, licences, line_dedup, near_dedup, packing, toxicity, url_filter
 from modelwarden.llm.url_filter import ALLOW, BLOCK, Rule
 from modelwarden.sources.tables import Inputs, locate
 
@@ -21,6 +21,27 @@ def read(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     return spark.read.parquet(locate(spark, data, table))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row lies in a fold that depends on its id alone. Rows without an id lie in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def katz_scores(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The log10 probability of every document under a trigram model of six sevenths of them."""
+    documents, held_out = read(spark, data, "documents"), in_fold(2, 7)
+    model = katz.fit(documents.where(~held_out), order=3)
+    return katz.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Allow or block every page. The URLs that the rules decide teach the trees to decide the others."""
     pages = read(spark, data, "pages").select("page_id", "url")
@@ -52,3 +73,23 @@ def benchmark_leaks(spark: SparkSession, data: Inputs) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per document, its group of near copies and whether it is the one that stays."""
     return near_dedup.duplicate_groups(read(spark, data, "documents"), NEAR_COPIES)
+
+
+def licence_families(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Per document, the family of its licence, how many notices the templates confirm, and all notices found."""
+    documents = read(spark, data, "documents")
+    return licences.scan(documents, licences.fit(documents)).select(
+        "doc_id",
+        "family",
+        F.size(F.filter("notices", lambda notice: notice.confirmed)).alias("n_confirmed"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labels of four fifths of them."""
+    documents, held_out = read(spark, data, "documents"), in_fold(0, 5)
+    model = toxicity.fit(documents, read(spark, data, "labels").where(~held_out))
+    return toxicity.scores(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
