@@ -39,4 +39,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has only one and is no root itself."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    return ends.groupBy("end").agg(F.expr("min(is_root) = 0 and count(*) > 1").alias("is_open")).where("is_open").isEmpty()
+    is_open = F.expr("min(is_root) = 0 and count(*) > 1 as is_open")
+    return ends.groupBy("end").agg(is_open).where("is_open").isEmpty()

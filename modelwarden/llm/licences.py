@@ -34,7 +34,9 @@ def fit(
     return train(templates, [paragraph for text in texts for paragraph in paragraphs_of(text)])
 
 
-def scan(documents: DataFrame, model: Classifier, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
+def scan(
+    documents: DataFrame, model: Classifier, min_probability: float = 0.5, min_similarity: float = 0.7
+) -> DataFrame:
     """For every row: `doc_id`, its `notices`, and as `family` that of the best confirmed one, or else `UNKNOWN`.
 
     A notice is a `paragraph`, counted from 0, whose likeliest `family` has a `probability` of at least
@@ -51,7 +53,8 @@ def scan(documents: DataFrame, model: Classifier, min_probability: float = 0.5,
         for at in np.flatnonzero(of_families.max(axis=1) >= min_probability):
             family = model.classes[1 + of_families[at].argmax()]
             similarity = model.similarity(paragraphs[at], family)
-            found[text[at]].append((number[at], family, of_families[at].max(), similarity, similarity >= min_similarity))
+            notice = number[at], family, of_families[at].max(), similarity, similarity >= min_similarity
+            found[text[at]].append(notice)
         return found
 
     confirmed = F.filter("notices", lambda notice: notice.confirmed)

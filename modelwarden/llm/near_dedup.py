@@ -80,7 +80,8 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     roots = connected_components(_verify(blocks, sets, similarity))
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        roots = connected_components(roots.union(_verify(_open_tiles(large, sets, roots, similarity), sets, similarity)))
+        tiles = _open_tiles(large, sets, roots, similarity)
+        roots = connected_components(roots.union(_verify(tiles, sets, similarity)))
 
     of_digest = distinct.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     component = F.coalesce("root", "doc_id")
@@ -143,7 +144,8 @@ def _open_tiles(members: DataFrame, sets: DataFrame, roots: DataFrame, similarit
     """
     linkable = members.join(_loners(sets.join(members, "node", "left_semi"), similarity), "node", "left_anti")
     placed = stage(linkable.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("blocks"))
-    largest = placed.groupBy("hub", "root").count().groupBy("hub").agg(F.max(F.struct("count", "root")).alias("largest"))
+    components = placed.groupBy("hub", "root").count()
+    largest = components.groupBy("hub").agg(F.max(F.struct("count", "root")).alias("largest"))
     sided = stage(look_up(placed, largest, "hub").withColumn("is_stray", F.col("root") != F.col("largest.root")))
     is_stray = F.col("is_stray")
     counts = sided.groupBy("hub").agg(_block_count(is_stray).alias("strays"), _block_count(~is_stray).alias("others"))

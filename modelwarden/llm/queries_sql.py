@@ -6,7 +6,8 @@ KEPT_LINES = rf"""
 with lines as (
     select doc_id, unnest(parts) as line, generate_subscripts(parts, 1) as position,
         regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') as key
-    from (select doc_id, string_split(coalesce(text, ''), chr(10)) as parts, string_split({_LOWERED}, chr(10)) as lowered
+    from (
+        select *, string_split(coalesce(text, ''), chr(10)) as parts, string_split({_LOWERED}, chr(10)) as lowered
         from documents)
 ), shared as (
     select key, max(doc_id) as keeper from lines where length(key) >= 20 group by key having count(distinct doc_id) >= 3

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from modelwarden.llm.text import bounds_of, run_starts
+from modelwarden.llm.text import run_starts
 from modelwarden.llm.tokenizing import safe_cuts
 
 # A segment ends at the first safe cut after each multiple of this many bytes.

@@ -47,8 +47,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         splitter = self._tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not is_plain or self._tokenizer.normalizer:
+        is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        if not is_byte_level or splitter.add_prefix_space or self._tokenizer.normalizer:
             raise ValueError("the tokenizer has to be byte-level BPE without a normalizer or a prefix space")
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)

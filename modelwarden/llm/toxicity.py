@@ -1,4 +1,4 @@
-"""A toxicity filter: a recurrent network that learns from a bounded sample and then reads every window of every text."""
+"""A toxicity filter: a recurrent network that learns from a bounded sample and reads every window of every text."""
 
 import math
 from dataclasses import dataclass
@@ -27,7 +27,7 @@ class ToxicityModel:
     prior: float
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. Null counts as empty, and a text without words gets at most the prior."""
+        """The probability that a text is toxic. Null and wordless texts get at most the prior."""
         shared, prior = spark.sparkContext.broadcast(vars(self.network)), self.prior
 
         def probabilities(texts: pa.Array) -> np.ndarray:
@@ -62,7 +62,8 @@ def fit(
         fitting = np.searchsorted(np.cumsum([row.size for row in rows]), sample_bytes) + 1
         drawn += [row.asDict() for row in rows[:fitting]]
     chosen = F.broadcast(small_table(documents.sparkSession, drawn, "doc_id long, draw long, toxic int"))
-    sample = texts.join(chosen, ["doc_id", "draw"]).withColumn("text", whole_text()).distinct().toArrow().sort_by("draw")
+    sample = texts.join(chosen, ["doc_id", "draw"]).withColumn("text", whole_text()).distinct()
+    sample = sample.toArrow().sort_by("draw")
     clean, toxic = (_lowered(sample.filter(pc.field("toxic") == label)["text"].combine_chunks()) for label in (0, 1))
     return ToxicityModel(train(clean, toxic, training), math.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1)))
 

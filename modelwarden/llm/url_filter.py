@@ -151,4 +151,5 @@ def _entropy(letters: Column) -> Column:
         share = (end - state["end"]) / F.size(letters)
         return F.struct(end.alias("end"), (state["bits"] - share * F.log2(share)).alias("bits"))
 
-    return F.aggregate(F.array_compact(ends), F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("bits")), add_run)["bits"]
+    start = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("bits"))
+    return F.aggregate(F.array_compact(ends), start, add_run)["bits"]

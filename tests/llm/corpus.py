@@ -29,7 +29,8 @@ def words_of(text: str | None) -> list[str]:
 def table(spark, rows, key: str = "doc_id", value: str = "text", clashing: str = "") -> DataFrame:
     """Rows of (id, text), with a string column for each of the `clashing` names."""
     rows = list(rows)
-    columns = {key: pa.array([row[0] for row in rows], pa.int64()), value: pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {key: pa.array(ids, pa.int64()), value: pa.array(texts, pa.string())}
     extra = {name: pa.array(["extra"] * len(rows), pa.string()) for name in clashing.split()}
     return spark.createDataFrame(pa.table(columns | extra))
 

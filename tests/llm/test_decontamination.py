@@ -55,7 +55,8 @@ def test_whole_partial_and_disguised_passages_are_found(spark, monkeypatch, inde
     found = {row.doc_id: row.matches for row in find_leaks(documents, benchmark).where("contaminated").collect()}
     assert {doc_id: [match.item_id for match in found[doc_id]] for doc_id in found} == {at: [at] for at in range(4)}
     assert leaks[0][found[0][0].start : found[0][0].end] == ITEMS[0]
-    assert sorted_rows(drop_contaminated(documents, benchmark)) == sorted_rows((*row, "extra", "extra") for row in clean)
+    kept = drop_contaminated(documents, benchmark)
+    assert sorted_rows(kept) == sorted_rows((*row, "extra", "extra") for row in clean)
 
 
 def test_empty_tables(spark):

@@ -34,7 +34,8 @@ def test_templates_and_held_out_wordings_get_their_family(spark, model):
 def test_a_prediction_needs_its_template_to_be_confirmed(spark, model):
     scrambled = "Version 2.0 came before the Apache License, which was licensed under."
     row = licences.scan(table(spark, [(1, scrambled)]), model).first()
-    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("apache", False)] and row.family == "unknown"
+    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("apache", False)]
+    assert row.family == "unknown"
 
 
 def test_odd_rows_and_ties(spark, model):

@@ -20,14 +20,15 @@ def by_hand(rows):
         ids = holders[key(line)]
         return len(key(line)) < 20 or len(ids) < 3 or doc_id == max(ids - {None})
 
-    return [(doc_id, text and "\n".join(one for one in text.split("\n") if stays(doc_id, one))) for doc_id, text in rows]
+    return [(at, text and "\n".join(line for line in text.split("\n") if stays(at, line))) for at, text in rows]
 
 
 def test_agrees_with_a_plain_count_on_odd_and_skewed_rows(spark):
     chance, shared = random.Random(0), [prose(5, seed) for seed in range(150)] + ["é" * 19, "é" * 20, "É" * 20]
     rows = [(at, "\n".join([BANNER, *chance.choices(shared, k=2), prose(6, 1_000 + at)])) for at in range(300)]
     rows += enumerate(ODD_TEXTS, 400)
-    rows += [(-5, f"\t{BANNER.upper()} \r\n" * 3), (299, f"{BANNER}\n{BANNER}"), (None, BANNER), (None, shared[0]), rows[0]]
+    rows += [(-5, f"\t{BANNER.upper()} \r\n" * 3), (299, f"{BANNER}\n{BANNER}")]
+    rows += [(None, BANNER), (None, shared[0]), rows[0]]
     rows += [(-9, "\n".join(chance.choices([BANNER, "short", *shared], k=20_000)))]
     result = line_dedup.drop_repeated_lines(table(spark, rows, clashing="keep document position kept_text"))
     assert result.columns == ["doc_id", "text", "keep", "document", "position", "kept_text"]

@@ -66,7 +66,8 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("size", [3, 30, 3_000])
 def test_sketches_are_full_and_concentrate_around_the_similarity(size):
     elements = mix(np.arange(200 * size)).reshape(200, size)
-    ones, others = (sketches.fast_sketches(list(part), 180) for part in (elements[:, size // 3 :], elements[:, : -size // 3]))
+    parts = elements[:, size // 3 :], elements[:, : -size // 3]
+    ones, others = (sketches.fast_sketches(list(part), 180) for part in parts)
     agreement = (ones == others).mean(axis=1)
     assert (ones >> 48).max() < 2 * 180
     assert agreement.mean() == pytest.approx(1 / 3, abs=0.01) and agreement.std() < 1.15 * np.sqrt(2 / 9 / 180)

@@ -34,7 +34,8 @@ def test_pieces_round_trip_and_fill_their_sequences_without_gaps(spark, tokenize
 def test_rows_that_fit_nowhere_and_clashing_columns(spark):
     rows = spark.sql("values (6), (4), (null), (0), (11) as pieces(length)").selectExpr("*", "'x' offset", "'y' part")
     placed = sorted_rows(packing.pack(rows, capacity=10).select("length", "part", "sequence_id", "offset"))
-    assert placed == sorted_rows([(6, "y", 0, 0), (4, "y", 0, 6), *((length, "y", None, None) for length in (None, 0, 11))])
+    nowhere = [(length, "y", None, None) for length in (None, 0, 11)]
+    assert placed == sorted_rows([(6, "y", 0, 0), (4, "y", 0, 6), *nowhere])
 
 
 def test_empty_table(spark):

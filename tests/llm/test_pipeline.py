@@ -44,7 +44,10 @@ def test_empty_tables(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.deduplicated_lines, queries_sql.KEPT_LINES), (queries.near_duplicate_groups, queries_sql.NEAR_COPY_COMPONENTS)],
+    [
+        (queries.deduplicated_lines, queries_sql.KEPT_LINES),
+        (queries.near_duplicate_groups, queries_sql.NEAR_COPY_COMPONENTS),
+    ],
     ids=["lines", "near copies"],
 )
 def test_queries_agree_with_their_sql(spark, delivered, query, sql):

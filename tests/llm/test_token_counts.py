@@ -13,7 +13,7 @@ from modelwarden.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_TEXTS, prose, sorted_rows, table
 
 # What the tokenizer's split pattern treats specially.
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x85", "\x1c", "'", "'ll", "s", "the", "é", "à", "42", ".", "😀"]
+FRAGMENTS = [*" \n\t  \x85\x1c", "  ", "'", "'ll", "s", "the", "é", "à", "42", ".", "😀"]
 
 
 @pytest.fixture(scope="module")

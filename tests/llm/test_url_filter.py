@@ -47,7 +47,8 @@ def test_trees_generalise_from_labelled_urls_without_python(spark, capsys):
     def url(number):
         name = prose(1, number)
         spam = [f"http://{name}.com/{chance.getrandbits(90)}", f"http://{name}.com/?a=1&b=2&c", f"http://{name}.biz/a"]
-        return spam[number % 3] if number % 2 else f"https://{name}.{chance.choice(['com', 'org'])}/{name}/{number % 50}"
+        plain = f"https://{name}.{chance.choice(['com', 'org'])}/{name}/{number % 50}"
+        return spam[number % 3] if number % 2 else plain
 
     rows = pages(spark, [(number, url(number)) for number in range(1_500)])
     truth = F.when(F.col("page_id") % 2 == 1, "block").otherwise("allow")
