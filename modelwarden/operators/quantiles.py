@@ -1,13 +1,19 @@
 """Exact quantiles that never hold a group's values in one buffer."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.functions.values import numbers, texts
+from modelwarden.functions.values import double_sql, doubles_sql, number_sql, numbers
 from modelwarden.operators.ordering import running_totals
-from modelwarden.sources.workspace import stage
+from modelwarden.sources.workspace import small_table, stage
+
+# Medians are bracketed from this share of the rows, on a grid of this many quantiles.
+SAMPLED_SHARE, STEPS = 1 / 16, 400
+
+_MEDIANS = "feature string, present_count bigint, missing_count bigint, median_value double"
 
 
 def exact_quantiles(
@@ -50,7 +56,35 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact median of each column, from a single scan: `feature`, both counts and `median_value`."""
-    medians = exact_quantiles(value_counts(rows, columns), ["feature_no"], {"median_value": 0.5})
-    features = rows.sparkSession.sql("select 1").select(F.posexplode(texts(columns)).alias("feature_no", "feature"))
-    return features.join(medians, "feature_no", "left").drop("feature_no").fillna(0, ["present_count", "missing_count"])
+    """The exact median of each column: `feature`, both counts and `median_value`.
+
+    A sample brackets each median. Values outside the bracket count as infinitely low or high, which keeps all ranks
+    but leaves only the bracket to be sorted. A miss shows as a median that is not finite, and then all is sorted.
+    """
+    bracketed = [
+        f"case when {number_sql(name)} < {double_sql(bracket[0])} then double('-inf') "
+        f"when {number_sql(name)} > {double_sql(bracket[1])} then double('inf') else `{name}` end as `{name}`"
+        if bracket
+        else f"`{name}`"
+        for name, bracket in zip(columns, _brackets(rows, columns))
+    ]
+    for values in (rows.selectExpr(*bracketed), rows):
+        medians = exact_quantiles(value_counts(values, columns), ["feature_no"], {"median_value": 0.5})
+        found = {row["feature_no"]: row.asDict() for row in medians.collect()}
+        if all(math.isfinite(row["median_value"] or 0) for row in found.values()):
+            break
+    nothing = {"present_count": 0, "missing_count": 0}
+    records = [found.get(at, nothing) | {"feature": name} for at, name in enumerate(columns)]
+    return small_table(rows.sparkSession, records, _MEDIANS)
+
+
+def _brackets(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, float] | None]:
+    """For each column, the sample's quantiles six standard errors to either side of its median, if it has them."""
+    sample = stack_numbers(rows.select(*columns).sample(SAMPLED_SHARE, seed=0), columns).dropna()
+    steps = F.percentile_approx("value", F.expr(doubles_sql(at / STEPS for at in range(STEPS + 1))), 4 * STEPS)
+    brackets = [None] * len(columns)
+    for at, count, quantiles in sample.groupBy("feature_no").agg(F.count("*"), steps).collect():
+        reach = math.ceil(STEPS * 3 / math.sqrt(count)) + 1
+        if reach < STEPS // 2:
+            brackets[at] = quantiles[STEPS // 2 - reach], quantiles[STEPS // 2 + reach]
+    return brackets
