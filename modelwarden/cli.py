@@ -73,7 +73,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
         command.add_argument(_option(parameter.name), type=kind, default=parameter.default, help="(%(default)s)")
     for setting in fields(Settings) if "settings" in parameters else ():
         meaning = f"{setting.metadata['meaning']} (%(default)s)"
-        command.add_argument(_option(setting.name), type=setting.type, default=setting.default, help=meaning)
+        kind = {"action": argparse.BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
+        command.add_argument(_option(setting.name), default=setting.default, help=meaning, **kind)
 
 
 def build_parser() -> argparse.ArgumentParser:

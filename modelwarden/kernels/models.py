@@ -37,6 +37,8 @@ MODEL = pa.struct(
 )
 # Importances that agree to this many decimals are ties.
 IMPORTANCE_DECIMALS = 12
+# Large ensembles are stored and sent to tasks in groups of whole trees with about this many nodes, or 50 MB.
+GROUP_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,12 @@ class Model:
     def is_forest(self) -> bool:
         return self.name == "random_forest"
 
+    def tree_groups(self) -> list[pa.Table]:
+        """The nodes, in groups of whole trees that each start within `GROUP_NODES` of their group's first node."""
+        _, tree, sizes = np.unique(self.nodes["tree_no"].to_numpy(), return_inverse=True, return_counts=True)
+        groups = (np.cumsum(sizes) - sizes) // GROUP_NODES
+        return [self.nodes.filter(groups[tree] == group) for group in np.unique(groups)]
+
     def top_features(self, count: int) -> dict[str, float]:
         """The most important features other than the clock, with their importances, highest first."""
         importance = Counter({term["feature"]: abs(term["weight"]) for term in self.terms.to_pylist()})

@@ -1,6 +1,7 @@
 """Apply saved models to prepared rows, and rank their features."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from modelwarden.operators.preparation import Preparation
 from modelwarden.operators.versions import saved_preparation
 from modelwarden.sources.model_store import ModelStore
 from modelwarden.sources.schemas import CLOCK
+from modelwarden.sources.workspace import stage
 
 
 def score_of(model: Model) -> Column:
@@ -22,29 +24,38 @@ def score_of(model: Model) -> Column:
     )
     margin = F.expr(f"{double_sql(model.intercept)} + ({' + '.join(terms) or 0})")
     if len(model.nodes):
-        trees, width = Trees(model.nodes, model.features), len(model.features)
-
-        @F.arrow_udf("double")
-        def leaf_sum(inputs: pa.Array) -> pa.Array:
-            return pa.array(trees.leaf_sums(as_matrix(inputs, width)))
-
-        leaves = leaf_sum(numbers(model.features))
+        groups = [Trees(nodes, model.features) for nodes in model.tree_groups()]
+        leaves = sum(_leaf_sum(trees, model.features) for trees in groups)
         if model.is_forest:
-            return leaves / len(trees.roots)
+            return leaves / sum(len(trees.roots) for trees in groups)
         margin += leaves
     return 1 / (1 + F.exp(-margin))
 
 
+def _leaf_sum(trees: Trees, features: Sequence[str]) -> Column:
+    @F.arrow_udf("double")
+    def leaf_sum(inputs: pa.Array) -> pa.Array:
+        return pa.array(trees.leaf_sums(as_matrix(inputs, len(features))))
+
+    return leaf_sum(numbers(features))
+
+
 def with_score(rows: DataFrame, model: Model, preparation: Preparation) -> DataFrame:
     """Prepare the model's inputs in raw rows and add its `score`."""
     return preparation.apply(rows, model.features).withColumn("score", score_of(model))
 
 
-def score_with_each(rows: DataFrame, models: Sequence[Model], store: ModelStore, history: DataFrame) -> DataFrame:
-    """One row per raw row and model: `transaction_id`, `is_fraud`, `model_version` and `score`.
+def score_with_each(rows: DataFrame, store: ModelStore, history: DataFrame, chosen: Column | str = "true") -> DataFrame:
+    """One row per raw row and chosen model: `transaction_id`, `is_fraud`, `model_version` and `score`.
 
-    The models without a saved preparation share one that is learned from `history`, and one pass over the rows.
+    The models are loaded and applied in turns of bounded size, so the store may hold any number of versions.
     """
+    turns = (stage(_score_with(rows, models, store, history)) for models in store.load_in_turns(chosen))
+    return reduce(DataFrame.union, turns, _score_with(rows, [], store, history))
+
+
+def _score_with(rows: DataFrame, models: Sequence[Model], store: ModelStore, history: DataFrame) -> DataFrame:
+    """The models without a saved preparation share one that is learned from `history`, and one pass over the rows."""
     saved = {model.version: saved_preparation(store, model.version) for model in models}
     passes = [(saved[model.version], [model]) for model in models if saved[model.version]]
     if others := [model for model in models if not saved[model.version]]:

@@ -3,17 +3,21 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.operators.ordering import Sorted, number_within, sort_rows
+from modelwarden.session import concurrently
 from modelwarden.settings import Settings
-from modelwarden.sources.schemas import TIME_ORDER
+from modelwarden.sources.schemas import CLOCK, TIME_ORDER
 from modelwarden.sources.workspace import stage
 
 # How many standard deviations more than its quota a class puts on the shortlist of a sample.
 SHORTLIST_MARGIN = 6
+# The time of the cut is first found to within one row in this many.
+CUT_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,38 @@ class Split:
 def split_by_time(rows: DataFrame, settings: Settings) -> Split:
     timeline = sort_rows(rows, TIME_ORDER)
     train_rows = math.floor(timeline.total * settings.train_ratio)
-    later_rows = timeline.total - train_rows
-    return Split(timeline, train_rows, min(later_rows, settings.stream_limit or later_rows))
+    return Split(timeline, train_rows, timeline.total - train_rows)
+
+
+class Sides(NamedTuple):
+    """All rows and the two sides of the split, without row numbers."""
+
+    rows: DataFrame
+    training: DataFrame
+    holdout: DataFrame
+    train_rows: int
+    holdout_rows: int
+
+
+def cut_by_time(rows: DataFrame, settings: Settings) -> Sides:
+    """The sides of `split_by_time` for jobs that need no order within them. Only the rows near the cut are sorted.
+
+    The sketch's error bound is certain, so the two times that it gives enclose the cut.
+    """
+    ratio, clock = settings.train_ratio, F.col(CLOCK)
+    rows = stage(rows)
+    around = [max(ratio - 2 / CUT_ACCURACY, 0.0), min(ratio + 2 / CUT_ACCURACY, 1.0)]
+    total, times = rows.agg(F.count("*"), F.percentile_approx(clock, around, CUT_ACCURACY)).first()
+    early, late = times or (0, 0)
+    before, near = concurrently(
+        rows.sparkSession,
+        rows.where(clock < early).count,
+        lambda: sort_rows(rows.where(clock.between(early, late)), TIME_ORDER),
+    )
+    train_rows = math.floor(total * ratio)
+    training = rows.where(clock < early).union(near.between(0, train_rows - before).drop("row_no"))
+    holdout = rows.where(clock > late).union(near.between(train_rows - before, near.total).drop("row_no"))
+    return Sides(rows, training, holdout, train_rows, total - train_rows)
 
 
 def profile_sides(timeline: Sorted, cuts: Mapping[int, int]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwarden.functions.values import numbers
+from modelwarden.functions.values import numbers, texts
 from modelwarden.operators.preparation import UNSEEN, Preparation, category_features, feature_columns
-from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.splitting import cut_by_time
 from modelwarden.plans.inputs import labelled_rows
 from modelwarden.session import concurrently
 from modelwarden.settings import DEFAULTS, Settings
@@ -28,7 +28,8 @@ def prepare_features_job(
 ) -> DataFrame:
     """Turn the labelled rows into an all-numeric table without gaps, learning from all of them.
 
-    Writes the `prepared` table with a column per feature, and the `preparation`. The result holds the
+    Writes the `prepared` table with a column per feature, the `preparation`, and a `report` of the final shape and the
+    values still missing. The training jobs and full runs take this folder as their input. The result holds the
     features as one array, in name order.
     """
     folder = output_folder(spark, output_dir, "prepare_features_job")
@@ -39,7 +40,15 @@ def prepare_features_job(
         lambda: write_table(preparation.apply(rows).select(*NOT_FEATURES, *preparation.features), f"{folder}/prepared"),
         lambda: preparation.save(f"{folder}/preparation"),
     )
-    return prepared.select("transaction_id", "is_fraud", numbers(preparation.features).alias("features"))
+    result = prepared.select("transaction_id", "is_fraud", numbers(preparation.features).alias("features"))
+    report = result.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(preparation.features)).alias("feature_count"),
+        texts(preparation.dropped).alias("dropped_features"),
+        F.zeroifnull(F.sum(F.size("features") - F.size(F.array_compact("features")))).alias("missing_values"),
+    )
+    write_table(report, f"{folder}/report")
+    return result
 
 
 def prepare_holdout_from_training(
@@ -52,7 +61,7 @@ def prepare_holdout_from_training(
     """
     folder = f"{output_folder(spark, output_dir, 'prepare_holdout_from_training')}/preparation"
     rows = labelled_rows(spark, data)
-    split = split_by_time(rows, settings)
+    split = cut_by_time(rows, settings)
     Preparation.learn(split.training, feature_columns(rows), settings.max_missing).save(folder)
 
     preparation = Preparation.load(spark, folder)

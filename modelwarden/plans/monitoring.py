@@ -20,7 +20,7 @@ from modelwarden.operators.ordering import Numbered
 from modelwarden.operators.reports import importance_table, run_tables, single_stream, with_promotion
 from modelwarden.operators.scoring import with_score
 from modelwarden.operators.shift import rolling_monitor
-from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.splitting import cut_by_time, split_by_time
 from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
@@ -53,21 +53,11 @@ class _Holdout:
         rows = stage(scored.selectExpr("*", "0L as stream_id", f"{split.holdout_rows}L as group_rows"))
         return cls(model, Numbered(rows, split.holdout_rows), features, settings)
 
-    def record_baseline(self, folder: str) -> DataFrame:
-        """Measure all rows and, unless there are none, write the figures to `baseline.json`."""
-        quality = group_quality(self.traffic.rows, ["stream_id"], longest=self.traffic.longest).selectExpr(
-            f"{self.model.version}L as model_version", "row_count as holdout_rows", *METRICS, *CONFUSION
-        )
-        measured = [row.asDict() for row in quality.collect()]
-        if measured:
-            write_document(quality.sparkSession, f"{folder}/baseline.json", measured[0])
-        return small_table(quality.sparkSession, measured, quality.schema.toDDL())
-
     def saved_baseline(self, folder: str, document: str | None) -> float | None:
         if not self.traffic.longest:
             return None
         if document is None:
-            self.record_baseline(folder)
+            _record_baseline(self.traffic.rows, self.traffic.longest, self.model, folder)
         return read_document(self.traffic.rows.sparkSession, document or f"{folder}/baseline.json")["pr_auc"]
 
     def rated_batches(self, baseline: float | None) -> DataFrame:
@@ -79,6 +69,17 @@ class _Holdout:
         return stage(rolling_monitor(rated, self.traffic, self.features, self.settings))
 
 
+def _record_baseline(scores: DataFrame, row_count: int, model: Model, folder: str) -> DataFrame:
+    """Measure all rows and, unless there are none, write the figures to `baseline.json`."""
+    quality = group_quality(scores, ["stream_id"], longest=row_count).selectExpr(
+        f"{model.version}L as model_version", "row_count as holdout_rows", *METRICS, *CONFUSION
+    )
+    measured = [row.asDict() for row in quality.collect()]
+    if measured:
+        write_document(scores.sparkSession, f"{folder}/baseline.json", measured[0])
+    return small_table(scores.sparkSession, measured, quality.schema.toDDL())
+
+
 def evaluate_baseline_job(
     spark: SparkSession,
     data: Inputs,
@@ -87,8 +88,12 @@ def evaluate_baseline_job(
     model_version: int | None = None,
 ) -> DataFrame:
     """Measure a saved model on all later traffic, and write the figures to `baseline.json`."""
-    holdout = _Holdout.score(spark, data, settings, model_version)
-    return holdout.record_baseline(output_folder(spark, output_dir, "evaluate_baseline_job"))
+    folder, store = output_folder(spark, output_dir, "evaluate_baseline_job"), ModelStore.among(spark, data)
+    model = store.load(model_version, default="first")
+    sides = cut_by_time(labelled_rows(spark, data, model.features), settings)
+    scores = with_score(sides.holdout, model, preparation_for(model, store, sides.rows))
+    scores = stage(scores.selectExpr("0L as stream_id", "score", "is_fraud"))
+    return _record_baseline(scores, sides.holdout_rows, model, folder)
 
 
 def rolling_monitor_job(

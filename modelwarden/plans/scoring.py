@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from modelwarden.functions.signals import METRIC_CLIP, loss_signal, predicted
 from modelwarden.operators.enrichment import collapse_copies
 from modelwarden.operators.metrics import banded_ranking_quality, group_quality
-from modelwarden.operators.scoring import inputs_of, rank_features, score_with_each, with_score
-from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.scoring import rank_features, score_with_each, with_score
+from modelwarden.operators.splitting import cut_by_time
 from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import joined_rows, labelled_rows
 from modelwarden.settings import DEFAULTS, Settings
@@ -47,9 +47,9 @@ def score_with_current_model(
 def score_with_tree_models(spark: SparkSession, data: Inputs) -> DataFrame:
     """Score each distinct transaction with every saved forest and boosted model."""
     store, rows = ModelStore.among(spark, data), joined_rows(spark, data)
-    models = store.load_all(F.col("model_name").isin("random_forest", "gradient_boosting"))
-    distinct = collapse_copies(rows, ["is_fraud", *inputs_of(models)])
-    return score_with_each(distinct, models, store, rows).drop("is_fraud")
+    has_trees = F.col("model_name").isin("random_forest", "gradient_boosting")
+    distinct = collapse_copies(rows, ["is_fraud", *store.inputs(has_trees)])
+    return score_with_each(distinct, store, rows, has_trees).drop("is_fraud")
 
 
 def compare_stored_versions(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,14 +58,14 @@ def compare_stored_versions(spark: SparkSession, data: Inputs, settings: Setting
     Scores are ranked at 9 decimals, so that a forest's equal scores tie however its leaves add up.
     """
     store = ModelStore.among(spark, data)
-    models = store.load_all()
-    split = split_by_time(labelled_rows(spark, data, inputs_of(models)), settings)
-    scores = stage(score_with_each(split.holdout, models, store, split.timeline.rows))
+    split = cut_by_time(labelled_rows(spark, data, store.inputs()), settings)
+    scores = score_with_each(split.holdout, store, split.rows)
 
     coarse = scores.withColumn("score", F.rint(F.col("score") * 1e9) / 1e9)
     ranking = group_quality(coarse, ["model_version"], longest=split.holdout_rows).drop("log_loss")
     losses = scores.groupBy("model_version").agg(F.avg(loss_signal(METRIC_CLIP)).alias("log_loss"))
-    named = store.table().join(ranking, "model_version").join(losses, "model_version")
+    names = store.table().select("model_version", "model_name").distinct()
+    named = names.join(ranking, "model_version").join(losses, "model_version")
     return named.selectExpr("model_version", "model_name", "row_count as holdout_rows", "pr_auc", "roc_auc", "log_loss")
 
 

@@ -5,7 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from modelwarden.functions.signals import is_labelled
-from modelwarden.operators.splitting import Split, deal_folds, draw_stratified, profile_sides, split_by_time
+from modelwarden.operators.splitting import (
+    Split,
+    cut_by_time,
+    deal_folds,
+    draw_stratified,
+    profile_sides,
+    split_by_time,
+)
 from modelwarden.operators.training import class_weights
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.schemas import TIME_ORDER
@@ -15,9 +22,12 @@ from modelwarden.sources.workspace import output_folder, write_table
 TRAIN_PERCENTS = range(50, 91, 5)
 
 
+def _labels(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_table(spark, data, "card_transactions").where(is_labelled()).select(*TIME_ORDER, "is_fraud")
+
+
 def _split_labels(spark: SparkSession, data: Inputs, settings: Settings) -> Split:
-    labelled = read_table(spark, data, "card_transactions").where(is_labelled())
-    return split_by_time(labelled.select(*TIME_ORDER, "is_fraud"), settings)
+    return split_by_time(_labels(spark, data), settings)
 
 
 def temporal_split(
@@ -54,4 +64,4 @@ def stratified_folds(spark: SparkSession, data: Inputs, settings: Settings = DEF
 
 def balanced_class_weights(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The weight per class that makes frauds and genuine payments count equally in training."""
-    return class_weights(_split_labels(spark, data, settings).training)
+    return class_weights(cut_by_time(_labels(spark, data), settings).training)

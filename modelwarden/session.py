@@ -40,9 +40,9 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = MOST_CONCURRENT_ACTIONS) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, MOST_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

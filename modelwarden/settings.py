@@ -20,7 +20,6 @@ class Settings:
 
     max_missing: float = _setting(0.95, "features missing in a larger share of rows are dropped", high=1)
     train_ratio: float = _setting(0.7, "share of the rows, earliest first, used for training", high=1)
-    stream_limit: int = _setting(0, "rows of the later traffic to monitor in a trial run, or 0 for all")
     sample_size: int = _setting(25_000, "rows in a stratified training sample", low=1, high=TASK_ROWS)
     seed: int = _setting(42, "seed of sampling, folds and tree fitting")
 
@@ -42,8 +41,10 @@ class Settings:
     adwin_delta: float = _setting(0.002, "false-alarm rate that ADWIN aims at", low=1e-12, high=1)
     page_hinkley_delta: float = _setting(0.01, "change of mean loss that Page-Hinkley tolerates")
     page_hinkley_threshold: float = _setting(30.0, "accumulated change at which Page-Hinkley alarms")
+    slice_seconds: int = _setting(10, "length of the time slices in which all traffic is watched", low=1)
     lateness: int = _setting(3_600, "seconds by which a live row may lag before it counts as late")
 
+    auto_retrain: bool = _setting(True, "whether a full run trains challengers when the monitor triggers")
     retrain_rows: int = _setting(5_000, "recent rows that challengers are trained on", low=1, high=TASK_ROWS)
     eval_rows: int = _setting(1_000, "following rows that challengers are compared on", low=1, high=TASK_ROWS)
     promotion_margin: float = _setting(0.02, "PR-AUC by which a challenger has to win", high=1)

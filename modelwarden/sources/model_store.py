@@ -1,20 +1,19 @@
-"""Saved models: a Parquet table with one row, and one folder, per version."""
+"""Saved models: a Parquet table with one folder per version. A version is one row, or one per group of its trees."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwarden.kernels.models import Model
+from modelwarden.kernels.models import GROUP_NODES, Model
 from modelwarden.sources import files
 from modelwarden.sources.schemas import LAYOUTS, ddl
 from modelwarden.sources.tables import Inputs, MissingInput, locate, read_table
 from modelwarden.sources.workspace import small_table
 
-# Loaded models are sent to every scoring task. This many tree nodes take about 250 MB.
-MOST_NODES = 5_000_000
-
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -37,23 +36,38 @@ class ModelStore:
         return read_table(self.spark, {"stored_models": self.location}, "stored_models")
 
     def versions(self) -> list[int]:
-        return sorted(version for (version,) in self.table().select("model_version").collect())
-
-    def load_all(self, condition: Column | None = None) -> list[Model]:
-        table = self.table()
-        return self._fetch(table if condition is None else table.where(condition))
+        return sorted(version for (version,) in self.table().select("model_version").distinct().collect())
+
+    def inputs(self, condition: Column | str = "true") -> list[str]:
+        """The features that any of the models uses."""
+        named = self.table().where(condition).selectExpr("explode(array_union(terms.feature, nodes.feature))")
+        return sorted(feature for (feature,) in named.dropna().distinct().collect())
+
+    def load_in_turns(self, condition: Column | str = "true") -> Iterator[list[Model]]:
+        """The models in order of version, with as many at a time as have `GROUP_NODES` nodes, but at least one."""
+        table, turn, nodes = self.table(), [], 0
+        sizes = table.where(condition).groupBy("model_version").agg(F.sum(F.size("nodes")))
+        for version, size in sorted(sizes.collect()):
+            if turn and nodes + size > GROUP_NODES:
+                yield _fetch(table, turn)
+                turn, nodes = [], 0
+            turn, nodes = [*turn, version], nodes + size
+        if turn:
+            yield _fetch(table, turn)
 
     def load(self, version: int | None = None, *, default: str = "latest") -> Model:
         """The model with this version, or else the 'first' or 'latest' one."""
-        table = self.table() if version is None else self.table().where(F.col("model_version") == version)
-        found = self._fetch(table.orderBy("model_version", ascending=default == "first").limit(1))
-        if not found:
+        table = self.table()
+        versions = [found for (found,) in table.select("model_version").collect() if version in (None, found)]
+        if not versions:
             raise MissingInput(f"{self.location} holds no model" + ("" if version is None else f" version {version}"))
-        return found[0]
+        return _fetch(table, [min(versions) if default == "first" else max(versions)])[0]
 
     def save(self, model: Model, version: int) -> None:
-        row = self.spark.createDataFrame(pa.Table.from_struct_array(model.to_arrow()))
-        self.save_all(row.withColumn("model_version", F.lit(version)))
+        first, *others = model.tree_groups() or [model.nodes]
+        parts = [replace(model, nodes=first), *(Model(model.name, nodes=nodes) for nodes in others)]
+        rows = pa.concat_tables(pa.Table.from_struct_array(part.to_arrow()) for part in parts)
+        self.save_all(self.spark.createDataFrame(rows).withColumn("model_version", F.lit(version)))
 
     def save_all(self, models: DataFrame) -> None:
         """Write the versions in a table of models, and leave all other versions as they are."""
@@ -63,9 +77,11 @@ class ModelStore:
         """Where one version's preparation is kept, or the one that all share, out of the table's sight."""
         return f"{self.location}/_preparations/{'shared' if version is None else version}"
 
-    def _fetch(self, rows: DataFrame) -> list[Model]:
-        nodes = sum(size for (size,) in rows.select(F.size("nodes")).collect())
-        if nodes > MOST_NODES:
-            raise ValueError(f"the models hold {nodes} tree nodes, and at most {MOST_NODES} can be sent to tasks")
-        table = rows.toArrow().sort_by("model_version")
-        return [Model.from_arrow(row, row["model_version"].as_py()) for row in table.to_struct_array()] if table else []
+
+def _fetch(table: DataFrame, versions: list[int]) -> list[Model]:
+    rows, models = table.where(F.col("model_version").isin(versions)).toArrow().sort_by("model_version"), []
+    for version, own_rows in groupby(rows.to_struct_array(), lambda row: row["model_version"].as_py()):
+        parts = list(map(Model.from_arrow, own_rows))
+        terms, nodes = pa.concat_tables(part.terms for part in parts), pa.concat_tables(part.nodes for part in parts)
+        models.append(Model(parts[0].name, sum(part.intercept for part in parts), terms, nodes, version))
+    return models

@@ -51,6 +51,14 @@ def locate(spark: SparkSession, data: Inputs, table: str) -> str | Source:
     raise MissingInput(f"{data} holds no {table}, {table}.parquet or {table}.csv")
 
 
+def holds(spark: SparkSession, data: Inputs, table: str) -> bool:
+    try:
+        locate(spark, data, table)
+    except MissingInput:
+        return False
+    return True
+
+
 def is_csv(location: str) -> bool:
     return location.rstrip("/").endswith((".csv", ".csv.gz"))
 

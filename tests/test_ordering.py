@@ -6,11 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from modelwarden.operators import quantiles
 from modelwarden.operators.ordering import number_within, running_totals, sort_rows
 from modelwarden.operators.quantiles import column_medians
 from modelwarden.operators.shift import streak_rule
 from modelwarden.operators.skew import balanced_join
-from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.splitting import cut_by_time, split_by_time
 from modelwarden.operators.state_scan import scan_states
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.workspace import small_table
@@ -70,13 +71,31 @@ def test_a_slice_of_sorted_rows_is_numbered_from_its_start(spark, as_if_huge, st
 
 @pytest.mark.parametrize(
     ("rows", "settings", "sides"),
-    [(90, DEFAULTS, (62, 28)), (100, Settings(train_ratio=0.29), (28, 72)), (90, Settings(stream_limit=5), (62, 5))],
+    [(90, DEFAULTS, (62, 28)), (100, Settings(train_ratio=0.29), (28, 72)), (90, Settings(train_ratio=1), (90, 0))],
 )
 def test_the_cut_is_the_truncated_product_of_doubles(spark, rows, settings, sides):
     split = split_by_time(spark.range(rows).selectExpr("id as transaction_id", "0 as transaction_dt"), settings)
     assert (split.training.count(), split.holdout.count()) == sides
 
 
+@pytest.mark.parametrize("ratio", [0, 0.3, 0.7, 1])
+def test_cutting_without_a_sort_gives_the_same_sides_with_copies_across_the_cut(spark, ratio):
+    keys = spark.range(9_000).selectExpr("if(id between 5000 and 8000, 5000, id) as transaction_id")
+    rows, settings = keys.selectExpr("*", "transaction_id div 7 as transaction_dt"), Settings(train_ratio=ratio)
+    sides, expected = cut_by_time(rows, settings), sorted(rows.collect())
+    assert sorted(sides.training.collect()) == expected[: int(9_000 * ratio)]
+    assert sorted(sides.holdout.collect()) == expected[sides.train_rows :]
+
+
+def test_a_median_is_exact_whether_or_not_its_bracket_holds_it(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id * id as square", "id % 2 as flag")
+    expected = [("square", 40_000, 0, (19_999**2 + 20_000**2) / 2), ("flag", 40_000, 0, 0.5)]
+    [(low, high), _] = quantiles._brackets(rows, rows.columns)
+    assert 16_000**2 < low < high < 24_000**2 and column_medians(rows, rows.columns).collect() == expected
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: [(0, 19_999**2), (0.2, 0.8)])
+    assert column_medians(rows, rows.columns).collect() == expected
+
+
 def test_a_median_lies_midway_between_the_middle_values(spark):
     rows = spark.sql("values (1d, null), (4d, null), (2d, double('nan')), (3d, null), (null, null) as rows(full, void)")
     assert sorted(column_medians(rows, ["full", "void"]).collect()) == [("full", 4, 1, 2.5), ("void", 0, 5, None)]

@@ -8,7 +8,8 @@ from pyarrow import csv
 
 from modelwarden import Settings, Source, cli
 from modelwarden.operators.exports import parse_lines
-from modelwarden.plans import batch_table, features, ingest, ingest_sql, monitoring, profiles, profiles_sql
+from modelwarden.plans import batch_table, features, ingest, ingest_sql, monitoring, profiles, profiles_sql, scoring
+from modelwarden.plans.scoring_sql import TREE_MODEL_SCORES
 from modelwarden.sources import keyed_table, model_store
 from modelwarden.sources.baselines import parse_documents, read_document
 from modelwarden.sources.schemas import IDENTITIES, TRANSACTIONS
@@ -149,10 +150,11 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path, m
     assert_same_rows(tmp_path / "000000000002-snapshot", table.read())
 
 
-def test_models_too_large_to_send_to_tasks_are_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(model_store, "MOST_NODES", 10)
-    with pytest.raises(ValueError, match="18 tree nodes"):
-        model_store.ModelStore.among(spark, awkward).load_all()
+def test_a_long_version_history_is_scored_in_turns(spark, awkward, monkeypatch):
+    monkeypatch.setattr(model_store, "GROUP_NODES", 10)
+    turns = model_store.ModelStore.among(spark, awkward).load_in_turns()
+    assert [[model.version for model in turn] for turn in turns] == [[1, 2], [4, 7]]
+    assert_same_rows(scoring.score_with_tree_models(spark, awkward), duckdb_over(awkward).sql(TREE_MODEL_SCORES))
 
 
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
