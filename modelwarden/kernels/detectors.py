@@ -125,7 +125,7 @@ class PageHinkley(Detector):
     """The two-sided Page-Hinkley test (Page, 1954) with fading sums, restarted after each alarm.
 
     An alarm reports the values since the restart and the rise or fall that exceeded the threshold.
-    The sums fade once per step, which is a value or a group of values.
+    The sums fade once per value. A group counts as so many values that all equal its mean.
     """
 
     delta: float
@@ -141,17 +141,21 @@ class PageHinkley(Detector):
         # Count and sum of the values; the sums that track a rise and a fall; the lowest that each has been.
         fresh = np.array([0.0, 0.0, 0.0, 0.0, math.inf, math.inf])
         state = np.asarray(state) if len(state) else fresh
-        # Undoing the fading over a longer stretch than this would cost precision.
+        # Undoing the fading over more steps than this, or a hundred times as many values, would cost precision.
         longest = int(1 / max(1 - self.fading, 1e-4))
         alarms, done = [], 0
         while done < len(counts):
-            ahead = slice(done, done + min(max(256, int(state[0])), longest))
+            following = counts[done + 1 : done + min(max(256, int(state[0])), longest)]
+            later = np.cumsum(np.append(0, following[: int(100 * longest / counts[done])]))
+            decay = self.fading ** later[later <= 100 * longest]
+            ahead = slice(done, done + len(decay))
             seen = np.cumsum(np.append(state[0], counts[ahead]))[1:]
             total = np.cumsum(np.append(state[1], sums[ahead]))[1:]
             excess = sums[ahead] - counts[ahead] * (total / seen)
             steps = np.stack([excess, -excess]) - counts[ahead] * self.delta
-            decay = self.fading ** np.arange(1, len(seen) + 1)
-            tracks = decay * (state[2:4, None] + np.cumsum(steps / decay, axis=1))
+            if self.fading < 1 and seen[-1] - state[0] > len(seen):
+                steps *= (1 - self.fading ** counts[ahead]) / (counts[ahead] * (1 - self.fading))
+            tracks = decay * (state[2:4, None] * self.fading ** counts[done] + np.cumsum(steps / decay, axis=1))
             lowest = np.minimum(np.minimum.accumulate(tracks, axis=1), state[4:, None])
             rise, fall = tracks - lowest
             fired = (seen >= self.min_values) & (np.maximum(rise, fall) > self.threshold)
@@ -166,18 +170,9 @@ class PageHinkley(Detector):
         return alarms, state
 
 
-def feed_batches(
-    detectors: Sequence[Detector], states: Sequence, signals: Sequence[np.ndarray], features: Sequence[str], size: int
-) -> tuple[list[dict], list[list[float]]]:
-    """Feed whole batches of errors, losses and then `features` to their detectors, and tell what each batch raised."""
-    fed = list(map(Detector.feed, detectors, states or [[]] * len(detectors), signals))
-    quiet = {"error_alarms": 0, "loss_alarms": 0, "error_drift": False, "loss_drift": False}
-    alerts = [quiet | {"alarmed_features": []} for _ in range(len(signals[0]) // size)]
-    for kind, (alarms, _) in zip(("error", "loss"), fed):
-        for batch, row in (divmod(alarm.position, size) for alarm in alarms):
-            alerts[batch][f"{kind}_alarms"] += 1
-            alerts[batch][f"{kind}_drift"] = row == size - 1
-    for feature, (alarms, _) in zip(features, fed[2:]):
-        for alarm in alarms:
-            alerts[alarm.position // size]["alarmed_features"].append(feature)
-    return alerts, [state.tolist() for _, state in fed]
+def alarms_by_batch(alarms: Sequence[Alarm], batches: int, size: int) -> list[dict]:
+    """For each batch of fed values, its number of `alarms`, and whether it `ends_in_alarm`."""
+    found = [{"alarms": 0, "ends_in_alarm": False} for _ in range(batches)]
+    for batch, row in (divmod(alarm.position, size) for alarm in alarms):
+        found[batch] = {"alarms": found[batch]["alarms"] + 1, "ends_in_alarm": row == size - 1}
+    return found

@@ -2,37 +2,29 @@
 
 The rows are neither sorted nor shuffled. Each task reduces its rows to count, sum and spread per slice,
 and a detector then takes a whole slice per step, with its bounds still computed from the true row counts.
+Slices have a fixed length, so their number depends on the period covered and not on the rows in it.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.functions.values import name_at
+from modelwarden.functions.values import floor_div, name_at
 from modelwarden.kernels.detectors import Adwin, Alarm
 from modelwarden.operators.detectors import Watch
 
-MOST_SLICES = 4_096
-FEWEST_SLICE_ROWS = 32
-
 _ALARM = (
     "watch_no int, row_no bigint, slice_rows bigint, first_dt bigint, last_dt bigint, "
     "window_size bigint, statistic double, rising boolean"
 )
 
 
-def find_coarse_alarms(usable: DataFrame, watches: Sequence[Watch]) -> DataFrame:
+def find_coarse_alarms(usable: DataFrame, watches: Sequence[Watch], slice_seconds: int) -> DataFrame:
     """One row per alarm, with its slice: `first_dt`, `last_dt`, `slice_rows` and the last row's `row_no`."""
-    slices = min(max(usable.count() // FEWEST_SLICE_ROWS, 1), MOST_SLICES)
-    borders = usable.approxQuantile("transaction_dt", [at / slices for at in range(slices)], 0.25 / slices)
-    splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="transaction_dt", outputCol="slice").transform(usable)
-
+    sliced = usable.withColumn("slice", floor_div("transaction_dt", slice_seconds))
     signals = F.array(*(watch.values.cast("double") for watch in watches))
     summaries = (
         sliced.select("slice", "transaction_dt", F.posexplode(signals).alias("watch_no", "value"))

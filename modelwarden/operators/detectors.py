@@ -1,14 +1,15 @@
 """Run online change detectors over numbered traffic and roll their alarms up to batches.
 
 A detector has to see its series in order, but nothing else has to be sequential. Rows are sorted and
-packed into arrays block by block on the JVM, and each stream and signal then gets its own group. A long
-stream is taken in legs of bounded length: the detector's state, a few hundred numbers, is written after
-each leg and picked up by the next. So no task holds a whole stream, and a lost task repeats one leg.
+packed into arrays block by block on the JVM, and the blocks of each stream and signal then flow in order
+through one detector, so a task holds only a few blocks at a time. A very long stream is taken in legs: the
+detector's state, a few hundred numbers, is written after each leg, and a lost task repeats only that leg.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,11 @@ from modelwarden.operators.skew import spread_groups
 from modelwarden.settings import Settings
 from modelwarden.sources.workspace import scratch_folder, stage, write_table
 
-# A leg of one signal is about 8 million values, or 130 MB with their ids.
+# A leg of one signal is about 270 million values: a minute or two of work, and 4 GB for its task to sort.
 BLOCK_ROWS = 1_024
-LEG_BLOCKS = 8_192
+LEG_BLOCKS = 262_144
 
+_SERIES = ["stream_id", "watch_no"]
 _OUTPUT = pa.schema(
     {
         "stream_id": pa.int64(),
@@ -118,28 +120,36 @@ def _detect(blocks: DataFrame, watches: Sequence[Watch], states: DataFrame | Non
     """Per stream and watch: a row for each alarm, and one row with the state after the last block."""
     detectors = [watch.detector for watch in watches]
 
-    def feed(group: pa.Table) -> pa.Table:
-        key = group.select(["stream_id", "watch_no"]).slice(0, 1).to_pylist()[0]
-        group = group.sort_by("first_row")
-        state, values, ids = (pc.list_flatten(group[name]).to_numpy() for name in ("state", "values", "ids"))
-        alarms, state = detectors[key["watch_no"]].feed(state, values.astype(np.float64, copy=False))
-        first_row = group["first_row"][0].as_py()
-        found = [
-            {
-                **key,
-                **alarm._asdict(),
-                "row_no": first_row + alarm.position,
-                "transaction_id": ids[alarm.position] if len(ids) else None,
-            }
-            for alarm in alarms
-        ]
-        return pa.Table.from_pylist([*found, {**key, "state": state}], _OUTPUT)
+    def feed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for [key], parts in groupby(_series_parts(batches), lambda part: part.select(_SERIES)[:1].to_pylist()):
+            state = None
+            for part in parts:
+                carried, values, ids = (np.asarray(pc.list_flatten(part[name])) for name in ("state", "values", "ids"))
+                alarms, state = detectors[key["watch_no"]].feed(carried if state is None else state, values)
+                for alarm in alarms:
+                    row_no = pc.min(part["first_row"]).as_py() + alarm.position
+                    tag = ids[alarm.position] if len(ids) else None
+                    yield {**key, **alarm._asdict(), "row_no": row_no, "transaction_id": tag}
+            yield {**key, "state": state}
+
+    def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched(feed(batches), BLOCK_ROWS):
+            yield pa.RecordBatch.from_pylist(list(found), _OUTPUT)
 
     blocks = blocks.withColumn("state", F.lit(None).cast("array<double>"))
     if states is not None:
         blocks = blocks.unionByName(states, allowMissingColumns=True)
-    keys = ["stream_id", "watch_no"]
-    return spread_groups(blocks, *keys).groupBy(*keys).applyInArrow(feed, from_arrow_schema(_OUTPUT))
+    # A carried state has no first row, so it sorts before the blocks of its series.
+    in_order = spread_groups(blocks, *_SERIES).sortWithinPartitions(*_SERIES, "first_row")
+    return in_order.mapInArrow(detect, from_arrow_schema(_OUTPUT))
+
+
+def _series_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches of blocks wherever another series begins."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy() for name in _SERIES])
+        starts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        yield from (batch[first:end] for first, end in pairwise([0, *starts, len(batch)]))
 
 
 def _alarms(found: DataFrame, watches: Sequence[Watch]) -> DataFrame:
@@ -180,6 +190,16 @@ def with_alerts(batches: DataFrame, alarms: DataFrame, batch_size: int) -> DataF
     return with_alert_summary(alerted.withColumn("alarmed_features", F.coalesce("alarmed_features", F.array())))
 
 
+def combined_alerts() -> list[Column]:
+    """Aggregates for the same columns as in `with_alerts`, over rows that tell what one signal raised in a batch."""
+    of_feature = "if(kind = 'feature', array_repeat(signal, int(alarms)), null)"
+    return [
+        *(F.expr(f"sum(if(kind = '{kind}', alarms, 0)) as {kind}_alarms") for kind in ("error", "loss")),
+        *(F.expr(f"bool_or(kind = '{kind}' and ends_in_alarm) as {kind}_drift") for kind in ("error", "loss")),
+        F.expr(f"flatten(collect_list({of_feature})) as alarmed_features"),
+    ]
+
+
 def with_alert_summary(batches: DataFrame) -> DataFrame:
     """Derive the latched `detector_alert` and the figures on features from a batch's alarms."""
     features = F.array_distinct("alarmed_features")

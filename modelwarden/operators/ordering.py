@@ -57,6 +57,10 @@ class Numbered:
     rows: DataFrame
     longest: int
 
+    def staged(self) -> "Numbered":
+        """For several consumers, each of which would otherwise scan, shuffle and number the rows again."""
+        return Numbered(stage(self.rows), self.longest)
+
 
 def _place_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Stage the rows sorted, with `_place`: their partition and their position in it."""

@@ -18,7 +18,7 @@ from modelwarden.plans.inputs import served_traffic, usable_scores
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.schemas import MONITORED_FEATURES
 from modelwarden.sources.tables import Inputs
-from modelwarden.sources.workspace import output_folder, write_table
+from modelwarden.sources.workspace import output_folder, stage, write_table
 
 ADWIN_GRID = {"delta_ppm": (500, 2_000, 5_000, 10_000, 20_000)}
 PAGE_HINKLEY_GRID = {"delta_permille": (1, 10, 50), "alarm_threshold": (5, 15, 30, 60, 100)}
@@ -40,7 +40,7 @@ def _swept_alarms(spark: SparkSession, data: Inputs, grid: Grid, watches: list[W
 
 
 def _monitored_batches(spark: SparkSession, data: Inputs, settings: Settings) -> DataFrame:
-    traffic = served_traffic(spark, data, MONITORED_FEATURES)
+    traffic = served_traffic(spark, data, MONITORED_FEATURES).staged()
     return detectors.detector_monitor(rated_batches(traffic, settings), traffic, MONITORED_FEATURES, settings)
 
 
@@ -91,12 +91,13 @@ def page_hinkley_first_alarm(spark: SparkSession, data: Inputs, settings: Settin
 
 
 def approx_whole_traffic_alarms(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find changes of error rate and log-loss in all traffic as one stream, to within a slice of time.
+    """Find changes of error rate and log-loss in all traffic as one stream, to within `slice_seconds`.
 
     For the errors, `statistic` and `window_size` are the mean and size of ADWIN's remaining window. For
     the loss they are the Page-Hinkley rise or fall, and the rows since that test last restarted.
     """
-    alarms = find_coarse_alarms(usable_scores(spark, data), [error_watch(settings), loss_watch(settings)])
+    watches = [error_watch(settings), loss_watch(settings)]
+    alarms = find_coarse_alarms(usable_scores(spark, data), watches, settings.slice_seconds)
     place = ["row_no", "slice_rows", "first_dt", "last_dt"]
     return alarms.selectExpr("signal as signal_name", *place, _DIRECTION, "statistic", "window_size")
 
@@ -149,8 +150,8 @@ def detector_rule_sweep(spark: SparkSession, data: Inputs, settings: Settings =
 
 def stream_run_summary(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Per stream: its size, baseline and latest quality, and the triggers of both rules with their overlap."""
-    traffic = served_traffic(spark, data, MONITORED_FEATURES)
-    baselines = own_baselines(traffic)
+    traffic = served_traffic(spark, data, MONITORED_FEATURES).staged()
+    baselines = stage(own_baselines(traffic))
     rated = rated_batches(traffic, settings, baselines)
     by_detectors = detectors.detector_monitor(rated, traffic, MONITORED_FEATURES, settings).selectExpr(
         *BATCH_KEYS, "pr_auc", "baseline_pr_auc", "retrain_trigger as detector"

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 # Written into a folder after everything else, to tell a finished write from an interrupted one.
@@ -41,6 +43,21 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def publish_in_order(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move a folder's files to `target` in the order of their names, each newer than all that are there.
+
+    That is the order in which a stream of files takes them. Called again after a stop, it moves those that are left.
+    """
+    system, _ = resolve(spark, target)
+    newest = (resolve(spark, f"{target}/{name}")[1] for name in list_folder(spark, target)[-1:])
+    millis = max([time.time_ns() // 10**6, *(system.getFileStatus(path).getModificationTime() for path in newest)])
+    for number, name in enumerate(list_folder(spark, source), start=1):
+        _, path = resolve(spark, f"{source}/{name}")
+        system.setTimes(path, millis + number, -1)
+        if not system.rename(path, resolve(spark, f"{target}/{prefix}{name}")[1]):
+            raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
 

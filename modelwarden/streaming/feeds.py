@@ -1,19 +1,20 @@
-"""Getting rows into a streaming job, from a landing folder or by replaying a stored table, and out again."""
+"""Getting rows into a streaming job from a landing folder, and out again."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelwarden.operators.ordering import Sorted
 from modelwarden.sources import files
 from modelwarden.sources.schemas import LAYOUTS, ddl
 from modelwarden.sources.tables import Inputs, locate, require_columns
+from modelwarden.sources.workspace import scratch_scope
 
-# These two bound a micro-batch, and with it the rows that one stream can bring to one task.
+# A micro-batch takes this much of a table as it lands, or so many ordered files of about so many rows. That bounds
+# what one stream can bring to one task.
 TRIGGER_BYTES = 64 * 2**20
-DELIVERY_ROWS = 4_000_000
+TRIGGER_FILES, FILE_ROWS = 16, 250_000
 # By default Spark skips files that are a week older than the newest one that it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -21,13 +22,17 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def stream_table(spark: SparkSession, data: Inputs, table: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
-    """The Parquet files of a table as they land, oldest first, with the table's declared schema."""
+def stream_table(spark: SparkSession, data: Inputs, table: str, trigger_bytes: int | None = TRIGGER_BYTES) -> DataFrame:
+    """The Parquet files of a table as they land, oldest first, with the table's declared schema.
+
+    Without `trigger_bytes`, a micro-batch takes all files that are new.
+    """
     location = locate(spark, data, table).rstrip("/")
     if files.list_folder(spark, location):
         require_columns(spark.read.parquet(location).columns, LAYOUTS[table], table)
     parent, _, name = location.rpartition("/")
-    reader = spark.readStream.schema(ddl(LAYOUTS[table])).options(maxBytesPerTrigger=trigger_bytes, **_ANY_AGE)
+    limit = {"maxBytesPerTrigger": trigger_bytes} if trigger_bytes else {}
+    reader = spark.readStream.schema(ddl(LAYOUTS[table])).options(**limit, **_ANY_AGE)
     # As a pattern, the location may be a single file too.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
@@ -55,29 +60,35 @@ def run_available(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(ordered: Sorted, folder: str, job: StreamJob, start: int = 0, fewest_deliveries: int = 2) -> None:
-    """Run a job over stored rows in their order, from row `start` on.
+def run_in_order(
+    arrivals: DataFrame,
+    order: Sequence[str],
+    folder: str,
+    job: StreamJob,
+    admit: Callable[[DataFrame, int], DataFrame] = lambda rows, delivery: rows,
+) -> None:
+    """Run a job over the files that have landed since its last run, with their rows in the given order.
 
-    The rows are delivered to `landing` a stretch at a time, and the job is run after each delivery, so
-    the order depends on no file times. Called again, the replay goes on after the last complete delivery,
-    which also picks up rows that have been added to the end of the order since.
+    A first query takes all new files as one delivery, sorts the rows that `admit` lets through, and publishes them as
+    consecutive files in `ordered`. The job's own query follows that folder in bounded micro-batches. Both keep track of
+    files in their checkpoints, so no row is lost or doubled however it sorts among those of earlier deliveries.
     """
-    spark, landing = ordered.placed.sparkSession, f"{folder}/landing"
-    size = max(min(math.ceil((ordered.total - start) / fewest_deliveries), DELIVERY_ROWS), 1)
-    schema = ordered.rows.drop("row_no").schema
-
-    def run() -> None:
-        run_available(job(spark.readStream.schema(schema).options(**_ANY_AGE).parquet(f"{landing}/*")))
-
-    landed = [name for name in files.list_folder(spark, landing) if files.is_complete(spark, f"{landing}/{name}")]
-    if landed:
-        start = int(landed[-1]) + spark.read.schema(schema).parquet(f"{landing}/{landed[-1]}").count()
-    # Even an empty table is delivered once, so that the job's tables come to exist.
-    firsts = range(start, max(ordered.total, start + (not landed)), size)
-    for first in firsts:
-        delivery = f"{landing}/{first:018d}"
-        ordered.between(first, first + size).drop("row_no").write.parquet(delivery, mode="overwrite")
-        files.mark_complete(spark, delivery)
-        run()
-    if not firsts:
-        run()
+    spark, ordered = arrivals.sparkSession, f"{folder}/ordered"
+
+    def publish(rows: DataFrame, delivery: int) -> None:
+        unpublished = f"{ordered}/_{delivery}"
+        if not files.is_complete(spark, unpublished):
+            with scratch_scope(spark):
+                _into_files(admit(rows, delivery), order).write.parquet(unpublished, mode="overwrite")
+            files.mark_complete(spark, unpublished)
+        files.publish_in_order(spark, unpublished, ordered, f"{delivery:012d}-")
+
+    run_available(arrivals.writeStream.option("checkpointLocation", f"{folder}/deliveries").foreachBatch(publish))
+    reader = spark.readStream.schema(arrivals.schema).options(maxFilesPerTrigger=TRIGGER_FILES, **_ANY_AGE)
+    run_available(job(reader.parquet(ordered)))
+
+
+def _into_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The input partition serves as the last sort key, which lets a flood of copies span files too.
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(rows.count() // FILE_ROWS + 1, *order, "_origin").drop("_origin")

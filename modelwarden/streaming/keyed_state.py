@@ -3,9 +3,11 @@
 The tasks that read the input pack their rows by stream, so the task that holds a busy stream's state gets a
 few blocks of numbers to work on instead of every row to sort and convert. The source's trigger limit bounds
 those blocks. Between micro-batches a stream keeps the rows that still wait and a few hundred numbers per detector.
+A job may split a stream into lanes, such as one per signal, each with its own columns, state and task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from modelwarden.functions.signals import is_usable
+from modelwarden.sources.schemas import ARRIVAL_ORDER
 
 # Lists of numbers that a job carries from batch to batch, such as detector states. Empty at first.
 Notes = list[list[float]]
@@ -22,65 +25,82 @@ Notes = list[list[float]]
 _NUMPY_TYPES = {"bigint": "i8", "int": "i4", "double": "f8"}
 
 
+class Arrivals(NamedTuple):
+    """The new rows of one stream and lane, and the stream's row in the job's table of facts."""
+
+    lane: int
+    rows: np.ndarray
+    facts: Mapping
+
+
 def per_stream(
     scores: DataFrame,
-    values: Mapping[str, Column],
-    advance: Callable[[np.ndarray, tuple | None], tuple[list[dict], tuple]],
+    lanes: Sequence[Mapping[str, Column]],
+    advance: Callable[[Arrivals, tuple | None], tuple[list[dict], tuple]],
     result_schema: str,
     state_schema: str,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Call `advance(rows, state)` with each stream's new usable rows, and emit the results that it returns.
+    """Call `advance(arrivals, state)` with the new usable rows of each stream and lane, and emit its results.
 
-    The rows are a record array of `logged_at`, `transaction_id` and the numeric `values`, in arrival order.
+    The rows are a record array of `logged_at`, `transaction_id` and the lane's numeric values, in arrival order.
+    `facts` has at most one row per stream. It is joined to the packed blocks, of which a busy stream has only a few.
     """
     schema = StructType.fromDDL(f"stream_id bigint, {result_schema}")
-    usable = scores.where(is_usable()).select(
-        "stream_id",
-        F.unix_micros("logged_at").alias("logged_at"),
-        "transaction_id",
-        *(value.alias(name) for name, value in values.items()),
-    )
-    row_type = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in usable.drop("stream_id").dtypes])
+    values = {f"{lane}_{name}": value for lane, own in enumerate(lanes) for name, value in own.items()}
+    usable = scores.where(is_usable()).withColumns(values | {"logged_at": F.unix_micros("logged_at")})
+    usable = usable.select("stream_id", *ARRIVAL_ORDER, *values)
+    columns = [[*ARRIVAL_ORDER, *(f"{lane}_{name}" for name in own)] for lane, own in enumerate(lanes)]
+    kinds = {name: _NUMPY_TYPES[kind] for name, kind in usable.dtypes}
+    row_types = [np.dtype([*zip([*ARRIVAL_ORDER, *own], map(kinds.get, names))]) for own, names in zip(lanes, columns)]
 
     def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = np.asarray(np.rec.fromarrays([frame[name] for name in row_type.names], row_type))
             streams = frame.groupby("stream_id").indices
-            yield pd.DataFrame({"stream_id": list(streams), "block": [rows[at].tobytes() for at in streams.values()]})
+            for lane, row_type in enumerate(row_types):
+                rows = np.asarray(np.rec.fromarrays([frame[name] for name in columns[lane]], row_type))
+                blocks = [rows[at].tobytes() for at in streams.values()]
+                yield pd.DataFrame({"stream_id": list(streams), "lane": lane, "block": blocks})
 
     def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = np.frombuffer(b"".join(block for frame in frames for block in frame["block"]), row_type)
-        results, remembered = advance(rows[np.lexsort((rows["transaction_id"], rows["logged_at"]))], state.getOption)
+        (stream_id, lane), frames = key, list(frames)
+        rows = np.frombuffer(b"".join(block for frame in frames for block in frame["block"]), row_types[lane])
+        rows = rows[np.lexsort((rows["transaction_id"], rows["logged_at"]))]
+        known = {name: frames[0][name].iat[0] for name in fact_names}
+        results, remembered = advance(Arrivals(lane, rows, known), state.getOption)
         state.update(remembered)
         if results:
-            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=key[0])
+            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=stream_id)
 
-    grouped = usable.mapInPandas(pack, "stream_id bigint, block binary").groupBy("stream_id")
+    packed, fact_names = usable.mapInPandas(pack, "stream_id bigint, lane int, block binary"), []
+    if facts is not None:
+        packed, fact_names = packed.join(facts, "stream_id", "left"), facts.drop("stream_id").columns
+    grouped = packed.groupBy("stream_id", "lane")
     return grouped.applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
 def per_batch(
     scores: DataFrame,
-    values: Mapping[str, Column],
+    lanes: Sequence[Mapping[str, Column]],
     batch_size: int,
-    close: Callable[[np.ndarray, Notes], tuple[list[dict], Notes]],
+    close: Callable[[Arrivals, Notes], tuple[list[dict], Notes]],
     result_schema: str,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Call `close(batches, notes)` whenever a stream has filled further batches, and emit its result for each.
 
-    `batches` has one line of rows per batch. The rows also have `score` and `is_fraud`, and each result
-    gets its `batch_id`.
+    The rows of `batches` have one line per batch, and each result gets its `batch_id`. All lanes of a stream close a
+    batch in the same micro-batch.
     """
 
-    def advance(arrived: np.ndarray, state: tuple | None) -> tuple[list[dict], tuple]:
+    def advance(arrived: Arrivals, state: tuple | None) -> tuple[list[dict], tuple]:
         closed, waiting, notes = state or (0, b"", [])
-        rows = np.concatenate([np.frombuffer(waiting, arrived.dtype), arrived])
+        rows = np.concatenate([np.frombuffer(waiting, arrived.rows.dtype), arrived.rows])
         full, results = len(rows) // batch_size, []
         if full:
-            results, notes = close(rows[: full * batch_size].reshape(full, batch_size), notes)
+            results, notes = close(arrived._replace(rows=rows[: full * batch_size].reshape(full, batch_size)), notes)
         numbered = [{"batch_id": batch_id, **result} for batch_id, result in enumerate(results, start=closed)]
         return numbered, (closed + full, rows[full * batch_size :].tobytes(), notes)
 
-    values = {"score": F.col("score"), "is_fraud": F.col("is_fraud"), **values}
     state_schema = "closed_batches bigint, open_batch binary, notes array<array<double>>"
-    return per_stream(scores, values, advance, f"batch_id bigint, {result_schema}", state_schema)
+    return per_stream(scores, lanes, advance, f"batch_id bigint, {result_schema}", state_schema, facts)

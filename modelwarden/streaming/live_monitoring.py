@@ -1,8 +1,8 @@
-"""Run the live monitors over the stored log, and return what they have published.
+"""Run the live monitors over the files of the log that have landed, and return what they have published.
 
-Each job keeps its checkpoint and its tables in the output folder. Run again with the same folder, it
-goes on where it stopped. To follow a landing folder for good, start the same monitor on
-`feeds.stream_table` with a trigger of your choice.
+Each job keeps its checkpoints and its tables in the output folder. Run again with the same folder, it reads
+only the files that are new, and their rows arrive after all earlier ones. To follow a landing folder for good,
+start the same monitor on `feeds.stream_table` with a trigger of your choice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from modelwarden.functions.signals import error_signal, is_usable, loss_signal
 from modelwarden.functions.values import DAY, floor_div
 from modelwarden.operators.detectors import error_watch, feature_watches
-from modelwarden.operators.ordering import sort_rows
 from modelwarden.plans.inputs import saved_baselines
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.keyed_table import KeyedTable
 from modelwarden.sources.schemas import ARRIVAL_ORDER, CLOCK_ORIGIN, MONITORED_FEATURES
-from modelwarden.sources.tables import Inputs, read_table
+from modelwarden.sources.tables import Inputs
 from modelwarden.sources.workspace import output_folder, write_table, write_tables
 from modelwarden.streaming import feeds, monitors
 
 
-def _replay_log(spark: SparkSession, data: Inputs, folder: str, job: feeds.StreamJob, features: bool = True) -> None:
-    log = read_table(spark, data, "served_scores")
-    feeds.replay(sort_rows(log if features else log.drop(*MONITORED_FEATURES), ARRIVAL_ORDER), folder, job)
+def _follow_log(spark: SparkSession, data: Inputs, folder: str, job: feeds.StreamJob, features: bool = True) -> None:
+    log = feeds.stream_table(spark, data, "served_scores", trigger_bytes=None).where(is_usable())
+    feeds.run_in_order(log if features else log.drop(*MONITORED_FEATURES), ARRIVAL_ORDER, folder, job)
 
 
 def live_batch_metrics(
@@ -35,7 +34,7 @@ def live_batch_metrics(
     def job(scores: DataFrame):
         return feeds.appending_to(monitors.batch_metrics(scores, settings), folder, "batch_metrics")
 
-    _replay_log(spark, data, folder, job, features=False)
+    _follow_log(spark, data, folder, job, features=False)
     return spark.read.parquet(f"{folder}/batch_metrics")
 
 
@@ -53,7 +52,7 @@ def live_rolling_monitor(
         batches = monitors.streaks(scores, baselines, MONITORED_FEATURES, settings)
         return feeds.checkpointed(batches, folder).foreachBatch(publish)
 
-    _replay_log(spark, data, folder, job)
+    _follow_log(spark, data, folder, job)
     return spark.read.parquet(f"{folder}/batches").drop("micro_batch")
 
 
@@ -67,7 +66,7 @@ def live_adwin_alarms(
     def job(scores: DataFrame):
         return feeds.appending_to(monitors.alarms(scores, watches), folder, "alarms")
 
-    _replay_log(spark, data, folder, job)
+    _follow_log(spark, data, folder, job)
     return spark.read.parquet(f"{folder}/alarms")
 
 
@@ -77,12 +76,17 @@ def live_detector_triggers(
     """Append to `triggers` when the detectors confirm a batch's drop from its stream's saved baseline."""
     folder, baselines = output_folder(spark, output_dir, "live_detector_triggers"), saved_baselines(spark, data)
 
+    def publish(alerts: DataFrame, micro_batch: int) -> None:
+        # Written first, because the detectors save their state only if all their output is consumed.
+        stored = write_table(alerts, f"{folder}/signal_alerts/micro_batch={micro_batch}")
+        write_table(monitors.triggers(stored, baselines, settings), f"{folder}/triggers/micro_batch={micro_batch}")
+
     def job(scores: DataFrame):
-        triggers = monitors.triggers(scores, baselines, MONITORED_FEATURES, settings)
-        return feeds.appending_to(triggers, folder, "triggers")
+        alerts = monitors.signal_alerts(scores, MONITORED_FEATURES, settings)
+        return feeds.checkpointed(alerts, folder).foreachBatch(publish)
 
-    _replay_log(spark, data, folder, job)
-    return spark.read.parquet(f"{folder}/triggers")
+    _follow_log(spark, data, folder, job)
+    return spark.read.parquet(f"{folder}/triggers").drop("micro_batch")
 
 
 def live_loss_alarms(
@@ -98,7 +102,7 @@ def live_loss_alarms(
     def job(scores: DataFrame):
         return feeds.appending_to(monitors.loss_alarms(scores, settings), folder, "alarms")
 
-    _replay_log(spark, data, folder, job, features=False)
+    _follow_log(spark, data, folder, job, features=False)
     states = spark.read.format("statestore").load(f"{folder}/checkpoint").select("key.*", "value.groupState.*")
     closing = write_tables(
         spark,

@@ -1,7 +1,10 @@
 """Score live traffic and replace the model, while the job runs, when a challenger clearly wins."""
 
+import math
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +12,53 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from modelwarden.functions.signals import is_labelled
 from modelwarden.functions.values import numbers
-from modelwarden.kernels.models import Model
 from modelwarden.operators.enrichment import identities_of, with_identity
 from modelwarden.operators.metrics import group_quality
-from modelwarden.operators.ordering import sort_rows
+from modelwarden.operators.ordering import running_totals
 from modelwarden.operators.policy_steps import Policy
 from modelwarden.operators.preparation import Preparation
 from modelwarden.operators.reports import single_stream
 from modelwarden.operators.scoring import score_of, with_score
-from modelwarden.operators.splitting import split_by_time
+from modelwarden.operators.splitting import cut_by_time
 from modelwarden.operators.succession import follow_policy, starting_cursors
 from modelwarden.operators.versions import retraining_preparation
 from modelwarden.plans.lifecycle import BATCH_LOG
 from modelwarden.session import concurrently
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources import files
+from modelwarden.sources.keyed_table import KeyedTable
 from modelwarden.sources.model_store import ModelStore
-from modelwarden.sources.schemas import TIME_ORDER
+from modelwarden.sources.schemas import TIME_ORDER, ddl
 from modelwarden.sources.tables import Inputs, read_table
 from modelwarden.sources.workspace import output_folder, scratch_scope, stage, write_table
 from modelwarden.streaming import feeds
 
+_LOG = {"model_version": "bigint", **BATCH_LOG}
+
+
+def deploy(folder: str, source: ModelStore, history: DataFrame, identities: DataFrame, settings: Settings) -> None:
+    """Start a deployment with the newest model, and with its preparation and baseline from `history`."""
+    spark, store = source.spark, ModelStore.under(source.spark, folder)
+    model, rows = source.load(), with_identity(history.where(is_labelled()), identities)
+    preparation = retraining_preparation(model, source, rows, settings)
+    scored = with_score(rows, model, preparation).selectExpr("0L as stream_id", "score", "is_fraud")
+    quality, *_ = concurrently(
+        spark,
+        lambda: group_quality(scored, ["stream_id"]).first(),
+        lambda: preparation.save(store.preparation_folder()),
+        lambda: store.save(model, model.version),
+    )
+    stream = single_stream(spark, 0, quality["pr_auc"] if quality else 0.0)
+    write_table(starting_cursors(stream, model.version, settings.batch_size), f"{folder}/cursors/micro_batch=-1")
+
 
 @dataclass(frozen=True)
 class LiveRetraining:
     """A deployment in one folder, which holds everything needed to go on after a stop.
 
+    A winner takes over with the first batch after its evaluation window. That is a fixed row, so the scores and the
+    log agree with each other and don't depend on how the traffic is cut into micro-batches.
+
     Each micro-batch starts from the cursor that the one before it wrote and writes only folders named
     after itself, its first row or a model version, so repeating one after a failure gives the same tables.
     """
@@ -46,72 +70,76 @@ class LiveRetraining:
     policy: Policy
 
     @classmethod
-    def open(cls, folder: str, source: ModelStore, history: DataFrame, identities: DataFrame, settings: Settings):
-        """Resume the deployment. A new one takes the newest model, and its preparation and baseline from `history`."""
-        spark, store = source.spark, ModelStore.under(source.spark, folder)
-        start = f"{folder}/cursors/micro_batch=-1"
-        if not files.is_complete(spark, start):
-            model, rows = source.load(), with_identity(history.where(is_labelled()), identities)
-            preparation = retraining_preparation(model, source, rows, settings)
-            scored = with_score(rows, model, preparation).selectExpr("0L as stream_id", "score", "is_fraud")
-            quality, *_ = concurrently(
-                spark,
-                lambda: group_quality(scored, ["stream_id"]).first(),
-                lambda: preparation.save(store.preparation_folder()),
-                lambda: store.save(model, model.version),
-            )
-            stream = single_stream(spark, 0, quality["pr_auc"] if quality else 0.0)
-            write_table(starting_cursors(stream, model.version, settings.batch_size), start)
-            files.mark_complete(spark, start)
-
+    def open(cls, folder: str, identities: DataFrame, settings: Settings) -> "LiveRetraining":
+        spark, store = identities.sparkSession, ModelStore.under(identities.sparkSession, folder)
         model, preparation = store.load(default="first"), Preparation.load(spark, store.preparation_folder())
-        policy = Policy(model, preparation.features_with(model.features), settings)
+        delay = math.ceil(settings.eval_rows / settings.batch_size)
+        policy = Policy(model, preparation.features_with(model.features), settings, delay)
         return cls(spark, folder, identities, preparation, policy)
 
+    @property
+    def store(self) -> ModelStore:
+        return ModelStore.under(self.spark, self.folder)
+
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         return feeds.checkpointed(transactions, self.folder).foreachBatch(self._process)
 
     def _process(self, transactions: DataFrame, micro_batch: int) -> None:
-        store = ModelStore.under(self.spark, self.folder)
         cursor = self.spark.read.parquet(f"{self.folder}/cursors/micro_batch={micro_batch - 1}")
         version, seen, decided = cursor.select("model_version", "stream_rows", "next_batch").first()
+        size, delay = self.policy.settings.batch_size, self.policy.delay
         with scratch_scope(self.spark):
-            seen += self._score(transactions, store.load(version), seen, micro_batch)
-            # A batch is decided once the rows that its challengers would be compared on are there too.
-            settings = self.policy.settings
-            decidable = max(seen - settings.eval_rows, 0) // settings.batch_size
-            cursor = cursor.withColumns({"stream_rows": F.expr(f"{seen}L"), "batch_limit": F.expr(f"{decidable}L")})
-            traffic = self._traffic_from(decided * settings.batch_size - settings.retrain_rows)
+            rows = self._prepare(transactions, seen)
+            labelled = rows.where(is_labelled()).select(
+                "stream_id", "row_no", "is_fraud", numbers(self.policy.features).alias("features")
+            )
+            seen += write_table(labelled, f"{self.folder}/traffic/{seen:018d}").count()
+            traffic = self._traffic_from(decided * size - self.policy.settings.retrain_rows)
+            limits = {"stream_rows": seen, "batch_limit": max(seen // size - delay, 0)}
+            cursor = cursor.withColumns({name: F.expr(f"{limit}L") for name, limit in limits.items()})
             history = follow_policy(self.policy, traffic, cursor)
-            concurrently(
+            promoted, cursor = concurrently(
                 self.spark,
-                lambda: store.save_all(history.promoted_models.drop("stream_id", "batch_idx")),
-                lambda: write_table(history.batches, f"{self.folder}/batches/micro_batch={micro_batch}"),
+                lambda: stage(history.promoted_models),
                 lambda: write_table(history.cursors, f"{self.folder}/cursors/micro_batch={micro_batch}"),
             )
+            self.store.save_all(promoted.drop("stream_id", "batch_idx"))
 
-    def _score(self, transactions: DataFrame, model: Model, seen: int, micro_batch: int) -> int:
-        """Append to `scores`, and the labelled rows in time order to `traffic`. Returns how many those are."""
+            takeovers = sorted((batch_idx + delay) * size for (batch_idx,) in promoted.select("batch_idx").collect())
+            reigns = enumerate(pairwise([0, *takeovers, seen + 1]), start=version)
+            log = history.batches.select(*_LOG).union(self._undecided(traffic, cursor).select(*_LOG))
+            concurrently(
+                self.spark,
+                lambda: _batch_log(self.spark, self.folder).upsert(log, micro_batch),
+                *(partial(self._serve, rows, micro_batch, number, *reign) for number, reign in reigns),
+            )
+
+    def _prepare(self, transactions: DataFrame, seen: int) -> DataFrame:
+        """The prepared rows. `row_no` is the number of labelled rows that came before, in time order."""
         transactions = stage(transactions)
         joined = with_identity(transactions, stage(identities_of(transactions, self.identities)))
-        scored = stage(
-            self.preparation.apply(joined, self.policy.features).select(
-                "transaction_id",
-                "transaction_dt",
-                "is_fraud",
-                F.expr(f"{model.version}L as model_version"),
-                score_of(model).alias("score"),
-                numbers(self.policy.features).alias("features"),
-            )
+        columns = dict.fromkeys([*TIME_ORDER, "is_fraud", *self.policy.features])
+        rows = stage(self.preparation.apply(joined, self.policy.features).select(*columns, F.expr("0L as stream_id")))
+        counts = F.when(is_labelled(), 1).otherwise(0)
+        counted = running_totals(rows, ["stream_id"], TIME_ORDER, {"labelled": counts}, rows.count())
+        return stage(counted.select(*rows.columns, (F.col("labelled_so_far") - counts + seen).alias("row_no")))
+
+    def _serve(self, rows: DataFrame, micro_batch: int, version: int, start: int, stop: int) -> None:
+        """Score the rows of one version's reign."""
+        scores = rows.where(F.col("row_no").between(start, stop - 1)).select(
+            *TIME_ORDER,
+            "is_fraud",
+            F.when(is_labelled(), F.expr(f"row_no div {self.policy.settings.batch_size} + 1")).alias("batch_idx"),
+            score_of(self.store.load(version)).alias("score"),
         )
-        labelled, _ = concurrently(
-            self.spark,
-            lambda: sort_rows(scored.where(is_labelled()), TIME_ORDER),
-            lambda: write_table(scored.drop("features"), f"{self.folder}/scores/micro_batch={micro_batch}"),
-        )
-        traffic = labelled.rows.selectExpr("0L as stream_id", f"row_no + {seen} as row_no", "is_fraud", "features")
-        write_table(traffic, f"{self.folder}/traffic/{seen:018d}")
-        return labelled.total
+        write_table(scores, f"{self.folder}/scores/micro_batch={micro_batch}/model_version={version}")
+
+    def _undecided(self, traffic: DataFrame, cursor: DataFrame) -> DataFrame:
+        """The full batches whose evaluation windows are still open. No winner can take over before they end."""
+        ahead = cursor.selectExpr("*", "0L as leg", f"stream_rows div {self.policy.settings.batch_size} as stretch_end")
+        ahead = ahead.where("next_batch < stretch_end")
+        batches = replace(self.policy, delay=0).look_ahead(traffic, ahead, triggers=self.policy.delay)
+        return batches.withColumn("promotion", F.when(F.col("retrain_trigger"), "pending"))
 
     def _traffic_from(self, row_no: int) -> DataFrame:
         """The traffic's folders are named after their first rows, so older ones need not be opened."""
@@ -120,18 +148,33 @@ class LiveRetraining:
         return self.spark.read.parquet(*(f"{self.folder}/traffic/{name}" for name in needed))
 
 
+def _batch_log(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/batches", ddl(_LOG), ["batch_idx"])
+
+
 def live_retrain_and_promote(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the later traffic as a stream, retrain on each trigger, and switch to every promoted version.
 
-    The training period gives the preparation and the baseline. Each micro-batch goes to `scores` under
-    the version in force when it arrives. The monitor follows one evaluation window behind and appends its
-    decisions to `batches`, which is the result. Winners are added to `stored_models`.
+    The training period of the files that are there at the first run gives the preparation and the baseline. All other
+    rows go to `scores`, and winners to `stored_models`. Each batch enters `batches`, the result, as soon as it is full.
+    A trigger is 'pending' there until its evaluation window is complete, and 'superseded' if it falls into the
+    evaluation window of a winner.
     """
     folder = output_folder(spark, output_dir, "live_retrain_and_promote")
-    split = split_by_time(read_table(spark, data, "card_transactions"), settings)
-    identities = read_table(spark, data, "device_identities")
-    live = LiveRetraining.open(folder, ModelStore.among(spark, data), split.training, identities, settings)
-    feeds.replay(split.timeline, folder, live.writer, start=split.train_rows)
-    return spark.read.parquet(f"{folder}/batches").select("model_version", *BATCH_LOG)
+    source, identities = ModelStore.among(spark, data), read_table(spark, data, "device_identities")
+
+    def admit(rows: DataFrame, delivery: int) -> DataFrame:
+        if delivery:
+            return rows
+        sides = cut_by_time(rows, settings)
+        deploy(folder, source, sides.training, identities, settings)
+        return sides.holdout
+
+    def job(transactions: DataFrame) -> DataStreamWriter:
+        return LiveRetraining.open(folder, identities, settings).writer(transactions)
+
+    arrivals = feeds.stream_table(spark, data, "card_transactions", trigger_bytes=None)
+    feeds.run_in_order(arrivals, TIME_ORDER, folder, job, admit)
+    return _batch_log(spark, folder).read()

@@ -4,21 +4,25 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.decisions import ZERO_GUARD
-from modelwarden.kernels.detectors import Detector, feed_batches
+from modelwarden.kernels.detectors import Detector, alarms_by_batch
 from modelwarden.kernels.quality import moments, quality
 from modelwarden.operators import detectors
-from modelwarden.operators.batches import with_batch_position, with_drop
+from modelwarden.operators.batches import BATCH_KEYS, with_batch_position, with_drop
 from modelwarden.settings import Settings
-from modelwarden.streaming.keyed_state import Notes, per_batch, per_stream
+from modelwarden.streaming.keyed_state import Arrivals, Notes, per_batch, per_stream
 
 _LOSS_ALARM = "fed_no bigint, transaction_id bigint, direction string"
 _WAITING_ROW = np.dtype([("transaction_id", "i8"), ("transaction_dt", "i8"), ("loss", "f8")])
 
 
+def _outcomes(*features: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in ("score", "is_fraud", *features)}
+
+
 def batch_metrics(scores: DataFrame, settings: Settings) -> DataFrame:
     """The quality of each batch as it fills up."""
 
@@ -26,20 +30,20 @@ def batch_metrics(scores: DataFrame, settings: Settings) -> DataFrame:
         metrics = quality(rows["score"], rows["is_fraud"], settings.classification_threshold)
         return metrics | {"last_transaction_id": rows["transaction_id"][-1], "avg_log_loss": metrics["log_loss"]}
 
-    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
-        return list(map(measure, batches)), notes
+    def close(batches: Arrivals, notes: Notes) -> tuple[list[dict], Notes]:
+        return list(map(measure, batches.rows)), notes
 
     counts = "last_transaction_id bigint, fraud_count bigint"
     schema = f"{counts}, pr_auc double, roc_auc double, avg_log_loss double, f1 double, error_rate double"
-    return per_batch(scores, {}, settings.batch_size, close, schema)
+    return per_batch(scores, [_outcomes()], settings.batch_size, close, schema)
 
 
 def streaks(scores: DataFrame, baselines: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
     """The streak rule for each batch as it fills up. A stream without a baseline is never degraded."""
     limits = np.array([[settings.mean_shift], [settings.std_shift]])
 
-    def advance(rows: np.ndarray, notes: Notes) -> tuple[dict, Notes]:
-        pr_auc, baseline = quality(rows["score"], rows["is_fraud"])["pr_auc"], rows["baseline_pr_auc"][-1]
+    def advance(rows: np.ndarray, baseline: float, notes: Notes) -> tuple[dict, Notes]:
+        pr_auc = quality(rows["score"], rows["is_fraud"])["pr_auc"]
         current = moments(np.stack([rows[name] for name in features]))
         streak = shifted = 0
         if notes:
@@ -51,55 +55,62 @@ def streaks(scores: DataFrame, baselines: DataFrame, features: Sequence[str], se
         result = {"pr_auc": pr_auc, "drift_count": shifted, "streak": streak, "retrain_trigger": trigger}
         return result, [[0.0 if trigger else float(streak)], *current.tolist()]
 
-    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
+    def close(batches: Arrivals, notes: Notes) -> tuple[list[dict], Notes]:
         results = []
-        for rows in batches:
-            result, notes = advance(rows, notes)
+        for rows in batches.rows:
+            result, notes = advance(rows, batches.facts["baseline_pr_auc"], notes)
             results.append(result)
         return results, notes
 
-    values = {name: F.col(name) for name in ("baseline_pr_auc", *features)}
     schema = "pr_auc double, drift_count int, streak bigint, retrain_trigger boolean"
-    return per_batch(scores.join(baselines, "stream_id", "left"), values, settings.batch_size, close, schema)
+    return per_batch(scores, [_outcomes(*features)], settings.batch_size, close, schema, baselines)
+
 
+def signal_alerts(scores: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
+    """What each signal's detector raised in each batch as it fills up. The first signal also rates the batch.
 
-def triggers(scores: DataFrame, baselines: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
-    """The batches that meet the detector rule, as they fill up. A stream without a baseline has none."""
+    Streams without a baseline are watched too, so that their detectors are ready when they get one.
+    """
     watches = detectors.all_watches(features, settings)
-    bank = [watch.detector for watch in watches]
-    values = {f"signal_{at}": watch.values.cast("double") for at, watch in enumerate(watches)}
-    signals = list(values)
-
-    def close(batches: np.ndarray, notes: Notes) -> tuple[list[dict], Notes]:
-        series = [batches[name].ravel() for name in signals]
-        alerts, notes = feed_batches(bank, notes, series, features, settings.batch_size)
-        return [raised | quality(rows["score"], rows["is_fraud"]) for raised, rows in zip(alerts, batches)], notes
-
-    schema = "pr_auc double, error_alarms bigint, loss_alarms bigint, alarmed_features array<string>"
-    batches = per_batch(scores, values, settings.batch_size, close, schema).join(baselines, "stream_id")
-    rated = detectors.with_alert_summary(with_drop(with_batch_position(batches, settings.batch_size)))
-    fired = detectors.with_detector_trigger(rated, settings).where("retrain_trigger")
+    bank = [({"kind": watch.kind, "signal": watch.signal}, watch.detector) for watch in watches]
+    lanes = [{"value": watch.values.cast("double")} for watch in watches]
+    lanes[0] |= _outcomes()
+
+    def close(batches: Arrivals, notes: Notes) -> tuple[list[dict], Notes]:
+        names, detector = bank[batches.lane]
+        found, state = detector.feed(notes[0] if notes else [], batches.rows["value"].ravel())
+        results = [names | raised for raised in alarms_by_batch(found, *batches.rows.shape)]
+        if batches.lane == 0:
+            results = [result | quality(rows["score"], rows["is_fraud"]) for result, rows in zip(results, batches.rows)]
+        return results, [state.tolist()]
+
+    schema = "kind string, signal string, alarms bigint, ends_in_alarm boolean, pr_auc double"
+    return per_batch(scores, lanes, settings.batch_size, close, schema)
+
+
+def triggers(alerts: DataFrame, baselines: DataFrame, settings: Settings) -> DataFrame:
+    """The batches in a micro-batch of `signal_alerts` that meet the detector rule. That takes a baseline."""
+    batches = alerts.groupBy(*BATCH_KEYS).agg(F.max("pr_auc").alias("pr_auc"), *detectors.combined_alerts())
+    rated = with_drop(with_batch_position(batches.join(baselines, "stream_id"), settings.batch_size))
+    fired = detectors.with_detector_trigger(detectors.with_alert_summary(rated), settings).where("retrain_trigger")
     return fired.select("stream_id", "batch_idx", "pr_auc", "relative_pr_auc_drop", "detector_alert", "feature_drifts")
 
 
 def alarms(scores: DataFrame, watches: Sequence[detectors.Watch]) -> DataFrame:
     """The alarms of each watch, at the row that raised them."""
-    bank = {watch.signal: watch.detector for watch in watches}
-
-    def advance(rows: np.ndarray, state: tuple | None) -> tuple[list[dict], tuple]:
-        seen, states = state or (0, [[]] * len(bank))
-        results, after = [], []
-        for (signal, detector), before in zip(bank.items(), states):
-            found, detector_state = detector.feed(before, rows[signal])
-            after.append(detector_state.tolist())
-            for alarm in found:
-                place = {"arrival_no": seen + alarm.position, "transaction_id": rows["transaction_id"][alarm.position]}
-                results.append({"signal_name": signal, **place, "window_size": alarm.window_size})
-        return results, (seen + len(rows), after)
-
-    values = {watch.signal: watch.values.cast("double") for watch in watches}
+    bank = [(watch.signal, watch.detector) for watch in watches]
+
+    def advance(arrived: Arrivals, state: tuple | None) -> tuple[list[dict], tuple]:
+        (signal, detector), (seen, before), results = bank[arrived.lane], state or (0, []), []
+        found, after = detector.feed(before, arrived.rows["value"])
+        for at, window_size, *_ in found:
+            place = {"arrival_no": seen + at, "transaction_id": arrived.rows["transaction_id"][at]}
+            results.append({"signal_name": signal, **place, "window_size": window_size})
+        return results, (seen + len(arrived.rows), after.tolist())
+
+    lanes = [{"value": watch.values.cast("double")} for watch in watches]
     schema = "signal_name string, arrival_no bigint, transaction_id bigint, window_size bigint"
-    return per_stream(scores, values, advance, schema, "rows_seen bigint, detectors array<array<double>>")
+    return per_stream(scores, lanes, advance, schema, "rows_seen bigint, detector array<double>")
 
 
 def loss_alarms(scores: DataFrame, settings: Settings) -> DataFrame:
@@ -112,12 +123,12 @@ def loss_alarms(scores: DataFrame, settings: Settings) -> DataFrame:
     watch = detectors.loss_watch(settings)
     detector = watch.detector
 
-    def advance(arrived: np.ndarray, state: tuple | None) -> tuple[list[dict], tuple]:
-        times = arrived["transaction_dt"]
+    def advance(arrived: Arrivals, state: tuple | None) -> tuple[list[dict], tuple]:
+        times = arrived.rows["transaction_dt"]
         fed, too_late, clock, waiting, test = state or (0, 0, times[0], b"", [])
         clocks = np.maximum(np.maximum.accumulate(times), clock)
         in_time = times >= clocks - settings.lateness
-        accepted = arrived[in_time][list(_WAITING_ROW.names)].astype(_WAITING_ROW)
+        accepted = arrived.rows[in_time][list(_WAITING_ROW.names)].astype(_WAITING_ROW)
         rows = np.concatenate([np.frombuffer(waiting, _WAITING_ROW), accepted])
         rows = rows[np.lexsort((rows["transaction_id"], rows["transaction_dt"]))]
         ready = int(np.searchsorted(rows["transaction_dt"], clocks[-1] - settings.lateness))
@@ -126,7 +137,7 @@ def loss_alarms(scores: DataFrame, settings: Settings) -> DataFrame:
 
     state_schema = "fed_rows bigint, too_late_rows bigint, clock bigint, waiting binary, test array<double>"
     values = {"transaction_dt": F.col("transaction_dt"), "loss": watch.values}
-    return per_stream(scores, values, advance, _LOSS_ALARM, state_schema)
+    return per_stream(scores, [values], advance, _LOSS_ALARM, state_schema)
 
 
 def pending_loss_alarms(states: DataFrame, settings: Settings) -> DataFrame:

@@ -84,6 +84,19 @@ def usable_streams(log: Iterable[dict], order: Sequence[str] = TIME_ORDER) -> di
     return streams
 
 
+def other_metrics(rows: Sequence[dict]) -> dict:
+    """ROC-AUC over all pairs of a fraud and a genuine payment, F1 and log-loss."""
+    genuine, frauds = ([row["score"] for row in rows if row["is_fraud"] == label] for label in (0, 1))
+    wins = [(fraud > other) + (fraud == other) / 2 for fraud in frauds for other in genuine]
+    caught, flagged = sum(score >= 0.5 for score in frauds), sum(row["score"] >= 0.5 for row in rows)
+    likelihoods = frauds + [1 - score for score in genuine]
+    return {
+        "roc_auc": sum(wins) / len(wins) if wins else None,
+        "f1": 2 * caught / max(flagged + len(frauds), 1),
+        "avg_log_loss": -sum(math.log(max(likelihood, 2**-52)) for likelihood in likelihoods) / len(rows),
+    }
+
+
 def detector_rule(
     rows: Sequence[dict], baseline: float, features: Sequence[str] = MONITORED_FEATURES, size: int = 500
 ) -> list[dict]:

@@ -58,7 +58,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(detectors, "BLOCK_ROWS", 110)
     monkeypatch.setattr(detectors, "LEG_BLOCKS", 30)
     monkeypatch.setattr(challengers, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(feeds, "DELIVERY_ROWS", 6_001)
+    monkeypatch.setattr(feeds, "FILE_ROWS", 3_001)
+    monkeypatch.setattr(feeds, "TRIGGER_FILES", 2)
     options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for option, value in options.items():
         spark.conf.set(option, value)

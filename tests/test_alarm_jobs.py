@@ -5,7 +5,10 @@ from itertools import product
 
 import pytest
 
+from modelwarden.operators.coarse_alarms import find_coarse_alarms
+from modelwarden.operators.detectors import error_watch, loss_watch
 from modelwarden.plans import alarms, inputs_sql, monitoring, shifts_sql
+from modelwarden.settings import DEFAULTS
 from modelwarden.sources.schemas import MONITORED_FEATURES
 from tests import by_hand
 from tests.support import assert_same_rows, duckdb_over, pick, records, write_inputs
@@ -128,7 +131,10 @@ def test_monitoring_a_saved_model_with_detectors(spark, awkward, tmp_path):
     expected = by_hand.detector_rule(rows, by_hand.average_precision(rows), list(dict(rows[0]["inputs"])))
     triggers = [batch for batch in expected if batch["retrain_trigger"]]
 
-    result = monitoring.detector_monitor_job(spark, awkward, tmp_path).drop("roc_auc", "f1", "avg_log_loss")
+    for batch in expected:
+        batch |= by_hand.other_metrics(rows[batch["rows_seen"] - 500 : batch["rows_seen"]])
+
+    result = monitoring.detector_monitor_job(spark, awkward, tmp_path)
     assert_same_rows(result, pick(expected, result.columns))
     events = records(tmp_path / "trigger_events")
     assert_same_rows(pick(events, ["batch_idx", "feature_drifts"]), pick(triggers, ["batch_idx", "feature_drifts"]))
@@ -169,3 +175,21 @@ def test_coarse_alarms_come_soon_after_a_change_and_not_before(spark, tmp_path):
     for signal in ("error", "loss"):
         first = next(alarm for alarm in found if alarm["signal_name"] == signal)
         assert first["direction"] == "up" and 4_000 <= first["last_dt"] < 4_100
+
+
+@pytest.mark.parametrize("quiet_rows", [100_000, 10_000_000])
+def test_a_short_burst_alarms_however_long_the_quiet_before_it(spark, quiet_rows):
+    rows = spark.range(-quiet_rows, 5_000).selectExpr(
+        "floor(id / 50) as transaction_dt", "0.1D as score", "int(id % if(id between 0 and 499, 3, 25) = 0) as is_fraud"
+    )
+    found = find_coarse_alarms(rows, [error_watch(DEFAULTS), loss_watch(DEFAULTS)], DEFAULTS.slice_seconds)
+    assert dict(found.groupBy("signal").min("first_dt").collect()) == {"error": 0, "loss": 0}
+
+
+def test_a_series_flows_through_its_detector_in_many_parts(spark, awkward):
+    whole = records(alarms.feature_adwin_alarms(spark, awkward))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert_same_rows(alarms.feature_adwin_alarms(spark, awkward), whole)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

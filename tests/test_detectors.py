@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelwarden.kernels.detectors import Adwin, PageHinkley, feed_batches
+from modelwarden.kernels.detectors import Adwin, PageHinkley, alarms_by_batch
 from tests import by_hand
 
 stretches = st.lists(st.tuples(st.integers(1, 700), st.sampled_from([0, 0.3, 1, 8, 1e3, -1e9])), min_size=1, max_size=6)
@@ -61,12 +61,13 @@ def test_a_constant_series_never_alarms(level):
 
 def test_an_alarm_is_latched_over_its_batch_but_flagged_only_on_the_last_row():
     step = np.repeat([0.0, 100.0], [32, 96])
-    detectors = [Adwin(0.002), PageHinkley(0.01, 30), Adwin(0.002)]
-    [first, _], _ = feed_batches(detectors, [], [step, step, step], ["amount"], 64)
-    assert first == {
-        "error_alarms": 1,
-        "loss_alarms": 1,
-        "error_drift": True,
-        "loss_drift": False,
-        "alarmed_features": ["amount"],
-    }
+    for detector, ends_in_alarm in ((Adwin(0.002), True), (PageHinkley(0.01, 30), False)):
+        first, _ = alarms_by_batch(detector.feed([], step)[0], 2, 64)
+        assert first == {"alarms": 1, "ends_in_alarm": ends_in_alarm}
+
+
+@pytest.mark.parametrize("group_rows", [7, 30_000])
+def test_groups_fade_by_their_rows(group_rows):
+    detector, counts = PageHinkley(0.01, 1e9), np.full(50, float(group_rows))
+    _, by_group = detector.feed_groups([], counts, 0.3 * counts, 0 * counts)
+    np.testing.assert_allclose(by_group[:4], detector.feed([], np.full(50 * group_rows, 0.3))[1][:4], rtol=1e-6)

@@ -11,17 +11,19 @@ from modelwarden.kernels.learners import fit
 from modelwarden.kernels.models import Model, sigmoid
 from modelwarden.kernels.quality import quality
 from modelwarden.operators import policy_steps, succession
-from modelwarden.plans import lifecycle, monitoring, scoring
+from modelwarden.plans import features, lifecycle, monitoring, scoring
 from modelwarden.plans.scoring_sql import VERSION_COMPARISON
 from modelwarden.settings import Settings
 from modelwarden.sources.model_store import ModelStore
 from modelwarden.sources.schemas import CANDIDATES
 from modelwarden.sources.workspace import stage
+from modelwarden.streaming import feeds
 from modelwarden.streaming.live_retraining import live_retrain_and_promote
 from tests import by_hand, samples
-from tests.support import assert_same_rows, duckdb_over, pick, records, write_inputs
+from tests.support import add_rows, assert_same_rows, duckdb_over, pick, records, write_inputs
 
 SMALL = Settings(batch_size=250, retrain_rows=600, eval_rows=300, trees=5, forest_depth=5, top_features=2)
+LIVE = replace(SMALL, train_ratio=0.77)
 NAMES = ["a", "b", "c"]
 
 
@@ -109,6 +111,22 @@ def test_the_full_run_reports_its_triggers_and_promotions(spark, stormy, tmp_pat
     assert summary["in_words"].endswith(f"{summary['trigger_count']} triggers, {len(promotions)} promotions")
     assert summary["stream_rows"] // 250 == len(records(tmp_path / "batch_metrics")) == len(batches)
     assert {batch["baseline_pr_auc"] for batch in batches} == {summary["baseline_pr_auc"]}
+    store = ModelStore.under(spark, tmp_path)
+    assert (store.versions(), store.load().name) == (list(range(1, 2 + len(promotions))), summary["final_model"])
+    current = scoring.score_with_current_model(spark, {"*": stormy, "stored_models": store.location})
+    assert current.first()["model_version"] == 1 + len(promotions)
+
+
+def test_a_run_without_retraining_keeps_its_champion_and_runs_no_leg_twice(spark, stormy, tmp_path, monkeypatch):
+    attempts, run_legs = [], succession._run_legs
+    monkeypatch.setattr(succession, "_run_legs", lambda *given: attempts.append(given[2].count()) or run_legs(*given))
+    monkeypatch.setattr(policy_steps, "SHORTEST_STRETCH", 500)
+    monkeypatch.setattr(succession, "FIRST_LEG_STEPS", 1)
+    features.prepare_features_job(spark, stormy, tmp_path)
+    settings = replace(SMALL, sample_size=2_000, auto_retrain=False)
+    batches = records(lifecycle.sampled_monitor_retrain(spark, tmp_path, settings=settings, folds=2))
+    assert assert_is_history(batches) == [] and any(batch["retrain_trigger"] for batch in batches)
+    assert attempts == [1, 1]
 
 
 def test_every_stream_gets_its_own_version_history(spark, stormy, tmp_path):
@@ -150,8 +168,36 @@ def test_no_traffic_gives_no_batches(spark, empty, job):
     assert job(spark, empty).count() == 0
 
 
-def test_the_live_job_switches_to_a_promoted_version_and_survives_a_crash(spark, stormy, tmp_path, monkeypatch):
-    settings, save_all = replace(SMALL, train_ratio=0.77), ModelStore.save_all
+def served_scores(spark, folder) -> list[dict]:
+    return records(spark.read.parquet(f"{folder}/scores").drop("micro_batch"))
+
+
+@pytest.fixture(scope="module")
+def live_run(spark, stormy, tmp_path_factory):
+    """The batches and scores of a live run that gets all its traffic in one micro-batch."""
+    folder = tmp_path_factory.mktemp("live")
+    return records(live_retrain_and_promote(spark, stormy, folder, LIVE)), served_scores(spark, folder)
+
+
+def test_the_live_job_reports_the_scores_that_it_served(live_run):
+    batches, scores = live_run
+    assert len(scores) == len({row["transaction_id"] for row in scores}) == 9_000 - int(0.77 * 9_000)
+    [labelled] = by_hand.usable_streams([row | {"stream_id": 0} for row in scores]).values()
+    won_at = [batch["batch_idx"] for batch in batches if (batch["promotion"] or "").startswith("promoted")]
+    assert won_at and sorted(batch["batch_idx"] for batch in batches) == list(range(1, len(labelled) // 250 + 1))
+    for batch in batches:
+        own = labelled[batch["rows_seen"] - 250 : batch["rows_seen"]]
+        version = 7 + sum(batch["batch_idx"] > trigger + 2 for trigger in won_at)
+        assert {row["model_version"] for row in own} == {batch["model_version"]} == {version}
+        assert batch["pr_auc"] == pytest.approx(by_hand.average_precision(own))
+
+
+@pytest.mark.parametrize("micro_batches", [2, 7])
+def test_micro_batches_a_crash_and_late_files_lose_no_row(spark, live_run, tmp_path, monkeypatch, micro_batches):
+    monkeypatch.setattr(feeds, "FILE_ROWS", 2_100 // micro_batches)
+    monkeypatch.setattr(feeds, "TRIGGER_FILES", 1)
+    rows, save_all = samples.payments(9_000, random.Random(2)), ModelStore.save_all
+    data = write_inputs(tmp_path / "in", card_transactions=rows, stored_models=samples.MODELS)
 
     def crash_after_a_promotion(store: ModelStore, models) -> None:
         save_all(store, models)
@@ -160,11 +206,12 @@ def test_the_live_job_switches_to_a_promoted_version_and_survives_a_crash(spark,
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the connection"):
         patch.setattr(ModelStore, "save_all", crash_after_a_promotion)
-        live_retrain_and_promote(spark, stormy, tmp_path, settings)
-
-    promotions = assert_is_history(records(live_retrain_and_promote(spark, stormy, tmp_path, settings)))
-    assert ModelStore.under(spark, tmp_path).versions() == list(range(7, 8 + len(promotions)))
-    scores = spark.read.parquet(f"{tmp_path}/scores").toPandas()
-    assert len(scores) == scores["transaction_id"].nunique() == 9_000 - int(0.77 * 9_000)
-    [before], [after] = scores.groupby("micro_batch")["model_version"].unique()
-    assert 7 == before < after
+        live_retrain_and_promote(spark, data, tmp_path, LIVE)
+    assert_same_rows(live_retrain_and_promote(spark, data, tmp_path, LIVE), live_run[0])
+    assert_same_rows(served_scores(spark, tmp_path), live_run[1])
+
+    late = [rows[-500], rows[0] | {"transaction_id": 1}]
+    add_rows(data, "card_transactions", late)
+    live_retrain_and_promote(spark, data, tmp_path, LIVE)
+    served = served_scores(spark, tmp_path)
+    assert_same_rows(pick(served, ["transaction_id"]), pick(live_run[1] + late, ["transaction_id"]))

@@ -32,6 +32,10 @@ def test_no_step_needs_all_rows_in_one_place(spark, awkward, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(job(spark, awkward)))
 
 
+def test_the_run_summary_numbers_its_rows_once(spark, awkward, plan_of):
+    assert not re.search("row_number|served_scores", plan_of(alarms.stream_run_summary(spark, awkward)))
+
+
 def test_scans_read_only_the_rows_and_columns_in_use(spark, awkward, plan_of):
     plan = plan_of(quality.classification_threshold_sweep(spark, awkward))
     assert "ReadSchema: struct<stream_id:bigint,score:double,is_fraud:int>" in plan

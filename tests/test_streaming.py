@@ -15,23 +15,29 @@ from tests.support import add_rows, assert_same_rows, duckdb_over, pick, records
 STOP = datetime(2024, 6, 10, tzinfo=UTC)
 
 
+def is_early(row: dict) -> bool:
+    """One stream lags: all its rows land after the stop, although most were logged long before it."""
+    return row["logged_at"] < STOP and row["stream_id"] != 2
+
+
 @pytest.fixture(scope="module")
 def arrivals(awkward_rows):
     return by_hand.usable_streams(awkward_rows["served_scores"], ARRIVAL_ORDER)
 
 
 @pytest.fixture
-def run_with_a_stop(spark, awkward_rows, tmp_path):
-    """Run a job on the early part of a table, lose its last commit as a crash would, and run it on the whole."""
+def run_with_a_stop(spark, awkward_rows, tmp_path, monkeypatch):
+    """Run a job on the early part of a table, lose its last commits as a crash would, and run it on the whole."""
+    monkeypatch.setattr(feeds, "FILE_ROWS", 400)
 
-    def run(job, table: str = "served_scores", is_early=lambda row: row["logged_at"] < STOP):
+    def run(job, table: str = "served_scores", is_early=is_early):
         rows = awkward_rows[table]
         data = write_inputs(tmp_path / "in", **awkward_rows | {table: filter(is_early, rows)})
         job(spark, data, tmp_path)
-        commits = Path(tmp_path, "checkpoint", "commits")
-        last = max(commits.glob("[0-9]*")).name
-        for name in (last, f".{last}.crc"):
-            (commits / name).unlink()
+        for commits in Path(tmp_path).glob("*/commits"):
+            last = max(commits.glob("[0-9]*")).name
+            for name in (last, f".{last}.crc"):
+                (commits / name).unlink()
         add_rows(data, table, (row for row in rows if not is_early(row)))
         return job(spark, data, tmp_path)
 
@@ -85,6 +91,24 @@ def test_waiting_rows_are_kept_and_late_ones_counted(run_with_a_stop, arrivals,
     assert {row["stream_id"]: row["too_late_rows"] for row in records(tmp_path / "late_rows")} == too_late
 
 
+def test_a_redelivered_copy_arrives_after_the_rows_of_earlier_files(spark, tmp_path):
+    def scores(stream: int, keys) -> list[dict]:
+        alike = {"stream_id": stream, "logged_at": STOP, "score": 0.5, "is_fraud": 1}
+        return [alike | {"transaction_id": key} for key in keys]
+
+    data, settings = write_inputs(tmp_path / "in", served_scores=scores(1, [12, 11, 10])), Settings(batch_size=2)
+    live_monitoring.live_batch_metrics(spark, data, tmp_path, settings)
+    add_rows(data, "served_scores", scores(1, [10]) + scores(2, [2, 1]))
+    published = live_monitoring.live_batch_metrics(spark, data, tmp_path, settings)
+    assert sorted(row[:3] for row in published.collect()) == [(1, 0, 11), (1, 1, 10), (2, 0, 2)]
+
+
+def test_the_signals_of_a_busy_stream_are_watched_by_several_tasks(spark, awkward, tmp_path):
+    live_monitoring.live_adwin_alarms(spark, awkward, tmp_path)
+    states = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").where("key.stream_id = 1")
+    assert len({state.partition_id for state in states.collect()}) > 3
+
+
 def test_rows_that_still_wait_at_the_end_raise_their_alarms(spark, tmp_path):
     alike = {"stream_id": 1, "logged_at": STOP, "score": 0.0}
     rows = [alike | {"transaction_id": n, "transaction_dt": -n, "is_fraud": n // 40} for n in range(80)]
