@@ -12,15 +12,19 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
+    """Random weights, with signs under which a positive first input draws attention and raises the logit."""
+
     def scaled(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
 
+    fed = scaled(2, 3 * hidden, inputs)
+    fed[..., 0] = np.abs(fed[..., 0])
     return {
-        "input": scaled(2, 3 * hidden, inputs),
+        "input": fed,
         "recurrent": scaled(2, 3 * hidden, hidden) / 2,
         "gate_bias": np.zeros((2, 3 * hidden, 1), np.float32),
-        "attention": scaled(2 * hidden),
-        "output": scaled(2 * hidden),
+        "attention": np.abs(scaled(2 * hidden)),
+        "output": np.abs(scaled(2 * hidden)),
         "output_bias": np.zeros(1, np.float32),
     }
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
 from modelwarden.llm import gru
-from modelwarden.llm.text import AT_SPACES_AND_PUNCTUATION, Words, bounds_of, hash_bytes, owners, ranges
+from modelwarden.llm.text import AT_SPACES_AND_PUNCTUATION, Words, bounds_of, hash_bytes, owners, ranges, run_starts
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
+WORST_SHARE = 0.1
 INPUT_SIZE, HIDDEN_SIZE = 8, 8
 CHARACTER_GRAMS = (4, 5, 6, 7)
 # Words and their character n-grams are hashed into one table of 2 ** bits vectors.
 TABLE_BITS = 19
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE, TEXTS_AT_ONCE = 512, 500
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -22,15 +24,18 @@ class Training:
     """A step learns from `texts_per_class` toxic and as many clean texts, whole.
 
     Training ends after `steps` steps or `passes` passes over the smaller class. A step shortens each embedding that it
-    uses by `shrinkage`, which keeps those of uninformative words at zero.
+    uses by `shrinkage`, which keeps those of uninformative words at zero. Embeddings start at zero too, unless their
+    log-odds of toxicity, smoothed with `prior_texts` average texts, lie more than `least_leaning` above the average.
     """
 
     steps: int = 300
     passes: int = 30
     texts_per_class: int = 12
-    rate: float = 0.02
-    table_rate: float = 2.0
+    rate: float = 0.005
+    table_rate: float = 1.0
     shrinkage: float = 0.003
+    prior_texts: float = 8.0
+    least_leaning: float = 1.2
     seed: int = 0
 
 
@@ -56,12 +61,12 @@ class Reading:
         firsts = bounds[text] + np.minimum(ranges(0, counts) * STRIDE_WORDS, overhang[text])
         places = firsts + np.arange(WINDOW_WORDS)[:, None]
         windows = np.append(words.codes, -1)[np.where(places < bounds[text + 1], places, -1)]
-        word_rows = (hash_bytes(words.vocabulary) >> (64 - TABLE_BITS)).astype(np.int64)
-        return cls(windows, counts, word_rows, *_character_grams(words.vocabulary))
+        return cls(windows, counts, *_table_rows(words.vocabulary))
 
 
-def _character_grams(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The table rows of the byte n-grams of each word between two spaces, word by word, and how many each has."""
+def _table_rows(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each word, the rows of each word's byte n-grams between two spaces, and how many of these it has."""
+    word_rows = (hash_bytes(vocabulary) >> (64 - TABLE_BITS)).astype(np.int64)
     sizes = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) + 2
     letters = np.frombuffer(b" " + b"  ".join(vocabulary) + b" " * max(CHARACTER_GRAMS), np.uint8)
     room = np.repeat(sizes, sizes) - ranges(0, sizes)
@@ -71,7 +76,7 @@ def _character_grams(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if length in CHARACTER_GRAMS:
             rows.append(hashes >> (32 - TABLE_BITS))
     counts = sum(np.maximum(sizes - length + 1, 0) for length in CHARACTER_GRAMS)
-    return np.stack(rows, axis=1)[room[:, None] >= CHARACTER_GRAMS], counts
+    return word_rows, np.stack(rows, axis=1)[room[:, None] >= CHARACTER_GRAMS], counts
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,8 @@ class Network:
         """The gradient of the mean log-loss by the weights, the table rows that it touches, and that by these rows."""
         reading = Reading.of(texts)
         passes = list(self._passes(reading))
-        logits, shares = _pool(np.concatenate([done.logits for done in passes]), reading.window_counts)
-        by_window = shares * np.repeat((gru.sigmoid(logits) - labels) / len(labels), reading.window_counts)
+        logits, slopes = _pool(np.concatenate([done.logits for done in passes]), reading.window_counts)
+        by_window = slopes * np.repeat((gru.sigmoid(logits) - labels) / len(labels), reading.window_counts)
         parts = np.split(by_window.astype(self.table.dtype), range(WINDOWS_AT_ONCE, len(by_window), WINDOWS_AT_ONCE))
         by_weights, by_inputs = zip(*(gru.backward(self.weights, done, part) for done, part in zip(passes, parts)))
 
@@ -110,12 +115,35 @@ class Network:
 
 
 def _pool(window_logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's odds are the mean odds of its windows, which its worst window dominates. Also each window's share."""
+    """Each text's logit, and its derivative by each of the text's windows.
+
+    Its odds are the mean odds of its windows, plus `WORST_SHARE` of the worst one's. So a toxic passage counts however
+    much clean text surrounds it, and clean text never adds up to a toxic one.
+    """
     firsts = bounds_of(counts)[:-1]
     worst = np.maximum.reduceat(window_logits, firsts)
     odds = np.exp(window_logits - np.repeat(worst, counts))
-    totals = np.add.reduceat(odds, firsts)
-    return worst + np.log(totals / counts), odds / np.repeat(totals, counts)
+    is_worst = odds == 1
+    weighted = odds / np.repeat(counts, counts)
+    weighted += is_worst * np.repeat(WORST_SHARE / np.add.reduceat(is_worst, firsts), counts)
+    totals = np.add.reduceat(weighted, firsts)
+    return worst + np.log(totals / (1 + WORST_SHARE)), weighted / np.repeat(totals, counts)
+
+
+def _leanings(clean: Sequence[bytes], toxic: Sequence[bytes], training: Training) -> np.ndarray:
+    """For each table row, by how much its smoothed log-odds of being used by a toxic text exceed the least leaning."""
+    uses = np.zeros((2, 2**TABLE_BITS))
+    for label, texts in enumerate((clean, toxic)):
+        for some in batched(dict.fromkeys(texts), TEXTS_AT_ONCE):
+            words = Words.of(some, AT_SPACES_AND_PUNCTUATION)
+            pairs = np.sort(words.codes * np.int64(len(some)) + owners(words.counts))
+            holders = np.bincount(pairs[run_starts(pairs)] // len(some)).astype(float)
+            word_rows, gram_rows, gram_counts = _table_rows(words.vocabulary)
+            np.add.at(uses[label], word_rows, holders)
+            np.add.at(uses[label], gram_rows, np.repeat(holders, gram_counts))
+    shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    by_clean, by_toxic = np.log(uses / shares + training.prior_texts)
+    return np.maximum(by_toxic - by_clean - training.least_leaning, 0)
 
 
 def train(clean: Sequence[bytes], toxic: Sequence[bytes], training: Training) -> Network:
@@ -129,6 +157,7 @@ def train(clean: Sequence[bytes], toxic: Sequence[bytes], training: Training) ->
     network = Network(np.zeros((2**TABLE_BITS, INPUT_SIZE), np.float32), weights)
     if not clean or not toxic:
         return network
+    network.table[:, 0] = _leanings(clean, toxic, training)
     steps = min(training.steps, -(-training.passes * min(len(clean), len(toxic)) // training.texts_per_class))
     shape = steps, training.texts_per_class
     turns = zip(*(np.resize(random.permutation(len(texts)), shape) for texts in (clean, toxic)))

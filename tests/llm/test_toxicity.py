@@ -26,7 +26,7 @@ def test_held_out_texts_are_classified_and_odd_rows_get_a_score(spark):
     texts = [prose(20 + at % 90, at) for at in range(800)]
     rows = [(at, insulting(text, at) if at % 4 == 0 else text) for at, text in enumerate(texts)]
     rows += [*enumerate(ODD_TEXTS, 900), (None, "no id"), rows[0], (998, prose(30_000, 1))]
-    rows += [(999, " ".join([prose(30_000, 1), *(insulting("", at).upper() for at in range(150))]))]
+    rows += [(999, f"{prose(30_000, 1)} {insulting(prose(9, 2), 2).upper()}")]
     documents = table(spark, rows, clashing="toxic score draw")
     labels = [(at, int(at % 4 == 0)) for at in range(600)] + [(None, 1), (1, None), (2, -1), (0, 0), (900, 0)]
     model = toxicity.fit(documents, marks(spark, labels))
