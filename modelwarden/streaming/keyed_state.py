@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -33,20 +33,14 @@ class Arrivals(NamedTuple):
     facts: Mapping
 
 
-def per_stream(
-    scores: DataFrame,
-    lanes: Sequence[Mapping[str, Column]],
-    advance: Callable[[Arrivals, tuple | None], tuple[list[dict], tuple]],
-    result_schema: str,
-    state_schema: str,
-    facts: DataFrame | None = None,
-) -> DataFrame:
-    """Call `advance(arrivals, state)` with the new usable rows of each stream and lane, and emit its results.
+def grouped_arrivals(
+    scores: DataFrame, lanes: Sequence[Mapping[str, Column]], facts: DataFrame | None = None
+) -> tuple[GroupedData, Callable[[int, Iterable[pd.DataFrame]], Arrivals]]:
+    """The usable rows, packed and grouped by `stream_id` and `lane`, and the function that unpacks a lane's group.
 
     The rows are a record array of `logged_at`, `transaction_id` and the lane's numeric values, in arrival order.
     `facts` has at most one row per stream. It is joined to the packed blocks, of which a busy stream has only a few.
     """
-    schema = StructType.fromDDL(f"stream_id bigint, {result_schema}")
     values = {f"{lane}_{name}": value for lane, own in enumerate(lanes) for name, value in own.items()}
     usable = scores.where(is_usable()).withColumns(values | {"logged_at": F.unix_micros("logged_at")})
     usable = usable.select("stream_id", *ARRIVAL_ORDER, *values)
@@ -62,20 +56,37 @@ def per_stream(
                 blocks = [rows[at].tobytes() for at in streams.values()]
                 yield pd.DataFrame({"stream_id": list(streams), "lane": lane, "block": blocks})
 
-    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (stream_id, lane), frames = key, list(frames)
+    def unpack(lane: int, frames: Iterable[pd.DataFrame]) -> Arrivals:
+        frames = list(frames)
         rows = np.frombuffer(b"".join(block for frame in frames for block in frame["block"]), row_types[lane])
-        rows = rows[np.lexsort((rows["transaction_id"], rows["logged_at"]))]
         known = {name: frames[0][name].iat[0] for name in fact_names}
-        results, remembered = advance(Arrivals(lane, rows, known), state.getOption)
-        state.update(remembered)
-        if results:
-            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=stream_id)
+        return Arrivals(lane, rows[np.lexsort((rows["transaction_id"], rows["logged_at"]))], known)
 
     packed, fact_names = usable.mapInPandas(pack, "stream_id bigint, lane int, block binary"), []
     if facts is not None:
         packed, fact_names = packed.join(facts, "stream_id", "left"), facts.drop("stream_id").columns
-    grouped = packed.groupBy("stream_id", "lane")
+    return packed.groupBy("stream_id", "lane"), unpack
+
+
+def per_stream(
+    scores: DataFrame,
+    lanes: Sequence[Mapping[str, Column]],
+    advance: Callable[[Arrivals, tuple | None], tuple[list[dict], tuple]],
+    result_schema: str,
+    state_schema: str,
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """Call `advance(arrivals, state)` with the new usable rows of each stream and lane, and emit its results."""
+    schema = StructType.fromDDL(f"stream_id bigint, {result_schema}")
+    grouped, unpack = grouped_arrivals(scores, lanes, facts)
+
+    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stream_id, lane = key
+        results, remembered = advance(unpack(lane, frames), state.getOption)
+        state.update(remembered)
+        if results:
+            yield pd.DataFrame(results, columns=schema.names).assign(stream_id=stream_id)
+
     return grouped.applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -12,12 +12,13 @@ from modelwarden.functions.signals import error_signal, is_usable, loss_signal
 from modelwarden.functions.values import DAY, floor_div
 from modelwarden.operators.detectors import error_watch, feature_watches
 from modelwarden.plans.inputs import saved_baselines
+from modelwarden.session import ROCKSDB_STATE, configured
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources.keyed_table import KeyedTable
 from modelwarden.sources.schemas import ARRIVAL_ORDER, CLOCK_ORIGIN, MONITORED_FEATURES
 from modelwarden.sources.tables import Inputs
 from modelwarden.sources.workspace import output_folder, write_table, write_tables
-from modelwarden.streaming import feeds, monitors
+from modelwarden.streaming import feeds, loss_monitor, monitors
 
 
 def _follow_log(spark: SparkSession, data: Inputs, folder: str, job: feeds.StreamJob, features: bool = True) -> None:
@@ -100,16 +101,16 @@ def live_loss_alarms(
     folder = output_folder(spark, output_dir, "live_loss_alarms")
 
     def job(scores: DataFrame):
-        return feeds.appending_to(monitors.loss_alarms(scores, settings), folder, "alarms")
-
-    _follow_log(spark, data, folder, job, features=False)
-    states = spark.read.format("statestore").load(f"{folder}/checkpoint").select("key.*", "value.groupState.*")
-    closing = write_tables(
-        spark,
-        folder,
-        pending_alarms=monitors.pending_loss_alarms(states, settings),
-        late_rows=states.select("stream_id", "too_late_rows"),
-    )
+        return feeds.appending_to(loss_monitor.alarms(scores, settings), folder, "alarms")
+
+    with configured(spark, ROCKSDB_STATE):
+        _follow_log(spark, data, folder, job, features=False)
+        closing = write_tables(
+            spark,
+            folder,
+            pending_alarms=loss_monitor.pending_alarms(spark, f"{folder}/checkpoint", settings),
+            late_rows=loss_monitor.progress(spark, f"{folder}/checkpoint").select("stream_id", "too_late_rows"),
+        )
     return spark.read.parquet(f"{folder}/alarms").unionByName(closing["pending_alarms"])
 
 
