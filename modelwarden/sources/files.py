@@ -33,6 +33,11 @@ def list_folder(spark: SparkSession, location: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    system, path = resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
     system, path = resolve(spark, location)

@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 from modelwarden.sources import files
 from modelwarden.sources.workspace import write_table
 
-# After this many sets of changes, the next upsert writes the whole table anew.
+# After this many sets of changes, the next upsert merges them into one.
 MOST_CHANGE_SETS = 16
+# It writes the whole table anew only if they have grown to this share of the snapshot's bytes.
+SNAPSHOT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,17 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
         elif 0 < len(folders) <= MOST_CHANGE_SETS:
             self._commit(rows, version, "changes")
+        elif folders and self._size(folders[1:]) < SNAPSHOT_SHARE * self._size(folders[:1]):
+            self._commit(self._combined([*map(self._read, folders[1:]), rows]), version, "merged")
         else:
             self._commit(self._combined([*map(self._read, folders), rows]), version, "snapshot")
 
     def _current_folders(self) -> list[str]:
-        """The last complete snapshot and the complete changes after it."""
+        """The last complete snapshot and the complete changes after it, of which merged ones replace all earlier."""
         folders = []
         for name in reversed(files.list_folder(self.spark, self.location)):
-            if files.is_complete(self.spark, f"{self.location}/{name}"):
+            is_replaced = folders and folders[0].endswith("merged") and not name.endswith("snapshot")
+            if not is_replaced and files.is_complete(self.spark, f"{self.location}/{name}"):
                 folders.insert(0, name)
                 if name.endswith("snapshot"):
                     break
@@ -68,6 +73,9 @@ class KeyedTable:
     def _next_version(folders: Sequence[str]) -> int:
         return int(folders[-1].partition("-")[0]) + 1 if folders else 0
 
+    def _size(self, names: Sequence[str]) -> int:
+        return sum(files.size_of(self.spark, f"{self.location}/{name}") for name in names)
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.location}/{name}")
 

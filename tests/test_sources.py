@@ -150,6 +150,16 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path, m
     assert_same_rows(tmp_path / "000000000002-snapshot", table.read())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_CHANGE_SETS", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(spark.range(100_000).selectExpr("id", "0 as value"))
+    for value in range(1, 7):
+        table.upsert(spark.range(value, value + 2).selectExpr("id", f"{value} as value"))
+    assert dict(table.read().where("value > 0").collect()) == {key: min(key, 6) for key in range(1, 8)}
+    assert table.read().count() == 100_000 and len(list(tmp_path.glob("*snapshot"))) == 1
+
+
 def test_a_long_version_history_is_scored_in_turns(spark, awkward, monkeypatch):
     monkeypatch.setattr(model_store, "GROUP_NODES", 10)
     turns = model_store.ModelStore.among(spark, awkward).load_in_turns()
