@@ -62,9 +62,10 @@ def fit(
         fitting = np.searchsorted(np.cumsum([row.size for row in rows]), sample_bytes) + 1
         drawn += [row.asDict() for row in rows[:fitting]]
     chosen = F.broadcast(small_table(documents.sparkSession, drawn, "doc_id long, draw long, toxic int"))
-    sample = texts.join(chosen, ["doc_id", "draw"]).withColumn("text", whole_text()).distinct()
-    sample = sample.toArrow().sort_by("draw")
-    clean, toxic = (_lowered(sample.filter(pc.field("toxic") == label)["text"].combine_chunks()) for label in (0, 1))
+    sample = texts.join(chosen, ["doc_id", "draw"]).select("draw", "toxic", whole_text().cast("binary")).distinct()
+    clean, toxic = [], []
+    for _, label, text in sorted(sample.toLocalIterator()):
+        (toxic if label else clean).extend(_lowered(pa.array([text], pa.string())))
     return ToxicityModel(train(clean, toxic, training), math.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1)))
 
 
