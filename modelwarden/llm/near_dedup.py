@@ -60,9 +60,9 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     """For every row: `doc_id`, `n_shingles`, the least id that it reaches as `component_id`, and whether it is `kept`.
 
     Words lie between white space, with A-Z lower-cased. A text of too few words is one shingle, and a null or wordless
-    text has none and is linked with nothing. Rows that share an id are one document with the links of all their texts.
-    A row without an id makes no links. It belongs to the group of an equal set if there is one, and is otherwise kept
-    with a null `component_id`. Other columns are ignored.
+    text has none and is linked with nothing. Repeated rows get the same result. Different texts under one id get a row
+    each, and their groups merge where that id stands for both. A row without an id makes no links: it joins the group
+    of an equal set, or else is kept with a null `component_id`. Other columns are ignored.
     """
     texts = spread_if_few(documents.select(F.col("doc_id").cast("long"), "text"))
     sketched = stage(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))

@@ -1,25 +1,17 @@
 """Giving disk space back during a job whose intermediate tables are as large as its input."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelwarden.session import configured
 from modelwarden.sources import files
 from modelwarden.sources.workspace import scratch_folder, write_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
     """Drop the shuffle files of each action when it ends, for steps that hand on their results as tables."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 class Relay:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from modelwarden.llm import queries, queries_sql
+from modelwarden.llm.__main__ import main
 from modelwarden.sources.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, prose, sorted_rows, table
 from tests.llm.test_toxicity import insulting
@@ -54,3 +55,11 @@ def test_queries_agree_with_their_sql(spark, delivered, query, sql):
     with duckdb.connect() as database:
         database.read_parquet(str(Path(delivered, "documents.parquet"))).create_view("documents")
         assert sorted_rows(query(spark, delivered)) == sorted_rows(database.sql(sql).fetchall())
+
+
+def test_the_command_line_writes_a_querys_result(spark, delivered, tmp_path):
+    main(["licence_families", "--data", delivered, "--output", f"{tmp_path}/licences"])
+    found = spark.read.parquet(f"{tmp_path}/licences").join(queries.read(spark, delivered, "documents"), "doc_id")
+    with_mit = found.where(F.array_contains(F.split("text", "\n"), "Released under the MIT License."))
+    assert {row.family for row in with_mit.collect()} == {"mit"}
+    assert found.where("family != 'unknown' and lower(text) not rlike 'licen|rights'").isEmpty()
