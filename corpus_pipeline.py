@@ -5,12 +5,16 @@ hold benchmark passages. What is left is tokenized and packed. Every stage is wr
 and read again by the next, so a lost executor never costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwarden.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from modelwarden.llm.queries import read
 from modelwarden.llm.scratch import Relay
+from modelwarden.session import build_session
+from modelwarden.sources.workspace import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stages.stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        packing.sequences(run(spark, options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
