@@ -40,8 +40,9 @@ def cut_pieces(documents: DataFrame, capacity: int = 1024, end_id: int = 2, toke
         return [cut(ids[first:stop].tobytes() + end) for first, stop in pairwise(bounds)]
 
     texts = spread_if_few(documents.select("doc_id", "text"))
+    # No list is empty, but for an inner explode Spark would tokenize a second time to make sure of that.
     pieces = texts.select("doc_id", per_text("text", pieces_of, "array<binary>").alias("pieces")).select(
-        "doc_id", F.length(F.col("pieces")[0]).alias("first_bytes"), F.posexplode("pieces").alias("piece", "ids")
+        "doc_id", F.length(F.col("pieces")[0]).alias("first_bytes"), F.posexplode_outer("pieces").alias("piece", "ids")
     )
     return pieces.selectExpr(
         "doc_id",

@@ -38,6 +38,11 @@ def test_rows_that_fit_nowhere_and_clashing_columns(spark):
     assert placed == sorted_rows([(6, "y", 0, 0), (4, "y", 0, 6), *nowhere])
 
 
+def test_texts_are_tokenized_once(spark, capsys):
+    packing.cut_pieces(table(spark, [(1, "a")])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_table(spark):
     assert packing.pack(packing.cut_pieces(table(spark, []))).isEmpty()
 
