@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from modelwarden.llm import katz_math
 from modelwarden.llm.katz_math import RELIABLE_COUNT, Constants, Routing, context_starts, discounted
-from modelwarden.llm.packets import Columns, by_shard, distinct_rows, pack, row_hashes, unpack, unpack_all
+from modelwarden.llm.packets import Columns, by_shard, pack, row_hashes, sorted_runs, unpack, unpack_all
 from modelwarden.llm.scratch import Relay, prompt_shuffle_cleanup
 from modelwarden.llm.text import Words, as_bytes, block_slices, bounds_of, hash_bytes, owners, whole_text
 from modelwarden.operators.skew import spread_if_few
@@ -207,10 +207,15 @@ def _word_packets(shards: int, block: dict) -> Iterator[dict]:
     return _packets(block["sender"], hashes % shards, [], [hashes, counts])
 
 
+def _added_up(records: Columns) -> tuple[Columns, np.ndarray]:
+    """The distinct keys of records whose last column is a count, and the sum for each."""
+    keys, order, firsts = sorted_runs(records[:-1])
+    return keys, np.diff(bounds_of(records[-1].take(order))[np.append(firsts, len(order))])
+
+
 def _number_words(shards: int, shard: int, records: Columns) -> dict:
     """Each shard hands out its own residue class of ids. The commonest words get the least, which pack best."""
-    (hashes,), places = distinct_rows(records[:1])
-    counts = np.bincount(places, records[1]).astype(np.int64)
+    (hashes,), counts = _added_up(records)
     by_count = np.argsort(-counts, kind="stable")
     ids = BOUNDARY + 1 + shard + shards * np.arange(len(hashes))
     packet = pack([ids], [hashes[by_count], counts[by_count]])
@@ -263,19 +268,18 @@ def _pending_grams(length: int, block: dict) -> Columns:
     (tokens,), (pending,) = unpack(block["tokens"]), unpack(block["pending"])
     grams = [tokens[pending]]
     for back in range(1, length):
-        earlier = tokens.take(pending - back, mode="wrap")
+        earlier = np.roll(tokens, back).take(pending)
         grams.insert(0, earlier if back == 1 else np.where(grams[0] == BOUNDARY, BOUNDARY, earlier))
     return grams
 
 
 def _count(length: int, routing: Routing, block: dict) -> Iterator[dict]:
-    grams, places = distinct_rows(_pending_grams(length, block))
-    return _packets(block["sender"], routing.shard_of(grams), grams, [np.bincount(places)])
+    grams, order, firsts = sorted_runs(_pending_grams(length, block))
+    return _packets(block["sender"], routing.shard_of(grams), grams, [np.diff(firsts, append=len(order))])
 
 
 def _merge_counts(frequent_count: float, shard: int, records: Columns) -> dict:
-    grams, places = distinct_rows(records[:-1])
-    counts = np.bincount(places, records[-1]).astype(np.int64)
+    grams, counts = _added_up(records)
     frequent = np.flatnonzero(counts > frequent_count)
     return {
         "shard": shard,
@@ -291,7 +295,7 @@ def _ask(senders: DataFrame, grams_of: Callable[[dict], Columns], model: KatzMod
     no_grams = [np.zeros(0, np.int64)] * (length + 3)
 
     def questions(sender: dict) -> Iterator[dict]:
-        grams, _ = distinct_rows(grams_of(sender))
+        grams, *_ = sorted_runs(grams_of(sender))
         return _packets(sender["sender"], constants.routing.shard_of(grams), grams)
 
     def look_up_grams(stored: dict | None, asked: pa.Table) -> Iterator[dict]:
@@ -303,7 +307,9 @@ def _ask(senders: DataFrame, grams_of: Callable[[dict], Columns], model: KatzMod
 
 def _hear(constants: Constants, asked: Columns, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram that was asked about, its probability if it was seen, else zero and log10 of the backoff weight."""
-    grams, places = distinct_rows(asked)
+    grams, order, firsts = sorted_runs(asked)
+    places = np.empty(len(order), np.int64)
+    places[order] = owners(np.diff(firsts, append=len(order)))
     counts, totals, backoffs = _in_asked_order(constants.routing.shard_of(grams), answers, 3)
     return (discounted(counts, constants.discounts) / np.maximum(totals, 1))[places], backoffs[places]
 

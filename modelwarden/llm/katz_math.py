@@ -16,8 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from modelwarden.llm.packets import Columns, row_hashes
-from modelwarden.llm.text import mix, owners, run_starts
+from modelwarden.llm.packets import Columns, extend_hashes, row_hashes
+from modelwarden.llm.text import run_starts
 
 # Counts above this are taken as they are.
 RELIABLE_COUNT = 5
@@ -64,9 +64,12 @@ class Routing:
 
     def shard_of(self, grams: Columns) -> np.ndarray:
         hashes = row_hashes(grams[:-1], len(grams[0]))
-        is_spread = self.places(hashes) >= 0
-        hashes[is_spread] = mix(hashes[is_spread] ^ grams[-1][is_spread].view(np.uint64))
-        return (hashes >> 32) * self.shards >> 32
+        spread = np.flatnonzero(self.places(hashes) >= 0)
+        hashes[spread] = extend_hashes(hashes[spread], grams[-1][spread])
+        hashes >>= 32
+        hashes *= self.shards
+        hashes >>= 32
+        return hashes
 
     def places(self, context_hashes: np.ndarray) -> np.ndarray:
         """The place of each context among the spread ones, or -1."""
@@ -88,13 +91,13 @@ def answer(constants: Constants, stored: Columns, asked: Columns) -> list[np.nda
     *grams, counts, totals, backoffs = stored
     contexts, firsts = row_hashes(grams[:-1], len(counts)), context_starts(grams)
     asked_contexts = row_hashes(asked[:-1], len(asked[0]))
-    found = find(mix(contexts ^ grams[-1].view(np.uint64)), mix(asked_contexts ^ asked[-1].view(np.uint64)))
+    found = find(extend_hashes(contexts, grams[-1]), extend_hashes(asked_contexts, asked[-1]))
 
     unseen = np.flatnonzero(found < 0)
     spread, own = constants.routing.places(asked_contexts[unseen]), find(contexts[firsts], asked_contexts[unseen])
     backoff = np.zeros(len(found), np.float32)
     backoff[unseen] = np.where(spread >= 0, np.append(constants.backoffs, 0)[spread], np.append(backoffs, 0)[own])
-    of_gram = totals[owners(np.diff(firsts, append=len(counts)))]
+    of_gram = np.repeat(totals, np.diff(firsts, append=len(counts)))
     return [np.append(counts, 0)[found], np.append(of_gram, 0)[found], backoff]
 
 

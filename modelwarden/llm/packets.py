@@ -6,6 +6,7 @@ with the others that one task sends to one shard, it costs about three bytes.
 
 import struct
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ Columns = Sequence[np.ndarray]
 _HEADER, _HEADER_BYTES = "<c?qB", 11
 # Before each compressed plane, which holds one byte of every value: its size.
 _SIZE_BYTES = 4
+_CACHED_ROWS = 2**14
 
 
 def pack(keys: Columns = (), values: Columns = ()) -> bytes:
@@ -78,29 +80,53 @@ def _sums(differences: Columns) -> Iterator[np.ndarray]:
 
 
 def row_hashes(columns: Columns, rows: int) -> np.ndarray:
-    hashes = np.zeros(rows, np.uint64)
-    for column in columns:
-        hashes = mix(hashes ^ column.view(np.uint64))
-    return hashes
-
-
-def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of non-negative 64-bit columns in lexicographic order, and each row's place among them."""
-    key = columns[0]
-    for column in columns[1:]:
-        span = int(column.max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * span >= 2**63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * span + column
-    order = np.argsort(key)
-    firsts = run_starts(key[order])
-    places = np.empty(len(key), np.int32)
-    places[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(key)))
-    return [column[order[firsts]] for column in columns], places
+    return reduce(extend_hashes, columns, np.zeros(rows, np.uint64))
+
+
+def extend_hashes(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The hashes of rows that have one more column. They are mixed in parts that stay in the processor's cache."""
+    extended = hashes ^ column.view(np.uint64)
+    for first in range(0, len(extended), _CACHED_ROWS):
+        extended[first : first + _CACHED_ROWS] = mix(extended[first : first + _CACHED_ROWS])
+    return extended
+
+
+def sorted_runs(columns: Columns) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Sort the rows of non-negative 64-bit columns: the distinct rows, the order, and where in it each of them starts.
+
+    numpy sorts values several times faster than it finds their order. So each pass sorts as many bits of the rows as
+    fit into one word beside the row's position.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits, order = len(positions).bit_length(), None
+    for words in _words_above(columns, position_bits):
+        words = words if order is None else words.take(order)
+        words |= positions
+        words.sort()
+        words &= 2**position_bits - 1
+        order = words.view(np.int64) if order is None else order.take(words.view(np.int64))
+    columns = [column.take(order) for column in columns]
+    firsts = run_starts(*columns)
+    return [column.take(firsts) for column in columns], order, firsts
+
+
+def _words_above(columns: Columns, free_bits: int) -> Iterator[np.ndarray]:
+    """The bits of each row, least significant first, in words whose lowest bits stay free."""
+    words, filled = np.zeros(len(columns[0]), np.uint64), free_bits
+    for column in reversed(columns):
+        rest, bits = column.view(np.uint64), int(column.max(initial=0)).bit_length()
+        while filled + bits > 64:
+            yield words | rest << filled
+            rest, bits = rest >> (64 - filled), bits - (64 - filled)
+            words[:], filled = 0, free_bits
+        words |= rest << filled
+        filled += bits
+    yield words
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that occurs, in ascending order, with its rows in their given order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(shards, kind="stable")
     for first, end in pairwise([*run_starts(shards[order]), len(order)]):
         yield int(shards[order[first]]), order[first:end]

@@ -104,11 +104,11 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert sum(count * kinds * (1 - discounts[count]) for count, kinds in rare.items()) == pytest.approx(rare[1])
 
 
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 2**40])] * 3, st.floats(width=32, allow_nan=False))))
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 2**40, 2**63 - 1])] * 3, st.floats(width=32, allow_nan=False))))
 def test_packets_round_trip_and_rows_sort(rows):
     keys = [np.array([row[at] for row in rows], np.int64) for at in range(3)]
     values = np.array([row[3] for row in rows], np.float32)
     assert list(zip(*packets.unpack(packets.pack(keys, [values])))) == rows
-    distinct, places = packets.distinct_rows(keys)
-    assert list(zip(*distinct)) == sorted({row[:3] for row in rows})
-    assert list(zip(*(column[places] for column in distinct))) == [row[:3] for row in rows]
+    distinct, order, firsts = packets.sorted_runs(keys)
+    assert [rows[at][:3] for at in order] == sorted(row[:3] for row in rows)
+    assert list(zip(*distinct)) == [rows[at][:3] for at in order[firsts]] == sorted({row[:3] for row in rows})
