@@ -40,7 +40,8 @@ SPREAD_PER_SHARD = 4
 _PACKETS = "shard int, sender long, packet binary"
 _COUNTED = "shard int, packet binary, counts_of_counts array<long>, frequent array<long>"
 _SUMS = "array<struct<place: long, total: long, freed: double, covered: double>>"
-_READ = "sender long, doc_ids array<long>, words binary, packet binary"
+_VOCABULARY = "shard int, packet binary, all long, kinds long"
+_READ = "doc_ids array<long>, words binary, packet binary"
 _BLOCKS = "sender long, doc_ids array<long>, tokens binary, pending binary, sums binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -91,9 +92,9 @@ def fit(documents: DataFrame, order: int = 3, folder: str | None = None) -> Katz
     shards = max(-(-size // BLOCK_BYTES), spark.sparkContext.defaultParallelism)
 
     with prompt_shuffle_cleanup(spark), closing(Relay(spark)) as corpus, closing(Relay(spark)) as unfinished:
-        read = corpus.stage(_read(texts.withColumn("doc_id", F.lit(0).cast("long"))))
+        read = corpus.stage(_read(texts.withColumn("doc_id", F.lit(0).cast("long")), shards))
         counted = _each(read, partial(_word_packets, shards), _PACKETS)
-        numbered = _each_group(counted, partial(_number_words, shards), "shard int, packet binary, all long, kinds long")
+        numbered = _each_group(counted, partial(_number_words, shards), _VOCABULARY)
         vocabulary = write_table(numbered, f"{folder}/vocabulary")
         words, kinds = vocabulary.agg(F.zeroifnull(F.sum("all")), F.zeroifnull(F.sum("kinds"))).first()
         model = KatzModel(folder, shards, words + rows, kinds + bool(rows), rows, [])
@@ -103,7 +104,8 @@ def fit(documents: DataFrame, order: int = 3, folder: str | None = None) -> Katz
         for length in range(1, order + 1):
             routing = Routing(shards, spread)
             merge = partial(_merge_counts, model.tokens / (SPREAD_PER_SHARD * shards))
-            grams = unfinished.stage(_each_group(_each(blocks, partial(_count, length, routing), _PACKETS), merge, _COUNTED))
+            counted = _each(blocks, partial(_count, length, routing), _PACKETS)
+            grams = unfinished.stage(_each_group(counted, merge, _COUNTED))
             if length == order:
                 corpus.close()
             frequent = np.array([row[0] for row in grams.select(F.explode("frequent")).collect()], np.int64)
@@ -123,7 +125,7 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     spark = documents.sparkSession
     texts = spread_if_few(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     with prompt_shuffle_cleanup(spark), closing(Relay(spark)) as corpus, closing(Relay(spark)) as replies:
-        blocks = corpus.stage(_encode(corpus.stage(_read(texts)), model))
+        blocks = corpus.stage(_encode(corpus.stage(_read(texts, model.shards)), model))
         for length, constants in reversed(list(enumerate(model.orders, 1))):
             answers = replies.stage(_ask(blocks, partial(_pending_grams, length), model, length))
             blocks = corpus.stage(_each_pair(blocks, answers, "sender", partial(_back_off, length, constants), _BLOCKS))
@@ -182,10 +184,9 @@ def _in_asked_order(shards: np.ndarray, answers: pa.Table, width: int) -> list[n
     return [column[places] for column in unpack_all(answers["packet"])]
 
 
-def _read(texts: DataFrame) -> DataFrame:
-    """Blocks of documents, each with the sorted hashes of its distinct words and its words as places among them."""
-    schema = _READ.removeprefix("sender long, ")
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _read(texts: DataFrame, shards: int) -> DataFrame:
+    """Blocks of documents. `words` has each distinct word's hash and count, and `packet` all that encoding needs."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_READ))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,11 +196,11 @@ def _read(texts: DataFrame) -> DataFrame:
                 block = {
                     "doc_ids": batch["doc_id"][rows].to_pylist(),
                     "words": pack(values=[hashes, np.bincount(words.codes)]),
-                    "packet": pack(values=[words.codes, words.counts]),
+                    "packet": pack(values=[words.codes, words.counts, hashes % shards]),
                 }
                 yield pa.RecordBatch.from_pylist([block], arrow_schema)
 
-    return texts.mapInArrow(split, schema).withColumn("sender", F.monotonically_increasing_id())
+    return texts.mapInArrow(split, _READ).withColumn("sender", F.monotonically_increasing_id())
 
 
 def _word_packets(shards: int, block: dict) -> Iterator[dict]:
@@ -235,8 +236,8 @@ def _encode(read: DataFrame, model: KatzModel) -> DataFrame:
         return _answers(asked, answer)
 
     def encode(block: dict, answers: pa.Table) -> Iterator[dict]:
-        codes, words = unpack(block["packet"])
-        ids, counts = _in_asked_order(unpack(block["words"])[0] % model.shards, answers, 2)
+        codes, words, shards = unpack(block["packet"])
+        ids, counts = _in_asked_order(shards, answers, 2)
         ids, counts = np.append(ids, BOUNDARY), np.append(counts, model.texts)
         codes, firsts = np.insert(codes, np.cumsum(words), -1), bounds_of(words + 1)[:-1]
         add_one = np.log10((counts + 1) / (model.tokens + model.distinct_tokens + 1))
@@ -249,7 +250,7 @@ def _encode(read: DataFrame, model: KatzModel) -> DataFrame:
 
     asked = _each(read.select("sender", "words"), partial(_word_packets, model.shards), _PACKETS)
     answers = _each_pair(model.table(read.sparkSession, "vocabulary"), asked, "shard", look_up_words, _PACKETS)
-    return _each_pair(read, answers, "sender", encode, _BLOCKS)
+    return _each_pair(read.drop("words"), answers, "sender", encode, _BLOCKS)
 
 
 def _answers(asked: pa.Table, answer: Callable[[Columns], Columns]) -> Iterator[dict]:
@@ -306,7 +307,7 @@ def _ask(senders: DataFrame, grams_of: Callable[[dict], Columns], model: KatzMod
 
 
 def _hear(constants: Constants, asked: Columns, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram that was asked about, its probability if it was seen, else zero and log10 of the backoff weight."""
+    """For each n-gram asked about, its probability if it was seen, else zero and log10 of the backoff weight."""
     grams, order, firsts = sorted_runs(asked)
     places = np.empty(len(order), np.int64)
     places[order] = owners(np.diff(firsts, append=len(order)))
