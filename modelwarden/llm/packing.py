@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few sequences of a fixed length as possible, cutting only longer documents.
 
-The driver sees only a histogram of lengths, from which `packing_plan` works out places for the first, second and so
-on piece of each length. The pieces are numbered within their length in parallel and look their place up.
+Only a histogram of lengths is collected, from which `packing_plan` works out places for the first, second and so on
+piece of each length. The pieces are numbered within their length in parallel and look their place up.
 """
 
 from collections import Counter
