@@ -29,8 +29,10 @@ def fit(
     That prose is a sample of at most `sample_texts` texts, drawn by hash from those of at most `sample_text_bytes`.
     """
     short = documents.select("text").where(F.octet_length("text") <= sample_text_bytes)
-    drawn = short.withColumn("draw", F.xxhash64("text")).orderBy("draw").limit(sample_texts).select(whole_text())
-    texts = sorted({text.encode() for (text,) in drawn.collect()})
+    # Every partition offers its best draws, so these are chosen first and only then are their texts fetched.
+    draws = short.select(F.xxhash64("text").alias("draw")).distinct().orderBy("draw").limit(sample_texts).collect()
+    drawn = short.where(F.xxhash64("text").isin([draw for (draw,) in draws])).select(whole_text()).distinct()
+    texts = sorted(text.encode() for (text,) in drawn.collect())
     return train(templates, [paragraph for text in texts for paragraph in paragraphs_of(text)])
 
 
