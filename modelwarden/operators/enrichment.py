@@ -9,6 +9,9 @@ from modelwarden.functions.signals import is_probability, is_usable
 from modelwarden.operators.skew import balanced_join
 from modelwarden.sources.schemas import CANDIDATES
 
+# Identities are read from at most this many stretches of ids.
+ID_STRETCHES = 32
+
 
 def with_identity(transactions: DataFrame, identities: DataFrame) -> DataFrame:
     """Left-join identities, one row per matching pair. Names that both sides use get `_x` and `_y`."""
@@ -19,10 +22,15 @@ def with_identity(transactions: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def identities_of(transactions: DataFrame, identities: DataFrame) -> DataFrame:
-    """The identities of a few staged transactions, found without shuffling or even reading all the others."""
-    first, last = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = identities.where(F.col("transaction_id").between(first, last))
-    return nearby.join(transactions, "transaction_id", "left_semi")
+    """The identities of a few staged transactions, found without shuffling or even reading all the others.
+
+    The scan skips the gaps between the ids, so one late transaction doesn't bring in all the weeks since.
+    """
+    ends = F.min("transaction_id"), F.max("transaction_id")
+    first, last = transactions.agg(*map(F.zeroifnull, ends)).first()
+    stretches = transactions.groupBy(F.width_bucket("transaction_id", F.lit(first), F.lit(last), ID_STRETCHES - 1))
+    nearby = (f"transaction_id between {low}L and {high}L" for _, low, high in stretches.agg(*ends).collect())
+    return identities.where(" or ".join(nearby) or "false").join(transactions, "transaction_id", "left_semi")
 
 
 def with_shadow_scores(served: DataFrame, shadow: DataFrame) -> DataFrame:
