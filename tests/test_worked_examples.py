@@ -1,24 +1,109 @@
 """Small cases worked out by hand, and the tables that jobs write beside their results."""
 
+import math
+from statistics import fmean, pstdev
+
 import pytest
 
-from modelwarden.plans import ingest, promotion, quality, splits
+from modelwarden.plans import ingest, monitoring, promotion, quality, splits
 from modelwarden.sources.schemas import CANDIDATES, IDENTITIES, MONITORED_FEATURES, TRANSACTIONS
-from tests.samples import export_lines
+from tests.samples import export_lines, logistic_model
 from tests.support import records, write_inputs
 
 
+def payment(number: int, is_fraud: int | None, **columns) -> dict:
+    return {"transaction_id": number, "stream_id": 1, "transaction_dt": number, "is_fraud": is_fraud} | columns
+
+
+def write_scores(folder, rows: int, bad_batches: tuple[int, ...]) -> str:
+    """A perfect model that scores everything the wrong way round in some batches, and one perfect challenger."""
+    served, shadows = [], []
+    for number in range(rows):
+        fraud = int(number % 10 == 0)
+        scores = (0.6, 0.4) if number // 500 in bad_batches else (0.1, 0.9)
+        served.append(payment(number, fraud, score=scores[fraud], v1=number / 2))
+        shadows.append(payment(number, fraud) | dict.fromkeys(CANDIDATES, 0.5) | {"random_forest": float(fraud)})
+    return write_inputs(folder, served_scores=served, shadow_scores=shadows)
+
+
 @pytest.fixture(scope="module")
 def two_bad_batches(tmp_path_factory):
-    """A perfect model that scores everything the wrong way round in batches 2 and 53, and one perfect challenger."""
-    served, shadows = [], []
-    for number in range(27_800):
-        fraud, is_wrong = number % 10 == 0, number // 500 in (2, 53)
-        keys = {"transaction_id": number, "stream_id": 1, "transaction_dt": number, "is_fraud": int(fraud)}
-        scores = (0.6, 0.4) if is_wrong else (0.1, 0.9)
-        served.append(keys | {"score": scores[fraud], "v1": number / 2})
-        shadows.append(keys | dict.fromkeys(CANDIDATES, 0.5) | {"random_forest": float(fraud)})
-    return write_inputs(tmp_path_factory.mktemp("bad"), served_scores=served, shadow_scores=shadows)
+    return write_scores(tmp_path_factory.mktemp("bad"), 27_800, bad_batches=(2, 53))
+
+
+def test_every_kind_of_fault_is_counted_with_its_repeats(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        card_transactions=[payment(*row) for row in [(1, 0), (1, 0), (2, None), (3, -1), (4, 1)]],
+        device_identities=[{"transaction_id": number} for number in (1, 1, 1, 9, 9)],
+        served_scores=[payment(n, 0, score=score) for n, score in [(1, 0.5), (1, 0.5), (2, math.nan), (4, 1), (8, 87)]],
+    )
+    assert dict(ingest.validate_inputs(spark, data).collect()) == {
+        "transaction_rows": 5,
+        "repeated_transactions": 1,
+        "pending_labels": 1,
+        "invalid_labels": 1,
+        "without_identity": 3,
+        "never_scored": 1,
+        "join_extra_rows": 4,
+        "repeated_identities": 3,
+        "orphan_identities": 2,
+        "repeated_scores": 1,
+        "invalid_scores": 2,
+        "orphan_scores": 1,
+    }
+
+
+def test_a_gap_makes_integers_doubles_and_stray_text_makes_them_strings(spark, tmp_path):
+    # The repeated header and the last two lines are corrupted on purpose.
+    header = "whole,gappy,ratio,stray"
+    lines = [header, "1,NA,1e3,2", '"-2",7,5,n/a', header, "x,x", 'x,x,x,"x']
+    data = write_inputs(tmp_path, transaction_lines=export_lines({"a.csv": lines}))
+    assert sorted(ingest.infer_export_schema(spark, data).collect()) == [
+        ("transaction", "gappy", "double", 2, 1, 0),
+        ("transaction", "ratio", "double", 2, 0, 0),
+        ("transaction", "stray", "string", 2, 0, 1),
+        ("transaction", "whole", "bigint", 2, 0, 0),
+    ]
+
+
+def test_a_challenger_takes_over_only_if_the_champion_stays_bad(spark, tmp_path):
+    data = write_scores(tmp_path, 4_200, bad_batches=(1, 4, 5, 6))
+    assert sorted(promotion.shadow_promotion_backtest(spark, data).drop("stream_id").collect()) == [
+        (0, "champion", 1, False, None),
+        (1, "champion", pytest.approx(0.1), True, None),
+        (2, "champion", 1, False, None),
+        (3, "champion", 1, False, None),
+        (4, "champion", pytest.approx(0.1), True, "random_forest"),
+        *((batch, "random_forest", 1, False, None) for batch in (5, 6, 7)),
+    ]
+
+
+def test_larger_batches_dilute_a_bad_stretch_until_it_goes_unnoticed(spark, two_bad_batches):
+    found = {size: rest for size, *rest in quality.batch_size_sweep(spark, two_bad_batches).collect()}
+    for size, dropped, qualities, degraded in [
+        (250, 50, [0.1] * 4 + [1] * 107, 4),
+        (500, 300, [0.1] * 2 + [1] * 53, 2),
+        (1_000, 800, [1 / 2 + 50 / 550] * 2 + [1] * 25, 2),
+        (2_000, 1_800, [3 / 4 + 50 / 650] + [1] * 12, 0),
+    ]:
+        assert found[size] == pytest.approx([len(qualities), dropped, 0, fmean(qualities), pstdev(qualities), degraded])
+
+
+def test_the_report_triggers_where_features_shift_in_the_third_bad_batch(spark, tmp_path):
+    """`v1` alone decides the score and misleads in batches 1 to 3. The counts, whose weights cancel, double in 3."""
+    payments = []
+    for number in range(10_000):
+        fraud, batch = int(number % 10 == 0), (number - 7_000) // 500
+        levels = (12, 11) if 1 <= batch <= 3 else (10, 13)
+        payments.append(payment(number, fraud, v1=levels[fraud]) | dict.fromkeys(["c1", "c2", "c3"], 1 + (batch >= 3)))
+    model = logistic_model(1, -20.0, v1=1.0, c1=0.5, c2=-0.25, c3=-0.25)
+    data = write_inputs(tmp_path, card_transactions=payments, stored_models=[model])
+    expected = {("baseline", ""): 1 / 2 + 150 / 1_650, ("trigger", "3"): 1, ("feature_drift", "v1"): 2}
+    expected |= {("feature_drift", name): 1 for name in ("c1", "c2", "c3")}
+    expected |= {("pr_auc", str(batch)): value for batch, value in enumerate([1, 0.1, 0.1, 0.1, 1, 1])}
+    found = monitoring.drift_report_job(spark, data).collect()
+    assert {(series, item): amount for series, item, amount in found} == pytest.approx(expected)
 
 
 def test_windows_are_clipped_at_both_ends_of_the_stream(spark, two_bad_batches):
