@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.values import numbers, texts
 from modelwarden.operators.preparation import UNSEEN, Preparation, category_features, feature_columns
+from modelwarden.operators.skew import spread_if_few
 from modelwarden.operators.splitting import cut_by_time
 from modelwarden.plans.inputs import labelled_rows
 from modelwarden.session import concurrently
@@ -35,10 +36,9 @@ def prepare_features_job(
     folder = output_folder(spark, output_dir, "prepare_features_job")
     rows = labelled_rows(spark, data)
     preparation = Preparation.learn(rows, feature_columns(rows), settings.max_missing)
+    filled = preparation.apply(spread_if_few(rows)).select(*NOT_FEATURES, *preparation.features)
     prepared, _ = concurrently(
-        spark,
-        lambda: write_table(preparation.apply(rows).select(*NOT_FEATURES, *preparation.features), f"{folder}/prepared"),
-        lambda: preparation.save(f"{folder}/preparation"),
+        spark, lambda: write_table(filled, f"{folder}/prepared"), lambda: preparation.save(f"{folder}/preparation")
     )
     result = prepared.select("transaction_id", "is_fraud", numbers(preparation.features).alias("features"))
     report = result.agg(
