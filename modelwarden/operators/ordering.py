@@ -19,6 +19,8 @@ from modelwarden.sources.workspace import small_table, stage
 
 # Running totals of long groups are taken over ranges of this many rows, enough of them to hash evenly.
 RANGE_ROWS = 16_384
+# Up to this many ranges or long groups are written into a query. More, at most four per partition, are broadcast.
+MOST_LITERALS = 256
 # `monotonically_increasing_id` keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -41,9 +43,14 @@ class Sorted:
     def between(self, start: int, stop: int) -> DataFrame:
         """The rows from `start` up to `stop`, with `row_no` counted from `start`. Others are not read."""
         range_no, position = f"int(shiftright(_place, {_POSITION_BITS}))", f"(_place & {2**_POSITION_BITS - 1})"
-        range_start = f"array({', '.join(f'{first - start}L' for first in self.starts)})[{range_no}]"
         chosen = self.placed.where(f"_place >= {self._place(start)} and _place < {self._place(stop)}")
-        return chosen.selectExpr("*", f"{range_start} + {position} as row_no").drop("_place")
+        if len(self.starts) <= MOST_LITERALS:
+            range_start = f"array({', '.join(f'{first - start}L' for first in self.starts)})[{range_no}]"
+        else:
+            starts = [{"_range": at, "_start": first - start} for at, first in enumerate(self.starts)]
+            starts = F.broadcast(small_table(chosen.sparkSession, starts, "_range int, _start bigint"))
+            chosen, range_start = chosen.join(starts, F.expr(f"_range = {range_no}")), "_start"
+        return chosen.selectExpr("*", f"{range_start} + {position} as row_no").drop("_place", "_range", "_start")
 
     def _place(self, row_no: int) -> int:
         range_no = bisect_right(self.starts, row_no) - 1
@@ -92,13 +99,16 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str]) -> Numbered:
     if not sizes:
         return Numbered(rows.withColumns(numbers), longest)
 
-    is_long = F.col(key).isin(*sizes)
     firsts = accumulate(sizes.values(), initial=0)
     spans = [{key: value, "_first": first, "group_rows": sizes[value]} for value, first in zip(sizes, firsts)]
     spans = small_table(rows.sparkSession, spans, f"{key} {dict(rows.dtypes)[key]}, _first bigint, group_rows bigint")
-    spread = sort_rows(rows.where(is_long), [key, *order]).rows.join(F.broadcast(spans), key)
+    if len(sizes) <= MOST_LITERALS:
+        long, short = rows.where(F.col(key).isin(*sizes)), rows.where(~F.col(key).isin(*sizes))
+    else:
+        long, short = (rows.join(F.broadcast(spans), key, how).select(*rows.columns) for how in ("semi", "anti"))
+    spread = sort_rows(long, [key, *order]).rows.join(F.broadcast(spans), key)
     spread = spread.withColumn("row_no", F.col("row_no") - F.col("_first")).drop("_first")
-    return Numbered(rows.where(~is_long).withColumns(numbers).unionByName(spread), longest)
+    return Numbered(short.withColumns(numbers).unionByName(spread), longest)
 
 
 def rank_short_list(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Exact quantiles that never hold a group's values in one buffer."""
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwarden.functions.values import double_sql, doubles_sql, number_sql, numbers
+from modelwarden.functions.values import doubles_sql, numbers
 from modelwarden.operators.ordering import running_totals
+from modelwarden.operators.skew import spread_if_few
 from modelwarden.sources.workspace import small_table, stage
 
 # Medians are bracketed from this share of the rows, on a grid of this many quantiles.
@@ -52,7 +54,7 @@ def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of `rows` per `feature_no` and `value`, counted before the shuffle."""
-    return stack_numbers(rows, columns).groupBy("feature_no", "value").agg(F.count("*").alias("rows"))
+    return _counted(stack_numbers(rows, columns))
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,15 +63,11 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A sample brackets each median. Values outside the bracket count as infinitely low or high, which keeps all ranks
     but leaves only the bracket to be sorted. A miss shows as a median that is not finite, and then all is sorted.
     """
-    bracketed = [
-        f"case when {number_sql(name)} < {double_sql(bracket[0])} then double('-inf') "
-        f"when {number_sql(name)} > {double_sql(bracket[1])} then double('inf') else `{name}` end as `{name}`"
-        if bracket
-        else f"`{name}`"
-        for name, bracket in zip(columns, _brackets(rows, columns))
-    ]
-    for values in (rows.selectExpr(*bracketed), rows):
-        medians = exact_quantiles(value_counts(values, columns), ["feature_no"], {"median_value": 0.5})
+    values = stack_numbers(spread_if_few(rows.select(*columns)), columns)
+    low, high = (f"{doubles_sql(ends)}[feature_no]" for ends in _brackets(rows, columns))
+    clamped = f"case when value < {low} then double('-inf') when value > {high} then double('inf') else value end"
+    for attempt in (values.withColumn("value", F.expr(clamped)), values):
+        medians = exact_quantiles(_counted(attempt), ["feature_no"], {"median_value": 0.5})
         found = {row["feature_no"]: row.asDict() for row in medians.collect()}
         if all(math.isfinite(row["median_value"] or 0) for row in found.values()):
             break
@@ -78,13 +76,17 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(rows.sparkSession, records, _MEDIANS)
 
 
-def _brackets(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, float] | None]:
-    """For each column, the sample's quantiles six standard errors to either side of its median, if it has them."""
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy("feature_no", "value").agg(F.count("*").alias("rows"))
+
+
+def _brackets(rows: DataFrame, columns: Sequence[str]) -> tuple[list[float], list[float]]:
+    """The sample's quantiles six standard errors below and above each median. Too few values bracket everything."""
     sample = stack_numbers(rows.select(*columns).sample(SAMPLED_SHARE, seed=0), columns).dropna()
     steps = F.percentile_approx("value", F.expr(doubles_sql(at / STEPS for at in range(STEPS + 1))), 4 * STEPS)
-    brackets = [None] * len(columns)
+    lows, highs = [-sys.float_info.max] * len(columns), [sys.float_info.max] * len(columns)
     for at, count, quantiles in sample.groupBy("feature_no").agg(F.count("*"), steps).collect():
         reach = math.ceil(STEPS * 3 / math.sqrt(count)) + 1
         if reach < STEPS // 2:
-            brackets[at] = quantiles[STEPS // 2 - reach], quantiles[STEPS // 2 + reach]
-    return brackets
+            lows[at], highs[at] = quantiles[STEPS // 2 - reach], quantiles[STEPS // 2 + reach]
+    return lows, highs

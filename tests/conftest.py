@@ -50,6 +50,7 @@ def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 500)
     monkeypatch.setattr(ordering, "RANGE_ROWS", 97)
+    monkeypatch.setattr(ordering, "MOST_LITERALS", 1)
     monkeypatch.setattr(batches, "SECTION_ROWS", 1_200)
     monkeypatch.setattr(state_scan, "BLOCK_STEPS", 4)
     monkeypatch.setattr(preparation, "INLINE_BYTES", 300)

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from modelwarden.operators import quantiles
+from modelwarden.operators import ordering, quantiles
 from modelwarden.operators.ordering import number_within, running_totals, sort_rows
 from modelwarden.operators.quantiles import column_medians
 from modelwarden.operators.shift import streak_rule
@@ -30,7 +30,9 @@ def skewed(spark):
     return rows.selectExpr("if(id % 3 = 0, id % 40, 0) as key", "if(id % 3 = 1, 5, id) as time")
 
 
-def test_a_hot_group_and_a_flood_of_copies_are_numbered_across_tasks(skewed, as_if_huge):
+@pytest.mark.parametrize("literals", [0, 256])
+def test_a_hot_group_and_a_flood_of_copies_are_numbered_across_tasks(skewed, as_if_huge, monkeypatch, literals):
+    monkeypatch.setattr(ordering, "MOST_LITERALS", literals)
     numbered = number_within(skewed, "key", ["time"])
     rows = numbered.rows.toPandas().sort_values("row_no")
     for _, group in rows.groupby("key"):
@@ -90,9 +92,9 @@ def test_cutting_without_a_sort_gives_the_same_sides_with_copies_across_the_cut(
 def test_a_median_is_exact_whether_or_not_its_bracket_holds_it(spark, monkeypatch):
     rows = spark.range(40_000).selectExpr("id * id as square", "id % 2 as flag")
     expected = [("square", 40_000, 0, (19_999**2 + 20_000**2) / 2), ("flag", 40_000, 0, 0.5)]
-    [(low, high), _] = quantiles._brackets(rows, rows.columns)
+    [low, _], [high, _] = quantiles._brackets(rows, rows.columns)
     assert 16_000**2 < low < high < 24_000**2 and column_medians(rows, rows.columns).collect() == expected
-    monkeypatch.setattr(quantiles, "_brackets", lambda *_: [(0, 19_999**2), (0.2, 0.8)])
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: ([0, 0.2], [19_999**2, 0.8]))
     assert column_medians(rows, rows.columns).collect() == expected
 
 
