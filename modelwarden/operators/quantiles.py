@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.values import doubles_sql, numbers
 from modelwarden.operators.ordering import running_totals
-from modelwarden.operators.skew import spread_if_few
 from modelwarden.sources.workspace import small_table, stage
 
 # Medians are bracketed from this share of the rows, on a grid of this many quantiles.
@@ -63,7 +62,7 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A sample brackets each median. Values outside the bracket count as infinitely low or high, which keeps all ranks
     but leaves only the bracket to be sorted. A miss shows as a median that is not finite, and then all is sorted.
     """
-    values = stack_numbers(spread_if_few(rows.select(*columns)), columns)
+    values = stack_numbers(rows, columns)
     low, high = (f"{doubles_sql(ends)}[feature_no]" for ends in _brackets(rows, columns))
     clamped = f"case when value < {low} then double('-inf') when value > {high} then double('inf') else value end"
     for attempt in (values.withColumn("value", F.expr(clamped)), values):

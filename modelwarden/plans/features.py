@@ -36,7 +36,7 @@ def prepare_features_job(
     folder = output_folder(spark, output_dir, "prepare_features_job")
     rows = labelled_rows(spark, data)
     preparation = Preparation.learn(rows, feature_columns(rows), settings.max_missing)
-    filled = preparation.apply(spread_if_few(rows)).select(*NOT_FEATURES, *preparation.features)
+    filled = preparation.apply(spread_if_few(rows, "transaction_id")).select(*NOT_FEATURES, *preparation.features)
     prepared, _ = concurrently(
         spark, lambda: write_table(filled, f"{folder}/prepared"), lambda: preparation.save(f"{folder}/preparation")
     )
