@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from modelwarden.llm.memory import release_freed_memory
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Work arrays are some tens of times larger than the text, so tasks take it in blocks of about this many bytes.
 BLOCK_BYTES = 4 * 2**20
@@ -58,6 +60,7 @@ def per_text(
 
     def compute_blocks(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(texts[rows]), arrow_type) for rows in block_slices(texts, block_bytes)]
+        release_freed_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(compute_blocks, spark_type)(whole_text(text))
