@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwarden.llm import decontamination, line_dedup, near_dedup, packing, toxicity
+from modelwarden.llm.memory import prefer_small_batches
 from modelwarden.llm.queries import read
 from modelwarden.llm.scratch import Relay
 from modelwarden.session import build_session
@@ -19,6 +20,7 @@ from modelwarden.sources.workspace import scratch_scope
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the table `labels`, and drop the documents that are more likely toxic than not."""
+    prefer_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, read(spark, sf_dir, "labels")))
 
 
@@ -29,16 +31,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that five-word shingles link at a similarity of 0.8. Empty texts all stay."""
+    prefer_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the table `benchmark`."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their ids and places. `packing.sequences` joins them up."""
+    prefer_small_batches(spark)
     return packing.pack(packing.cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
