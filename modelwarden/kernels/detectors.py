@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A detector makes about a dozen copies of the values that it works on, so it takes only this many at a time.
+PIECE_VALUES = 131_072
+
 
 class Alarm(NamedTuple):
     position: int
@@ -28,9 +31,12 @@ class Detector:
         raise NotImplementedError
 
     def feed(self, state, values: np.ndarray) -> tuple[list[Alarm], np.ndarray]:
-        present = np.flatnonzero(~np.isnan(values))
-        alarms, state = self.feed_groups(state, np.ones(len(present)), values[present], np.zeros(len(present)))
-        return [alarm._replace(position=int(present[alarm.position])) for alarm in alarms], state
+        alarms = []
+        for start in range(0, max(len(values), 1), PIECE_VALUES):
+            present = start + np.flatnonzero(~np.isnan(values[start : start + PIECE_VALUES]))
+            found, state = self.feed_groups(state, np.ones(len(present)), values[present], np.zeros(len(present)))
+            alarms += [alarm._replace(position=int(present[alarm.position])) for alarm in found]
+        return alarms, state
 
     def feed_groups(self, state, counts, sums, squares) -> tuple[list[Alarm], np.ndarray]:
         raise NotImplementedError

@@ -31,6 +31,8 @@ from modelwarden.sources.workspace import scratch_folder, stage, write_table
 # A leg of one signal is about 270 million values: a minute or two of work, and 4 GB for its task to sort.
 BLOCK_ROWS = 1_024
 LEG_BLOCKS = 262_144
+# Of the thousands of blocks in an Arrow batch, this many are unpacked at a time.
+PART_BLOCKS = 128
 
 _SERIES = ["stream_id", "watch_no"]
 _OUTPUT = pa.schema(
@@ -145,11 +147,12 @@ def _detect(blocks: DataFrame, watches: Sequence[Watch], states: DataFrame | Non
 
 
 def _series_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches of blocks wherever another series begins."""
+    """Cut sorted batches of blocks wherever another series begins, and into parts of bounded size."""
     for batch in batches:
         keys = np.stack([batch[name].to_numpy() for name in _SERIES])
         starts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        yield from (batch[first:end] for first, end in pairwise([0, *starts, len(batch)]))
+        for first, end in pairwise([0, *starts, len(batch)]):
+            yield from (batch[at : min(at + PART_BLOCKS, end)] for at in range(first, end, PART_BLOCKS))
 
 
 def _alarms(found: DataFrame, watches: Sequence[Watch]) -> DataFrame:
