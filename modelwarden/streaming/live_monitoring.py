@@ -22,8 +22,12 @@ from modelwarden.streaming import feeds, loss_monitor, monitors
 
 
 def _follow_log(spark: SparkSession, data: Inputs, folder: str, job: feeds.StreamJob, features: bool = True) -> None:
+    """The monitors keep their state per stream, so a delivery is taken stream by stream, each in its order of arrival.
+
+    A stream's state is then loaded and saved about once per delivery, rather than in every micro-batch.
+    """
     log = feeds.stream_table(spark, data, "served_scores", trigger_bytes=None).where(is_usable())
-    feeds.run_in_order(log if features else log.drop(*MONITORED_FEATURES), ARRIVAL_ORDER, folder, job)
+    feeds.run_in_order(log if features else log.drop(*MONITORED_FEATURES), ["stream_id", *ARRIVAL_ORDER], folder, job)
 
 
 def live_batch_metrics(
