@@ -7,6 +7,7 @@ from modelwarden.functions.signals import METRIC_CLIP, loss_signal, predicted
 from modelwarden.operators.enrichment import collapse_copies
 from modelwarden.operators.metrics import banded_ranking_quality, group_quality
 from modelwarden.operators.scoring import rank_features, score_with_each, with_score
+from modelwarden.operators.skew import split_off_repeats
 from modelwarden.operators.splitting import cut_by_time
 from modelwarden.operators.versions import preparation_for
 from modelwarden.plans.inputs import joined_rows, labelled_rows
@@ -48,7 +49,10 @@ def score_with_tree_models(spark: SparkSession, data: Inputs) -> DataFrame:
     """Score each distinct transaction with every saved forest and boosted model."""
     store, rows = ModelStore.among(spark, data), joined_rows(spark, data)
     has_trees = F.col("model_name").isin("random_forest", "gradient_boosting")
-    distinct = collapse_copies(rows, ["is_fraud", *store.inputs(has_trees)])
+    columns = ["is_fraud", *store.inputs(has_trees)]
+    # Grouping holds every wide row of a task in memory, so only the ids that repeat are grouped.
+    once, repeated = split_off_repeats(rows.select("transaction_id", *columns), "transaction_id")
+    distinct = once.unionByName(collapse_copies(repeated, columns).drop("copies"))
     return score_with_each(distinct, store, rows, has_trees).drop("is_fraud")
 
 
