@@ -91,4 +91,6 @@ def run_in_order(
 def _into_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # The input partition serves as the last sort key, which lets a flood of copies span files too.
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(rows.count() // FILE_ROWS + 1, *order, "_origin").drop("_origin")
+    ranged = marked.repartitionByRange(rows.count() // FILE_ROWS + 1, *order, "_origin").drop("_origin")
+    # Sorted within its file as well, a stream's rows are read together and pack into few blocks.
+    return ranged.sortWithinPartitions(*order)

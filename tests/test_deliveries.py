@@ -15,3 +15,8 @@ def test_a_stream_lies_in_few_files_of_a_delivery(spark, tmp_path, monkeypatch):
     live_monitoring.live_batch_metrics(spark, write_inputs(tmp_path / "in", served_scores=scores), tmp_path)
     streams = [pq.read_table(file)["stream_id"].unique() for file in tmp_path.glob("ordered/0*.parquet")]
     assert 20 <= sum(map(len, streams)) < 20 + len(streams)
+
+
+def test_rows_are_in_order_within_their_file(spark):
+    rows = spark.range(200).selectExpr("id % 7 as stream_id", "id as transaction_id")
+    assert feeds._into_files(rows, rows.columns).collect() == sorted(rows.collect())
