@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.signals import is_probability, is_usable
 from modelwarden.operators.skew import balanced_join, hot_keys, is_broadcast, split_off_repeats, spread_by_size
-from modelwarden.sources.schemas import CANDIDATES
+from modelwarden.sources.schemas import CANDIDATES, IDENTITIES
 from modelwarden.sources.workspace import stage
 
 # Identities are read from at most this many stretches of ids.
@@ -40,6 +40,12 @@ def _join_in_two_steps(transactions: DataFrame, identities: DataFrame) -> DataFr
     return joined.selectExpr("*", *merged).drop("_repeated", *once.columns[1:])
 
 
+def by_table(columns: Sequence[str]) -> list[list[str]]:
+    """Columns of joined rows in one or two groups. Read apart from those of identities, the others need no shuffle."""
+    groups = ([name for name in columns if (name in IDENTITIES) == of_identities] for of_identities in (False, True))
+    return list(filter(None, groups)) or [[]]
+
+
 def identities_of(transactions: DataFrame, identities: DataFrame) -> DataFrame:
     """The identities of a few staged transactions, found without shuffling or even reading all the others.
 

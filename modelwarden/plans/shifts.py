@@ -1,9 +1,12 @@
 """Compare each batch's features with the batch before, and apply the streak rule to every stream."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelwarden.operators.batches import BATCH_KEYS, rated_batches
+from modelwarden.operators.enrichment import by_table
 from modelwarden.operators.ordering import number_within
 from modelwarden.operators.preparation import Preparation, numeric_features
 from modelwarden.operators.shift import feature_shifts, rolling_monitor, streak_rule, with_shifted_features
@@ -34,9 +37,13 @@ def all_feature_drift_scan(spark: SparkSession, data: Inputs, settings: Settings
     rows = labelled_rows(spark, data)
     measures = [name for name in numeric_features(rows) if name != CLOCK]
     preparation = Preparation.learn(rows, measures, settings.max_missing)
-    filled = preparation.apply(rows).select("stream_id", *TIME_ORDER, *preparation.features)
+
+    def shifts_of(features: list[str]) -> DataFrame:
+        filled = preparation.apply(rows, features).select("stream_id", *TIME_ORDER, *features)
+        return feature_shifts(number_within(filled, "stream_id", TIME_ORDER).rows, features, settings)
+
     per_stream = (
-        feature_shifts(number_within(filled, "stream_id", TIME_ORDER).rows, preparation.features, settings)
+        reduce(DataFrame.union, map(shifts_of, by_table(preparation.features)))
         .groupBy("feature", "stream_id")
         .agg(F.count_if(F.col("batch_id") > 0).alias("compared"), F.count_if("drifted").alias("drifts"))
     )
