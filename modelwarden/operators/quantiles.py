@@ -2,12 +2,14 @@
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwarden.functions.values import doubles_sql, numbers
+from modelwarden.operators.enrichment import by_table
 from modelwarden.operators.ordering import running_totals
 from modelwarden.sources.workspace import small_table, stage
 
@@ -51,6 +53,16 @@ def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return rows.select(*keep, F.posexplode(numbers(columns)).alias("feature_no", "value"))
 
 
+def stack_by_table(columns: Sequence[str], stack: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+    """`feature_no` and `value` as from `stack(columns)`, with each table's columns read in a pass of their own."""
+
+    def part(own: Sequence[str]) -> DataFrame:
+        places = F.lit([columns.index(name) for name in own]).cast("array<int>")
+        return stack(own).select(places[F.col("feature_no")].alias("feature_no"), "value")
+
+    return reduce(DataFrame.union, map(part, by_table(columns)))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of `rows` per `feature_no` and `value`, counted before the shuffle."""
     return _counted(stack_numbers(rows, columns))
@@ -62,7 +74,7 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A sample brackets each median. Values outside the bracket count as infinitely low or high, which keeps all ranks
     but leaves only the bracket to be sorted. A miss shows as a median that is not finite, and then all is sorted.
     """
-    values = stack_numbers(rows, columns)
+    values = stack_by_table(columns, lambda own: stack_numbers(rows, own))
     low, high = (f"{doubles_sql(ends)}[feature_no]" for ends in _brackets(rows, columns))
     clamped = f"case when value < {low} then double('-inf') when value > {high} then double('inf') else value end"
     for attempt in (values.withColumn("value", F.expr(clamped)), values):
@@ -81,10 +93,10 @@ def _counted(values: DataFrame) -> DataFrame:
 
 def _brackets(rows: DataFrame, columns: Sequence[str]) -> tuple[list[float], list[float]]:
     """The sample's quantiles six standard errors below and above each median. Too few values bracket everything."""
-    sample = stack_numbers(rows.select(*columns).sample(SAMPLED_SHARE, seed=0), columns).dropna()
+    sample = stack_by_table(columns, lambda own: stack_numbers(rows.select(*own).sample(SAMPLED_SHARE, seed=0), own))
     steps = F.percentile_approx("value", F.expr(doubles_sql(at / STEPS for at in range(STEPS + 1))), 4 * STEPS)
     lows, highs = [-sys.float_info.max] * len(columns), [sys.float_info.max] * len(columns)
-    for at, count, quantiles in sample.groupBy("feature_no").agg(F.count("*"), steps).collect():
+    for at, count, quantiles in sample.dropna().groupBy("feature_no").agg(F.count("*"), steps).collect():
         reach = math.ceil(STEPS * 3 / math.sqrt(count)) + 1
         if reach < STEPS // 2:
             lows[at], highs[at] = quantiles[STEPS // 2 - reach], quantiles[STEPS // 2 + reach]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from modelwarden.operators import quantiles
 from modelwarden.operators.enrichment import with_identity
 from modelwarden.session import configured
 from modelwarden.sources.workspace import stage
@@ -29,3 +30,12 @@ def test_a_pass_over_transaction_columns_shuffles_nothing(sides, capsys):
     values.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert_same_rows(values, sides[0].join(sides[1], "transaction_id", "left").select("v1"))
+
+
+def test_medians_of_transaction_columns_are_counted_apart_from_identities(sides, monkeypatch, capsys):
+    counted, columns = quantiles._counted, ["device_type", "v1"]
+    expected = quantiles.column_medians(sides[0].join(sides[1], "transaction_id", "left"), columns)
+    monkeypatch.setattr(quantiles, "_counted", lambda values: values.explain() or counted(values))
+    assert_same_rows(quantiles.column_medians(with_identity(*sides), columns), expected)
+    _, shuffled = capsys.readouterr().out.split("ShuffledHashJoin")
+    assert "v1" not in shuffled
