@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelwarden.functions.values import category, double_sql, name_at, number_sql
 from modelwarden.operators.ordering import sort_rows
-from modelwarden.operators.quantiles import column_medians
+from modelwarden.operators.quantiles import column_medians, stack_by_table
 from modelwarden.session import concurrently
 from modelwarden.sources import files
 from modelwarden.sources.schemas import CLOCK, NOT_FEATURES
@@ -161,8 +161,8 @@ def _learn_codes(rows: DataFrame, features: Sequence[str]) -> tuple[list[ColumnF
     if not features:
         return [], small_table(rows.sparkSession, [], _DICTIONARY)
     counts = (
-        rows.select(F.posexplode(F.array(*features)).alias("column_no", "value"))
-        .groupBy("column_no", category("value").alias("category"))
+        stack_by_table(features, lambda own: rows.select(F.posexplode(F.array(*own)).alias("feature_no", "value")))
+        .groupBy(F.col("feature_no").alias("column_no"), category("value").alias("category"))
         .agg(F.count("*").alias("row_count"), F.expr("count_if(value is null) as missing_count"))
     )
     entries = sort_rows(counts, ["column_no", "category"]).rows

@@ -2,7 +2,7 @@
 
 import pytest
 
-from modelwarden.operators import quantiles
+from modelwarden.operators import preparation, quantiles
 from modelwarden.operators.enrichment import with_identity
 from modelwarden.session import configured
 from modelwarden.sources.workspace import stage
@@ -39,3 +39,12 @@ def test_medians_of_transaction_columns_are_counted_apart_from_identities(sides,
     assert_same_rows(quantiles.column_medians(with_identity(*sides), columns), expected)
     _, shuffled = capsys.readouterr().out.split("ShuffledHashJoin")
     assert "v1" not in shuffled
+
+
+def test_categories_of_transactions_are_counted_apart_from_identities(sides, monkeypatch, capsys):
+    sort_rows = preparation.sort_rows
+    monkeypatch.setattr(preparation, "sort_rows", lambda counts, order: counts.explain() or sort_rows(counts, order))
+    learned = preparation.Preparation.learn(with_identity(*sides), ["device_type", "product_code"])
+    codes = learned.dictionary.where("column_name = 'product_code'").select("category", "code")
+    _, shuffled = capsys.readouterr().out.split("ShuffledHashJoin")
+    assert "product_code" not in shuffled and sorted(codes.collect()) == [("0", 0), ("1", 1), ("2", 2)]
