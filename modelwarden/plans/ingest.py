@@ -9,6 +9,7 @@ from modelwarden.functions.values import number
 from modelwarden.operators import exports
 from modelwarden.operators.enrichment import collapse_copies, with_identity
 from modelwarden.plans.inputs import export_lines
+from modelwarden.operators.skew import is_broadcast, split_off_repeats, spread_by_size
 from modelwarden.session import concurrently
 from modelwarden.sources.baselines import CONFUSION, METRICS, current_baselines, parse_documents
 from modelwarden.sources.keyed_table import KeyedTable
@@ -74,13 +75,21 @@ def upsert_transactions(spark: SparkSession, data: Inputs, output_dir: str | Non
     parsed = stage(exports.parse_lines(export_lines(spark, data, "transaction_lines"), TRANSACTIONS))
     target, updates = read_table(spark, data, "card_transactions"), exports.valid_records(parsed)
 
+    # Only ids that are updated or repeat have rows to choose from. All others are copied without being sorted.
+    once, repeated = split_off_repeats(target, "transaction_id")
+    replaced = stage(updates.select("transaction_id").distinct().join(once, "transaction_id", "semi"))
+    if not is_broadcast(replaced):
+        replaced = spread_by_size(replaced, "transaction_id").hint("shuffle_hash")
+    untouched = once.join(replaced, "transaction_id", "anti")
+
     # Spark applies this limit before the shuffle too, so a flood of copies never meets in one task.
     newest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc_nulls_last, exports.LOCATION))
-    ranked = target.unionByName(updates, allowMissingColumns=True).withColumn("age", F.row_number().over(newest_first))
+    rivals = repeated.unionByName(updates, allowMissingColumns=True)
+    winners = rivals.withColumn("age", F.row_number().over(newest_first)).where("age = 1").select(*TRANSACTIONS)
     table = merged_transactions(spark, folder)
     concurrently(
         spark,
-        lambda: table.replace(ranked.where("age = 1").select(*TRANSACTIONS)),
+        lambda: table.replace(winners.unionByName(untouched)),
         lambda: write_table(exports.rejected_lines(parsed), f"{folder}/quarantine"),
     )
 

@@ -1,6 +1,7 @@
 """Only the transactions whose id occurs several times are grouped or sorted."""
 
-from modelwarden.plans import scoring
+from modelwarden.plans import ingest, scoring
+from modelwarden.sources.keyed_table import KeyedTable
 from tests import samples
 from tests.support import write_inputs
 
@@ -14,3 +15,12 @@ def test_scoring_groups_only_the_copies(spark, tmp_path, monkeypatch):
     scores = scoring.score_with_tree_models(spark, data).collect()
     assert {row.transaction_id for row in scores} == {1, 2, 3, None} and len(scores) == len({row[:2] for row in scores})
     assert {row.transaction_id for row in grouped[0].collect()} == {2, None}
+
+
+def test_an_upsert_copies_untouched_rows_without_sorting_them(spark, tmp_path, monkeypatch, capsys):
+    replace = KeyedTable.replace
+    monkeypatch.setattr(KeyedTable, "replace", lambda table, rows: rows.explain() or replace(table, rows))
+    merged = ingest.upsert_transactions(spark, write_inputs(tmp_path, card_transactions=ROWS)).collect()
+    assert sorted(str(row.transaction_id) for row in merged) == ["1", "2", "3", "None"]
+    _, untouched = capsys.readouterr().out.split("LeftAnti", 1)
+    assert "Sort" not in untouched and "hashpartitioning" not in untouched
