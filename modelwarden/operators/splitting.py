@@ -57,12 +57,16 @@ class Sides(NamedTuple):
 
 
 def cut_by_time(rows: DataFrame, settings: Settings) -> Sides:
-    """The sides of `split_by_time` for jobs that need no order within them. Only the rows near the cut are sorted.
+    """The sides of `split_by_time` for jobs that need no order within them. Only the rows near the cut are sorted."""
+    return cut_stored_by_time(stage(rows), settings)
+
+
+def cut_stored_by_time(rows: DataFrame, settings: Settings) -> Sides:
+    """`cut_by_time` for rows that come straight from Parquet files, and so need no copy.
 
     The sketch's error bound is certain, so the two times that it gives enclose the cut.
     """
     ratio, clock = settings.train_ratio, F.col(CLOCK)
-    rows = stage(rows)
     around = [max(ratio - 2 / CUT_ACCURACY, 0.0), min(ratio + 2 / CUT_ACCURACY, 1.0)]
     total, times = rows.agg(F.count("*"), F.percentile_approx(clock, around, CUT_ACCURACY)).first()
     early, late = times or (0, 0)

@@ -1,6 +1,8 @@
 """Getting rows into a streaming job from a landing folder, and out again."""
 
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelwarden.sources import files
 from modelwarden.sources.schemas import LAYOUTS, ddl
 from modelwarden.sources.tables import Inputs, locate, require_columns
-from modelwarden.sources.workspace import scratch_scope
+from modelwarden.sources.workspace import scratch_scope, small_table
 
 # A micro-batch takes this much of a table as it lands, or so many ordered files of about so many rows. That bounds
 # what one stream can bring to one task.
@@ -42,6 +44,26 @@ def stream_in_bulk(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     return stream_table(spark, data, table, TRIGGER_BYTES * spark.sparkContext.defaultParallelism)
 
 
+def stream_file_names(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
+    """For every row that lands, only the `file` that holds it. A micro-batch takes all files that are new."""
+    return stream_table(spark, data, table, trigger_bytes=None).selectExpr("_metadata.file_path as file")
+
+
+def read_named_files(names: DataFrame, data: Inputs, table: str) -> DataFrame:
+    """The rows behind a micro-batch of `stream_file_names`.
+
+    Every pass over a micro-batch reads all its rows and columns. A pass over these files reads only what it needs.
+    """
+    spark, schema = names.sparkSession, ddl(LAYOUTS[table])
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for (name,) in names.distinct().collect()]
+    if not paths:
+        return small_table(spark, [], schema)
+    location = locate(spark, data, table)
+    system, path = files.resolve(spark, location)
+    base = {"basePath": location} if system.isDirectory(path) else {}
+    return spark.read.schema(schema).options(**base).parquet(*sorted(paths)).select(*LAYOUTS[table])
+
+
 def appending_to(results: DataFrame, folder: str, table: str) -> DataStreamWriter:
     """Append each result exactly once to a Parquet table, keeping the checkpoint beside it."""
     return checkpointed(results, folder).format("parquet").option("path", f"{folder}/{table}")
@@ -66,12 +88,14 @@ def run_in_order(
     folder: str,
     job: StreamJob,
     admit: Callable[[DataFrame, int], DataFrame] = lambda rows, delivery: rows,
+    schema: str | None = None,
 ) -> None:
     """Run a job over the files that have landed since its last run, with their rows in the given order.
 
     A first query takes all new files as one delivery, sorts the rows that `admit` lets through, and publishes them as
     consecutive files in `ordered`. The job's own query follows that folder in bounded micro-batches. Both keep track of
     files in their checkpoints, so no row is lost or doubled however it sorts among those of earlier deliveries.
+    `schema` is that of the admitted rows, if it differs from that of the arrivals.
     """
     spark, ordered = arrivals.sparkSession, f"{folder}/ordered"
 
@@ -84,7 +108,7 @@ def run_in_order(
         files.publish_in_order(spark, unpublished, ordered, f"{delivery:012d}-")
 
     run_available(arrivals.writeStream.option("checkpointLocation", f"{folder}/deliveries").foreachBatch(publish))
-    reader = spark.readStream.schema(arrivals.schema).options(maxFilesPerTrigger=TRIGGER_FILES, **_ANY_AGE)
+    reader = spark.readStream.schema(schema or arrivals.schema).options(maxFilesPerTrigger=TRIGGER_FILES, **_ANY_AGE)
     run_available(job(reader.parquet(ordered)))
 
 

@@ -18,17 +18,18 @@ from modelwarden.operators.ordering import running_totals
 from modelwarden.operators.policy_steps import Policy
 from modelwarden.operators.preparation import Preparation
 from modelwarden.operators.reports import single_stream
-from modelwarden.operators.scoring import score_of, with_score
-from modelwarden.operators.splitting import cut_by_time
+from modelwarden.operators.scoring import score_of_array, with_score
+from modelwarden.operators.slim_rows import SlimRows, in_runs
+from modelwarden.operators.splitting import cut_stored_by_time
 from modelwarden.operators.succession import follow_policy, starting_cursors
 from modelwarden.operators.versions import retraining_preparation
 from modelwarden.plans.lifecycle import BATCH_LOG
-from modelwarden.session import concurrently
+from modelwarden.session import SHORT_METHODS, concurrently, configured
 from modelwarden.settings import DEFAULTS, Settings
 from modelwarden.sources import files
 from modelwarden.sources.keyed_table import KeyedTable
 from modelwarden.sources.model_store import ModelStore
-from modelwarden.sources.schemas import TIME_ORDER, ddl
+from modelwarden.sources.schemas import LAYOUTS, TIME_ORDER, ddl
 from modelwarden.sources.tables import Inputs, read_table
 from modelwarden.sources.workspace import output_folder, scratch_scope, stage, write_table
 from modelwarden.streaming import feeds
@@ -89,11 +90,8 @@ class LiveRetraining:
         version, seen, decided = cursor.select("model_version", "stream_rows", "next_batch").first()
         size, delay = self.policy.settings.batch_size, self.policy.delay
         with scratch_scope(self.spark):
-            rows = self._prepare(transactions, seen)
-            labelled = rows.where(is_labelled()).select(
-                "stream_id", "row_no", "is_fraud", numbers(self.policy.features).alias("features")
-            )
-            seen += write_table(labelled, f"{self.folder}/traffic/{seen:018d}").count()
+            rows = write_table(self._prepare(transactions, seen), f"{self.folder}/traffic/{seen:018d}")
+            seen += rows.where(is_labelled()).count()
             traffic = self._traffic_from(decided * size - self.policy.settings.retrain_rows)
             limits = {"stream_rows": seen, "batch_limit": max(seen // size - delay, 0)}
             cursor = cursor.withColumns({name: F.expr(f"{limit}L") for name, limit in limits.items()})
@@ -115,14 +113,18 @@ class LiveRetraining:
             )
 
     def _prepare(self, transactions: DataFrame, seen: int) -> DataFrame:
-        """The prepared rows. `row_no` is the number of labelled rows that came before, in time order."""
+        """The prepared rows in time order. `row_no` is the number of labelled rows that came before."""
         transactions = stage(transactions)
         joined = with_identity(transactions, stage(identities_of(transactions, self.identities)))
-        columns = dict.fromkeys([*TIME_ORDER, "is_fraud", *self.policy.features])
-        rows = stage(self.preparation.apply(joined, self.policy.features).select(*columns, F.expr("0L as stream_id")))
-        counts = F.when(is_labelled(), 1).otherwise(0)
-        counted = running_totals(rows, ["stream_id"], TIME_ORDER, {"labelled": counts}, rows.count())
-        return stage(counted.select(*rows.columns, (F.col("labelled_so_far") - counts + seen).alias("row_no")))
+        slim, counts = SlimRows.of(joined, self._with_features), F.when(is_labelled(), 1).otherwise(0)
+        keys = slim.keys.selectExpr("0L as stream_id", "*")
+        counted = running_totals(keys, ["stream_id"], TIME_ORDER, {"labelled": counts, "all": F.lit(1)})
+        row_no = F.col("labelled_so_far") - counts + seen
+        keys = stage(counted.select(*keys.columns, row_no.alias("row_no"), F.expr("all_so_far - 1 as place")))
+        return in_runs(slim.fetch(keys), "place", keys.count()).drop("place")
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return self.preparation.apply(rows, self.policy.features).withColumn("features", numbers(self.policy.features))
 
     def _serve(self, rows: DataFrame, micro_batch: int, version: int, start: int, stop: int) -> None:
         """Score the rows of one version's reign."""
@@ -130,7 +132,7 @@ class LiveRetraining:
             *TIME_ORDER,
             "is_fraud",
             F.when(is_labelled(), F.expr(f"row_no div {self.policy.settings.batch_size} + 1")).alias("batch_idx"),
-            score_of(self.store.load(version)).alias("score"),
+            score_of_array(self.store.load(version), self.policy.features).alias("score"),
         )
         write_table(scores, f"{self.folder}/scores/micro_batch={micro_batch}/model_version={version}")
 
@@ -142,10 +144,11 @@ class LiveRetraining:
         return batches.withColumn("promotion", F.when(F.col("retrain_trigger"), "pending"))
 
     def _traffic_from(self, row_no: int) -> DataFrame:
-        """The traffic's folders are named after their first rows, so older ones need not be opened."""
+        """The labelled traffic. Its folders are named after their first rows, so older ones need not be opened."""
         names = files.list_folder(self.spark, f"{self.folder}/traffic")
         needed = names[max(bisect_right(names, row_no, key=int) - 1, 0) :]
-        return self.spark.read.parquet(*(f"{self.folder}/traffic/{name}" for name in needed))
+        rows = self.spark.read.parquet(*(f"{self.folder}/traffic/{name}" for name in needed))
+        return rows.where(is_labelled()).select("stream_id", "row_no", "is_fraud", "features")
 
 
 def _batch_log(spark: SparkSession, folder: str) -> KeyedTable:
@@ -165,16 +168,18 @@ def live_retrain_and_promote(
     folder = output_folder(spark, output_dir, "live_retrain_and_promote")
     source, identities = ModelStore.among(spark, data), read_table(spark, data, "device_identities")
 
-    def admit(rows: DataFrame, delivery: int) -> DataFrame:
+    def admit(names: DataFrame, delivery: int) -> DataFrame:
+        rows = feeds.read_named_files(names, data, "card_transactions")
         if delivery:
             return rows
-        sides = cut_by_time(rows, settings)
+        sides = cut_stored_by_time(rows, settings)
         deploy(folder, source, sides.training, identities, settings)
         return sides.holdout
 
     def job(transactions: DataFrame) -> DataStreamWriter:
         return LiveRetraining.open(folder, identities, settings).writer(transactions)
 
-    arrivals = feeds.stream_table(spark, data, "card_transactions", trigger_bytes=None)
-    feeds.run_in_order(arrivals, TIME_ORDER, folder, job, admit)
+    with configured(spark, SHORT_METHODS):
+        arrivals = feeds.stream_file_names(spark, data, "card_transactions")
+        feeds.run_in_order(arrivals, TIME_ORDER, folder, job, admit, ddl(LAYOUTS["card_transactions"]))
     return _batch_log(spark, folder).read()
